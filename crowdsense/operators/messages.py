@@ -24,7 +24,8 @@ DECODED_REPORT_COLUMNS = [
 
 
 def decode_envelope(messages: DataFrame, schema=REPORT, keep: tuple[str, ...] = ()) -> DataFrame:
-    """seq, the kept envelope columns, the decoded fields (``pos`` lifted to
+    """seq (taken from the rows when they carry one, else from partition and
+    offset), the kept envelope columns, the decoded fields (``pos`` lifted to
     lat and lon), ``event_time`` and ``bad_type``: whether any field had the
     wrong JSON type.
 
@@ -32,8 +33,9 @@ def decode_envelope(messages: DataFrame, schema=REPORT, keep: tuple[str, ...] =
     later filters refer to several of its fields.
     """
     kept = [F.col(c) for c in keep]
+    seq = F.col("seq") if "seq" in messages.columns else message_seq().alias("seq")
     parsed = messages.select(
-        message_seq().alias("seq"),
+        seq,
         *kept,
         F.inline(F.array(parse_json(value_text(), schema))),
     )
