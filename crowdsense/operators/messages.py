@@ -77,7 +77,7 @@ def one_per_message(df: DataFrame) -> DataFrame:
     Copies are equal in every column, so any one of them will do. Apply it
     after selective filters: copies pass or fail a filter together.
     """
-    return df.dropDuplicates(["seq"])
+    return df.dropDuplicates()
 
 
 def decode_reports(messages: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from crowdsense.plans.sql_common import (
     sector_sql,
 )
 from crowdsense.schemas import REPORT
-from crowdsense.sources.tables import read_table
+from crowdsense.sources.tables import read_messages, read_table
 
 ALERT_COLUMNS = ["seq", "id", "event_time", "lat", "lon", "nbPeople", "surface", "density", "sector"]
 
@@ -32,7 +32,7 @@ def dangerous_crowds(spark: SparkSession, tables_dir: str, threshold: float = DE
     alerting rows reach the shuffle.
     """
     use_utc(spark)
-    reports = decode_envelope(read_table(spark, tables_dir, "report_messages"), REPORT)
+    reports = decode_envelope(read_messages(spark, tables_dir, "report_messages"), REPORT)
     alerts = A.with_sector(A.detect_alerts(A.with_density(reports), threshold))
     return one_per_message(alerts.select(*ALERT_COLUMNS))
 
@@ -70,7 +70,7 @@ def decode_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every alert message decoded with event time, sector and a flag for
     alerts the notifiers cannot use."""
     use_utc(spark)
-    return one_per_message(decode_alert_messages(read_table(spark, tables_dir, "alert_messages")))
+    return one_per_message(decode_alert_messages(read_messages(spark, tables_dir, "alert_messages")))
 
 
 DECODED_ALERTS_SQL = f"""

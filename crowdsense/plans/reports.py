@@ -3,6 +3,7 @@ the JSON archive and publishing archived reports back as messages."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,14 +13,14 @@ from crowdsense.operators.archive import archive_lines, publish_reports as publi
 from crowdsense.operators.topk import smallest_distinct
 from crowdsense.plans.sql_common import decoded_messages_sql, decoded_reports_sql, event_time_sql
 from crowdsense.sources.sinks import append_archive
-from crowdsense.sources.tables import read_archive, read_table, table_path
+from crowdsense.sources.tables import read_archive, read_messages, read_table, table_path
 
 
 def decode_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every report message as typed columns with seq, event time and a
     malformed flag; one row per message."""
     use_utc(spark)
-    return M.decode_reports(read_table(spark, tables_dir, "report_messages"))
+    return M.decode_reports(read_messages(spark, tables_dir, "report_messages"))
 
 
 DECODE_REPORTS_SQL = decoded_reports_sql()
@@ -30,7 +31,7 @@ def split_malformed(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw text. The valid side is ``operators.messages.split_malformed``'s
     first output."""
     use_utc(spark)
-    _, quarantine = M.split_malformed(read_table(spark, tables_dir, "report_messages"))
+    _, quarantine = M.split_malformed(read_messages(spark, tables_dir, "report_messages"))
     return quarantine
 
 
@@ -47,7 +48,7 @@ SELECT seq, raw FROM (
 def parse_report_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each report's clock text with its UTC instant and epoch milliseconds."""
     use_utc(spark)
-    return M.report_times(read_table(spark, tables_dir, "report_messages"))
+    return M.report_times(read_messages(spark, tables_dir, "report_messages"))
 
 
 PARSE_REPORT_TIMES_SQL = f"""
@@ -60,7 +61,7 @@ WHERE "timestamp" IS NOT NULL
 def count_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many messages were ingested, how many are malformed and how many valid."""
     use_utc(spark)
-    return M.message_counts(read_table(spark, tables_dir, "report_messages"))
+    return M.message_counts(read_messages(spark, tables_dir, "report_messages"))
 
 
 COUNT_REPORTS_SQL = f"""
@@ -95,16 +96,26 @@ def archive_reports(spark: SparkSession, tables_dir: str, archive_dir: str | Non
     """The plain archive run: show the first 20 decoded reports, report the
     message count, then append every message as a JSON line to the archive.
 
+    The topic is decoded once and kept (memory, spilling to disk) for the
+    preview, the count and the write, so all three see the same messages.
     Returns the lines this run appended, read back with the report schema.
     Running it twice archives every message twice; the incremental job in
     ``streaming.archive`` is the variant that does not.
     """
     use_utc(spark)
-    messages = read_table(spark, tables_dir, "report_messages")
     target = archive_dir or f"{run_dir(spark, 'archive_reports')}/archive"
-    preview_reports(spark, tables_dir).show(20, truncate=False)
-    count_reports(spark, tables_dir).show()
-    written = append_archive(archive_lines(M.decode_reports(messages)), target)
+    decoded = M.decode_reports(read_messages(spark, tables_dir, "report_messages")).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
+    try:
+        decoded.orderBy("seq").limit(20).show(20, truncate=False)
+        decoded.agg(
+            F.count(F.lit(1)).alias("messages"),
+            F.count(F.when(F.col("malformed"), 1)).alias("malformed"),
+        ).show()
+        written = append_archive(archive_lines(decoded), target)
+    finally:
+        decoded.unpersist()
     return read_archive(spark, written).select(
         "seq", "id", "timestamp", "pos", "nbPeople", "surface", "speed", "battery", "temperature"
     )

@@ -17,7 +17,7 @@ from crowdsense.plans.sql_common import archive_reports_sql, decoded_reports_sql
 from crowdsense.schemas import REPORT
 from crowdsense.sources.sinks import write_points
 from crowdsense.sources.store import read_points_store, upsert_points
-from crowdsense.sources.tables import read_archive, read_table, table_path
+from crowdsense.sources.tables import read_archive, read_messages, read_table, table_path
 
 # The instant the shipped tables' live map is replayed at, in UTC.
 REPLAY_AS_OF = dt.datetime(2024, 3, 29, 1, 0, 0)
@@ -138,7 +138,7 @@ POINTS_TO_LONG_SQL = _long_sql("SELECT * FROM points", 'measurement, id, "time",
 
 def new_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Points the live loader makes from the report topic (each message once)."""
-    reports = decode_envelope(read_table(spark, tables_dir, "report_messages"), REPORT)
+    reports = decode_envelope(read_messages(spark, tables_dir, "report_messages"), REPORT)
     return P.to_points(reports).dropDuplicates(["seq"])
 
 

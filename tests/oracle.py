@@ -79,3 +79,11 @@ def compare_with_sql(df, tables_dir: str, sql: str, ordered: bool = False) -> in
     for a, b in zip(s_rows, d_rows):
         assert a == b, (a, b)
     return len(s_rows)
+
+
+def same_rows(a, b) -> bool:
+    """Whether two DataFrames hold the same rows, as multisets."""
+    left = sorted(normalize(a.collect()), key=_key)
+    right = sorted(normalize(b.select(*a.columns).collect()), key=_key)
+    assert left == right, (left[:5], right[:5], len(left), len(right))
+    return True
