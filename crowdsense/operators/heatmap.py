@@ -66,13 +66,14 @@ def heat_scale(smooth: DataFrame, bands: int = HEAT_BANDS) -> DataFrame:
 
     intensity = (ln(1+h) - ln(1+lo)) / (ln(1+hi) - ln(1+lo)), 0 when lo = hi;
     band = min(bands - 1, floor(bands * intensity)). lo and hi are scalar
-    subqueries over the grid, so no row moves to compute them.
+    subquery over the grid, computed once, so no row moves to compute them.
     """
-    lo = smooth.select(F.min("heat")).scalar()
-    hi = smooth.select(F.max("heat")).scalar()
+    bounds = smooth.select(F.struct(F.min("heat").alias("lo"), F.max("heat").alias("hi"))).scalar()
+    scaled = smooth.withColumn("_b", bounds)
+    lo, hi = F.col("_b.lo"), F.col("_b.hi")
     span = F.log1p(hi) - F.log1p(lo)
     intensity = F.when(hi == lo, F.lit(0.0)).otherwise((F.log1p("heat") - F.log1p(lo)) / span)
-    scaled = smooth.withColumn("intensity", intensity)
+    scaled = scaled.withColumn("intensity", intensity)
     return scaled.withColumn(
         "band", F.least(F.lit(bands - 1), F.floor(F.lit(float(bands)) * F.col("intensity"))).cast("int")
     ).select("cx", "cy", "heat", "intensity", "band")

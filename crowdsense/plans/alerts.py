@@ -68,9 +68,10 @@ WHERE density > 7
 
 def decode_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every alert message decoded with event time, sector and a flag for
-    alerts the notifiers cannot use."""
+    alerts the notifiers cannot use. The alert topic holds each (partition,
+    offset) once, so no copies need settling and no shuffle runs."""
     use_utc(spark)
-    return one_per_message(decode_alert_messages(read_messages(spark, tables_dir, "alert_messages")))
+    return decode_alert_messages(read_messages(spark, tables_dir, "alert_messages"))
 
 
 DECODED_ALERTS_SQL = f"""

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from crowdsense.config import DRONE_MEASUREMENT
 from crowdsense.operators.alerts import density
 from crowdsense.operators.messages import decode_envelope, one_per_message
-from crowdsense.operators.points import STATE_COLUMNS
+from crowdsense.operators.points import STATE_COLUMNS, latest_state
 from crowdsense.operators.stats import order_key
 from crowdsense.schemas import REPORT
 from crowdsense.streaming.common import committed_versions, read_latest, version_path, with_trigger, write_version
@@ -33,12 +33,7 @@ def stream_latest_state(
     written as a new version named after the batch id, so a replayed batch
     rewrites the same version and readers always see a complete table.
     """
-    newest = (
-        points.where(F.col("measurement") == measurement)
-        .groupBy("id")
-        .agg(F.max_by(F.struct("time", "lat", "lon", "nbPeople", "density"), F.struct("time", "seq")).alias("p"))
-        .select("id", "p.time", "p.lat", "p.lon", "p.nbPeople", "p.density")
-    )
+    newest = latest_state(points, measurement)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         write_version(batch.select(*STATE_COLUMNS), state_table, batch_id)
