@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crowdsense.functions.clock import epoch_millis, event_time
+from crowdsense.functions.clock import epoch_millis, event_time, wire_clock
 from crowdsense.functions.geo import sector
 from crowdsense.functions.decode import CORRUPT, message_seq, parse_json, value_text
 from crowdsense.schemas import ALERT, REPORT
@@ -138,3 +138,15 @@ def message_counts(messages: DataFrame) -> DataFrame:
     ).select(
         "messages", "malformed", (F.col("messages") - F.col("malformed")).alias("valid")
     )
+
+
+def with_event_time(reports: DataFrame, text: str = "timestamp") -> DataFrame:
+    """Add the UTC instant of the clock text and its epoch milliseconds."""
+    return reports.withColumn("event_time", event_time(text)).withColumn(
+        "epoch_ms", epoch_millis("event_time")
+    )
+
+
+def with_wire_timestamp(rows: DataFrame, instant: str = "event_time") -> DataFrame:
+    """Write an instant back as drone clock text, ready for publishing."""
+    return rows.withColumn("timestamp", wire_clock(instant))

@@ -12,7 +12,7 @@ from crowdsense.operators import messages as M
 from crowdsense.operators.archive import archive_lines, publish_reports as publish
 from crowdsense.operators.topk import smallest_distinct
 from crowdsense.plans.sql_common import decoded_messages_sql, decoded_reports_sql, event_time_sql
-from crowdsense.sources.sinks import append_archive
+from crowdsense.sources.sinks import append_archive, write_topic
 from crowdsense.sources.tables import read_archive, read_messages, read_table, table_path
 
 
@@ -129,8 +129,14 @@ FROM ({decoded_reports_sql()}) r
 """
 
 
-def publish_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Archived reports encoded as report messages under random keys."""
+def publish_reports(spark: SparkSession, tables_dir: str, sink: str | None = None) -> DataFrame:
+    """Archived reports encoded as report messages under random keys and
+    published to a folder of the topic's shape; returns what was written,
+    read back, so the random keys are the ones published."""
     use_utc(spark)
-    return publish(read_archive(spark, table_path(tables_dir, "report_archive")))
-
+    target = sink or f"{run_dir(spark, 'publish_reports')}/reports"
+    write_topic(publish(read_archive(spark, table_path(tables_dir, "report_archive"))), target, "reports")
+    written = spark.read.parquet(target)
+    return written.select(
+        "seq", F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value")
+    )

@@ -29,3 +29,17 @@ def write_points(points: DataFrame, store: str, mode: str = "append") -> None:
         .partitionBy("date")
         .parquet(store)
     )
+
+
+def write_topic(messages: DataFrame, sink: str, topic: str, **kafka_options: str) -> None:
+    """Publish key/value messages: to Kafka when ``sink == "kafka"``, else
+    append them to a Parquet folder with the topic's key, value and topic
+    columns (plus any other columns given, such as seq). Executors write;
+    nothing passes through the driver."""
+    rows = messages.withColumn("key", F.col("key").cast("binary")).withColumn(
+        "value", F.col("value").cast("binary")
+    )
+    if sink == "kafka":
+        rows.select("key", "value").write.format("kafka").option("topic", topic).options(**kafka_options).save()
+    else:
+        rows.withColumn("topic", F.lit(topic)).write.mode("append").parquet(sink)
