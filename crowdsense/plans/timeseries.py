@@ -88,6 +88,30 @@ def status_board(
     return P.status_board(P.latest_state(recent))
 
 
+def _ties_up_sql(x: str, decimals: int) -> str:
+    """The browser's toFixed in DuckDB: exact ties (``x * 2^(d+1)`` whole)
+    round up, the rest follow the exact binary value."""
+    scale, two = 10**decimals, 2 ** (decimals + 1)
+    return (
+        f"CASE WHEN {x} * {two} = floor({x} * {two}) "
+        f"THEN printf('%.{decimals}f', ceil({x} * {scale}) / {scale}.0) "
+        f"ELSE printf('%.{decimals}f', {x}) END"
+    )
+
+
+STATUS_BOARD_SQL = f"""
+SELECT id, CAST(TRY_CAST(id AS BIGINT) + 1 AS VARCHAR) AS label,
+       strftime(timezone('UTC', "time"), '%Y-%m-%d') AS date,
+       strftime(timezone('UTC', "time"), '%H:%M:%S') AS clock,
+       {_ties_up_sql('abs(lat)', 1)} || '°' || CASE WHEN lat > 0 THEN 'N' ELSE 'S' END AS lat_label,
+       CASE WHEN abs(lon) < 100 THEN {_ties_up_sql('abs(lon)', 1)} ELSE {_ties_up_sql('abs(lon)', 0)} END
+         || CASE WHEN lon > 0 THEN '°E' ELSE '°W' END AS lon_label,
+       "nbPeople" AS people,
+       CASE WHEN density IS NULL THEN NULL ELSE printf('%.2f', CAST(density AS DOUBLE)) END AS density_label
+FROM ({latest_state_sql("(SELECT * FROM points WHERE \"time\" >= TIMESTAMPTZ '2024-03-28 23:00:00+00' AND \"time\" < TIMESTAMPTZ '2024-03-29 01:00:00+00')")}) s
+"""
+
+
 def recent_points_long(
     spark: SparkSession, tables_dir: str, as_of: dt.datetime = REPLAY_AS_OF,
     lookback_seconds: int = LOOKBACK_SECONDS, name: str = DRONE_MEASUREMENT,

@@ -72,7 +72,8 @@ def test_long_and_wide_round_trip(spark):
 def test_status_labels(spark):
     t = dt.datetime(2024, 3, 29, 0, 30, 5)
     state = spark.createDataFrame(
-        [("7", t, 48.25, 2.35, 100, 7), ("8", t, -0.05, -120.5, 5, None), ("9", t, 0.0, 0.0, 1, 0)],
+        [("7", t, 48.25, 2.35, 100, 7), ("8", t, -0.05, -120.5, 5, None), ("9", t, 0.0, 0.0, 1, 0),
+         ("10", t, 0.15, 2.25, 1, 0)],
         "id string, time timestamp, lat double, lon double, nbPeople bigint, density bigint",
     )
     rows = {r.id: r for r in P.status_board(state).collect()}
@@ -82,6 +83,8 @@ def test_status_labels(spark):
     assert rows["8"].lat_label == "0.1°S" and rows["8"].lon_label == "121°W"
     assert rows["8"].density_label is None and rows["7"].density_label == "7.00"
     assert rows["9"].lat_label == "0.0°S" and rows["9"].lon_label == "0.0°W"
+    # 0.15 lies below the half in binary; 2.25 is an exact tie.
+    assert rows["10"].lat_label == "0.1°N" and rows["10"].lon_label == "2.3°E"
 
 
 def test_store_merge_is_idempotent(spark, scratch):
