@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from crowdsense.config import DRONE_MEASUREMENT, LOOKBACK_SECONDS
 from crowdsense.functions.text import fixed2_half_up, fixed_ties_up
 from crowdsense.operators.alerts import whole_density
-from crowdsense.operators.stats import time_seq_rank
 from crowdsense.schemas import POINT_FIELDS, POINT_KEY
 
 POINT_COLUMNS = ["measurement", "id", "time", "lon", "lat", "nbPeople", "density", "seq"]
@@ -65,16 +64,16 @@ def latest_state(points: DataFrame, measurement: str = DRONE_MEASUREMENT) -> Dat
     time never wins, and nulls of the newest point stay null.
 
     Taking the maximum of (time, seq) directly equals settling repeated
-    writes first and then taking the newest time, in one aggregation. The
-    pair is packed into one fixed-width value so the aggregation stays
-    hash-based and combines before the shuffle.
+    writes first and then taking the newest time, in one aggregation: the
+    maximum of a struct led by (time, seq). It combines before the shuffle,
+    so a drone with a third of all points still sends one row per task.
     """
-    rank = time_seq_rank("time", "seq")
-    return (
+    newest = (
         points.where(F.col("measurement") == measurement)
         .groupBy("id")
-        .agg(*[F.max_by(c, rank).alias(c) for c in ("time", "lat", "lon", "nbPeople", "density")])
+        .agg(F.max(F.struct("time", "seq", "lat", "lon", "nbPeople", "density")).alias("p"))
     )
+    return newest.select("id", "p.time", "p.lat", "p.lon", "p.nbPeople", "p.density")
 
 
 def in_window(as_of: dt.datetime, lookback_seconds: int = LOOKBACK_SECONDS, column: str = "time") -> Column:
