@@ -51,7 +51,7 @@ def archive_reports_incremental(spark: SparkSession, tables_dir: str) -> DataFra
         spark, table_path(tables_dir, "report_messages"), f"{run}/archive", f"{run}/checkpoint"
     ))
     lines = SR.read_incremental_archive(spark, f"{run}/archive")
-    return lines.select(*ARCHIVE_LINE_COLUMNS).dropDuplicates(["seq"])
+    return lines.select(*ARCHIVE_LINE_COLUMNS).dropDuplicates()
 
 
 ARCHIVE_REPORTS_INCREMENTAL_SQL = ARCHIVE_REPORTS_SQL

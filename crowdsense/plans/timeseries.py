@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from crowdsense.config import DRONE_MEASUREMENT, LOOKBACK_SECONDS, run_dir, use_utc
 from crowdsense.operators import points as P
 from crowdsense.operators.archive import archive_reports
-from crowdsense.operators.messages import decode_envelope
+from crowdsense.operators.messages import decode_envelope, one_per_message
 from crowdsense.plans.sql_common import archive_reports_sql, decoded_reports_sql
 from crowdsense.schemas import REPORT
 from crowdsense.sources.sinks import write_points
@@ -163,7 +163,7 @@ POINTS_TO_LONG_SQL = _long_sql("SELECT * FROM points", 'measurement, id, "time",
 def new_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Points the live loader makes from the report topic (each message once)."""
     reports = decode_envelope(read_messages(spark, tables_dir, "report_messages"), REPORT)
-    return P.to_points(reports).dropDuplicates(["seq"])
+    return one_per_message(P.to_points(reports))
 
 
 def upsert_points_store(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:

@@ -52,5 +52,6 @@ def stream_alerts(
 
 
 def read_alert_folder(spark: SparkSession, sink: str) -> DataFrame:
-    """Alerts written to a folder, each source report once."""
-    return spark.read.parquet(sink).dropDuplicates(["seq"])
+    """Alerts written to a folder, each source report once: rows of one seq
+    are copies of one report, so settling whole rows is a hash aggregation."""
+    return spark.read.parquet(sink).dropDuplicates()

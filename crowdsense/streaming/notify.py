@@ -86,7 +86,7 @@ def read_outbox(spark: SparkSession, outbox: str) -> DataFrame:
         for channel in ("card", "text")
     ]
     rows = parts[0].unionByName(parts[1])
-    return rows.select(*N.OUTBOX_COLUMNS).dropDuplicates(["channel", "destination", "seq"])
+    return rows.select(*N.OUTBOX_COLUMNS).dropDuplicates()
 
 
 def reports_to_outbox(

@@ -55,4 +55,4 @@ def stream_points(
 
 def read_stream_points(spark: SparkSession, store: str) -> DataFrame:
     """The points a streamed store holds, each source report once."""
-    return spark.read.parquet(store).select(*POINT_COLUMNS).dropDuplicates(["seq"])
+    return spark.read.parquet(store).select(*POINT_COLUMNS).dropDuplicates()

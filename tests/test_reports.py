@@ -80,3 +80,10 @@ def test_top_by_time_and_clock_helpers(spark):
     assert S.filter_drone(reports, 2).count() == 2
     times = with_event_time(golden_archive(spark)).collect()
     assert all(r.epoch_ms % 1000 == 0 for r in times)
+
+
+def test_command_line_finds_jobs():
+    from crowdsense.__main__ import find_job
+
+    assert find_job("dangerous_crowds").__name__ == "dangerous_crowds"
+    assert find_job("stream_live_map").__module__ == "crowdsense.plans.streams"
