@@ -41,6 +41,11 @@ def _fs(spark: SparkSession, path: str):
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    hpath, fs = _fs(spark, path)
+    return fs.exists(hpath)
+
+
 def committed_versions(spark: SparkSession, table: str) -> list[str]:
     """Version folders of ``table`` whose write completed, oldest first."""
     hpath, fs = _fs(spark, table)

@@ -14,7 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 from crowdsense.config import LOOKBACK_SECONDS, REFRESH_EVERY
 from crowdsense.operators.heatmap import heat_map
 from crowdsense.operators.points import POINT_COLUMNS, latest_state, recent_points, status_board
-from crowdsense.streaming.common import read_latest, version_path, with_trigger
+from crowdsense.schemas import POINT
+from crowdsense.streaming.common import committed_versions, path_exists, version_path, with_trigger
 
 
 def utc_now() -> dt.datetime:
@@ -28,11 +29,18 @@ def refresh_live_map(
     """One refresh, as a batch run: the heat map cells and the drone list at
     ``as_of`` over the trailing window, written as version ``version`` of the
     ``cells`` and ``board`` tables. Only the store's dates in range are read."""
-    recent = recent_points(spark.read.parquet(store), as_of, lookback_seconds)
+    recent = recent_points(_read_store(spark, store), as_of, lookback_seconds)
     heat_map(recent).write.mode("overwrite").parquet(version_path(f"{out}/cells", version))
     status_board(latest_state(recent)).write.mode("overwrite").parquet(version_path(f"{out}/board", version))
 
 
+def _read_store(spark: SparkSession, store: str) -> DataFrame:
+    """The live points store; empty (with its schema) before the first load."""
+    if path_exists(spark, store):
+        return spark.read.parquet(store)
+    return spark.createDataFrame([], POINT.add("date", "date"))
+
+
 def stream_live_map(
     spark: SparkSession,
     points: DataFrame,
@@ -74,5 +82,10 @@ def stream_live_map(
 
 
 def read_live_map(spark: SparkSession, out: str) -> tuple[DataFrame, DataFrame]:
-    """The newest refresh: (cells, board)."""
-    return read_latest(spark, f"{out}/cells"), read_latest(spark, f"{out}/board")
+    """The newest complete refresh: (cells, board), both of the same version."""
+    cells = {v.rsplit("/", 1)[1] for v in committed_versions(spark, f"{out}/cells")}
+    board = {v.rsplit("/", 1)[1] for v in committed_versions(spark, f"{out}/board")}
+    both = sorted(cells & board)
+    if not both:
+        raise FileNotFoundError(f"no complete refresh under {out}")
+    return spark.read.parquet(f"{out}/cells/{both[-1]}"), spark.read.parquet(f"{out}/board/{both[-1]}")
