@@ -26,7 +26,6 @@ SEQ_STRIDE = 10**12
 
 # Live map: trailing window, heat-grid cell in degrees, smoothing radius in
 # cells, colour bands, and the refresh period.
-LOOKBACK = "2 hours"
 LOOKBACK_SECONDS = 2 * 3600
 HEAT_CELL = 0.005
 HEAT_RADIUS = 2

@@ -9,8 +9,6 @@ from __future__ import annotations
 
 INT_MIN, INT_MAX = -2147483648, 2147483647
 
-REPORT_INT_FIELDS = ["id", "nbPeople", "surface", "speed", "battery", "temperature"]
-
 
 def _int_field(name: str, path: str) -> tuple[str, str]:
     t = f"json_type(v, '{path}')"

@@ -25,9 +25,6 @@ REPORT = T.StructType(
 # An alert is a report plus the density that raised it.
 ALERT = T.StructType(REPORT.fields + [T.StructField("density", T.DoubleType())])
 
-REPORT_FIELDS = [f.name for f in REPORT.fields]
-ALERT_FIELDS = [f.name for f in ALERT.fields]
-
 # A message as a topic hands it over: Kafka's row layout.
 ENVELOPE = T.StructType(
     [

@@ -100,3 +100,18 @@ def test_split_is_a_partition_of_the_messages(spark):
 def test_seq_combines_partition_and_offset(spark):
     df = messages(spark, [GOOD], partition=2, start_offset=17)
     assert M.decode_reports(df).collect()[0].seq == 2 * 10**12 + 17
+
+
+def test_wire_clock_round_trip(spark):
+    from crowdsense.operators.messages import with_event_time, with_wire_timestamp
+
+    rows = spark.createDataFrame([("29/03/24 08:00:01",), ("2024-03-29T05:00:22.574Z",)], "timestamp string")
+    back = with_wire_timestamp(with_event_time(rows)).collect()
+    assert [r.timestamp for r in back] == ["29/03/24 08:00:01", "29/03/24 05:00:22"]
+
+
+def test_batch_topic_reader(spark, sf001):
+    from crowdsense.sources.tables import read_topic, table_path
+
+    topic = read_topic(spark, table_path(sf001, "report_messages"))
+    assert M.decode_reports(topic).count() > 0
