@@ -184,3 +184,28 @@ def test_live_map_refresh_equals_batch(spark, scratch):
     expected = heat_map(recent_points(spark.createDataFrame(rows, POINT), as_of))
     assert same_rows(cells, expected)
     assert sorted(r.id for r in board.collect()) == ["1", "2"]
+
+
+def test_restarts_keep_per_drone_tables_exact(spark, scratch, topic):
+    stats, ck = f"{scratch}/stats", f"{scratch}/ck"
+    drain(SS.stream_drone_statistics(spark, parquet_stream(spark, topic), stats, ck))
+    first = sorted(SS.read_stream_stats(spark, stats).collect())
+    drain(SS.stream_drone_statistics(spark, parquet_stream(spark, topic), stats, ck))
+    assert sorted(SS.read_stream_stats(spark, stats).collect()) == first  # a re-run changes nothing
+    write_messages(topic, "d", extra_reports())
+    drain(SS.stream_drone_statistics(spark, parquet_stream(spark, topic), stats, ck))
+    after = {r.id: r for r in SS.read_stream_stats(spark, stats).collect()}
+    reports = decode_reports(batch_messages(spark, topic)).withColumn("density", A.density())
+    for e in drone_stats(reports).collect():
+        assert after[e.id].last_battery == e.last_battery
+        assert after[e.id].avg_density == pytest.approx(e.avg_density)
+
+
+def test_replayed_version_write_is_harmless(spark, scratch):
+    from crowdsense.streaming.common import committed_versions, read_latest, write_version
+
+    df = spark.createDataFrame([(1, "a"), (2, "b")], "id int, v string")
+    write_version(df, f"{scratch}/t", 3)
+    write_version(df, f"{scratch}/t", 3)
+    assert len(committed_versions(spark, f"{scratch}/t")) == 1
+    assert sorted(read_latest(spark, f"{scratch}/t").collect()) == sorted(df.collect())
