@@ -71,11 +71,21 @@ def route_alerts(alerts: DataFrame, routes: DataFrame) -> DataFrame:
     return alerts.join(small_side(channels, MAX_BROADCAST_ROWS), "sector", "inner")
 
 
-def fan_out_alerts(alerts: DataFrame, recipients: DataFrame) -> DataFrame:
+def fan_out_alerts(alerts: DataFrame, recipients: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """One copy of each alert per recipient chat, whatever its sector.
 
-    The product is the job's output; the recipients list is broadcast after a
-    size check, so the alerts never move.
+    The copies are the output. Recipients are hashed into buckets of about
+    ``max_rows`` chats; each alert is copied once per bucket and joined to
+    the chats of its bucket on the bucket number. A recipient list within
+    the bound is one bucket, broadcast to every task, so alerts never move;
+    a larger one is joined bucket by bucket without copying all chats to
+    every task.
     """
     chats = recipients.select("destination")
-    return alerts.crossJoin(small_side(chats, MAX_BROADCAST_ROWS))
+    count = chats.count() if not chats.isStreaming else 0
+    buckets = max(1, -(-count // max_rows))
+    bucketed = chats.withColumn("_bucket", F.pmod(F.xxhash64("destination"), F.lit(buckets)))
+    copies = alerts.withColumn("_bucket", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(buckets - 1).cast("bigint"))))
+    if buckets == 1:
+        bucketed = F.broadcast(bucketed)
+    return copies.join(bucketed, "_bucket").drop("_bucket")

@@ -103,3 +103,11 @@ def test_notices_agree_with_routing(spark, sf01):
     texts = P.notify_recipients(spark, sf01)
     assert texts.count() == P.fan_out_alerts(spark, sf01).count()
     assert texts.where(~F.col("density_text").rlike(r"^\d+\.\d\d$")).count() == 0
+
+
+def test_fan_out_beyond_the_broadcast_bound_is_exact(spark):
+    alerts = spark.createDataFrame([(i,) for i in range(40)], "seq long")
+    chats = spark.createDataFrame([(f"chat-{i}",) for i in range(23)], "destination string")
+    rows = A.fan_out_alerts(alerts, chats, max_rows=4).collect()
+    assert len(rows) == 40 * 23
+    assert len({(r.seq, r.destination) for r in rows}) == 40 * 23
