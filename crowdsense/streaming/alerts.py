@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crowdsense.config import DENSITY_THRESHOLD
 from crowdsense.operators import alerts as A
+from crowdsense.functions.decode import message_seq
 from crowdsense.operators.messages import decode_envelope
 from crowdsense.schemas import REPORT
 from crowdsense.sources.tables import read_topic_stream
@@ -40,7 +42,7 @@ def stream_alerts(
     alerts = alert_messages(messages, threshold)
     if sink == "kafka":
         writer = (
-            alerts.selectExpr("key", "value")
+            alerts.select("key", "value", seq_header("seq").alias("headers"))
             .writeStream.format("kafka")
             .option("kafka.acks", "all")
             .options(**(sink_options or {}))
@@ -51,6 +53,26 @@ def stream_alerts(
     return with_trigger(writer, trigger).start()
 
 
+def seq_header(seq: str = "seq") -> Column:
+    """Kafka headers carrying the source report's seq, so consumers of the
+    alert topic can name the report an alert came from."""
+    return F.array(F.struct(F.lit("seq").alias("key"), F.col(seq).cast("string").cast("binary").alias("value")))
+
+
+def with_source_seq(alerts: DataFrame) -> DataFrame:
+    """seq of the source report: from the ``seq`` header when the rows come
+    from Kafka with headers, from a seq column when they come from an alert
+    folder, else the alert's own partition and offset."""
+    if "seq" in alerts.columns:
+        return alerts
+    own = message_seq()
+    if "headers" in alerts.columns:
+        header = F.filter("headers", lambda h: h["key"] == F.lit("seq"))
+        carried = F.element_at(header, 1)["value"].cast("string").cast("bigint")
+        return alerts.withColumn("seq", F.coalesce(carried, own))
+    return alerts.withColumn("seq", own)
+
+
 def read_alert_folder(spark: SparkSession, sink: str) -> DataFrame:
     """Alerts written to a folder, each source report once: rows of one seq
     are copies of one report, so settling whole rows is a hash aggregation."""

@@ -13,15 +13,15 @@ from crowdsense.operators import notify as N
 from crowdsense.operators.messages import alert_malformed, decode_envelope
 from crowdsense.schemas import ALERT
 from crowdsense.functions.geo import sector
-from crowdsense.sources.tables import parquet_stream
-from crowdsense.streaming.alerts import stream_alerts
+from crowdsense.sources.tables import parquet_stream, read_topic_stream
+from crowdsense.streaming.alerts import stream_alerts, with_source_seq
 from crowdsense.streaming.common import with_trigger
 
 
 def decoded_alerts(messages: DataFrame) -> DataFrame:
     """Alert rows (an envelope, or key, value and seq from an alert folder)
     decoded with event time, sector and the malformed flag."""
-    decoded = decode_envelope(messages, ALERT)
+    decoded = decode_envelope(with_source_seq(messages), ALERT)
     return decoded.withColumn("sector", sector("lat", "lon")).withColumn("malformed", alert_malformed())
 
 
@@ -99,15 +99,28 @@ def reports_to_outbox(
     checkpoint: str,
     threshold: float = DENSITY_THRESHOLD,
     trigger: str | None = None,
+    source_options: dict | None = None,
+    alert_options: dict | None = None,
 ) -> list[StreamingQuery]:
     """The alert job and both notifiers chained: reports above the threshold
-    are written to the alert topic (keeping the report's seq), and the
-    notifiers stream from there. Each stage has its own checkpoint."""
-    first = stream_alerts(spark, reports_source, alert_topic, f"{checkpoint}/alerts", threshold, trigger)
+    are written to the alert topic, and the notifiers stream from there.
+    Each stage has its own checkpoint. The report's seq travels with each
+    alert (a column in an alert folder, a header on Kafka), so notices name
+    the report. ``alert_topic`` is a folder, or ``"kafka"`` with the topic
+    and servers in ``alert_options``."""
+    first = stream_alerts(
+        spark, reports_source, alert_topic, f"{checkpoint}/alerts", threshold, trigger,
+        source_options=source_options, sink_options=alert_options,
+    )
     if trigger in (None, "available-now"):
         first.awaitTermination()
-    alerts = parquet_stream(spark, alert_topic)
+    if alert_topic == "kafka":
+        options = {k: v for k, v in (alert_options or {}).items() if k != "topic"}
+        alerts = read_topic_stream(
+            spark, "kafka", subscribe=(alert_options or {}).get("topic", "alerts"), includeHeaders="true", **options
+        )
+    else:
+        alerts = parquet_stream(spark, alert_topic)
     return [first] + stream_notifications(
         spark, alerts, routes, recipients, outbox, f"{checkpoint}/notify", trigger=trigger
     )
-

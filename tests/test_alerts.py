@@ -111,3 +111,16 @@ def test_fan_out_beyond_the_broadcast_bound_is_exact(spark):
     rows = A.fan_out_alerts(alerts, chats, max_rows=4).collect()
     assert len(rows) == 40 * 23
     assert len({(r.seq, r.destination) for r in rows}) == 40 * 23
+
+
+def test_report_seq_travels_in_kafka_headers(spark):
+    from crowdsense.streaming.alerts import seq_header, with_source_seq
+
+    alerts = alert_messages(golden_messages(spark))
+    on_kafka = alerts.select(
+        "key", F.col("value").cast("binary").alias("value"), F.lit(7).alias("partition"),
+        F.lit(99).cast("bigint").alias("offset"), seq_header("seq").alias("headers"),
+    )
+    assert sorted(r.seq for r in with_source_seq(on_kafka).collect()) == [2, 4, 5, 6]
+    bare = on_kafka.drop("headers")
+    assert {r.seq for r in with_source_seq(bare).collect()} == {7 * 10**12 + 99}
