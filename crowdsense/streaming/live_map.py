@@ -70,7 +70,9 @@ def stream_live_map(
     loader = points.writeStream.foreachBatch(load).option("checkpointLocation", f"{checkpoint}/load")
     if every is None:
         loader.trigger(availableNow=True).start().awaitTermination()
-        refresh_live_map(spark, store, out, clock(), 0, lookback_seconds)
+        done = committed_versions(spark, f"{out}/cells")
+        version = int(done[-1].rsplit("=", 1)[1]) + 1 if done else 0
+        refresh_live_map(spark, store, out, clock(), version, lookback_seconds)
         return []
 
     def tick(batch: DataFrame, batch_id: int) -> None:
