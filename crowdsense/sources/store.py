@@ -24,11 +24,13 @@ def upsert_points(spark: SparkSession, store: str, new_points: DataFrame) -> Non
 
     Only dates that receive new points are read (the semi-join on the
     partition column prunes the others) and rewritten, through dynamic
-    partition overwrite. The merged dates are checkpointed to the shared
-    checkpoint folder first, so the write does not read the files it
-    replaces, and a lost executor recomputes from the checkpoint.
+    partition overwrite. The new points are checkpointed to the shared
+    checkpoint folder once (they feed both the date list and the merge, and
+    may come from an expensive decode), and so are the merged dates, so the
+    write does not read the files it replaces and a lost executor recomputes
+    from the checkpoint.
     """
-    fresh = new_points.select(*POINT_COLUMNS).withColumn("date", F.to_date("time"))
+    fresh = new_points.select(*POINT_COLUMNS).withColumn("date", F.to_date("time")).checkpoint(eager=True)
     old = read_points_store(spark, store)
     touched = old.join(F.broadcast(fresh.select("date").distinct()), "date", "left_semi")
     merged = dedupe_points(touched.select(*POINT_COLUMNS).unionByName(fresh.select(*POINT_COLUMNS)))
