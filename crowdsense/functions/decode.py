@@ -29,16 +29,47 @@ def with_corrupt_field(schema: T.StructType) -> T.StructType:
     return T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType())])
 
 
+def as_read(schema: T.StructType) -> T.StructType:
+    """The schema the JSON reader is given: text fields become VARIANT.
+
+    Spark's reader turns any JSON value into text for a string field, so a
+    number sent as ``"timestamp": 123`` would pass as the text "123". Read as
+    a variant, the JSON type stays visible and ``strict_string`` can refuse
+    it, as every other field of the wrong type is refused.
+    """
+    fields = [
+        T.StructField(f.name, T.VariantType()) if isinstance(f.dataType, T.StringType) else f
+        for f in schema.fields
+    ]
+    return with_corrupt_field(T.StructType(fields))
+
+
 def parse_json(text: Column, schema: T.StructType) -> Column:
     """Permissive ``from_json`` that keeps what parses and marks the rest.
 
     A field of the wrong JSON type is null while the others keep their
     values, and the record's text lands in ``_corrupt``. Text that is not a
     JSON object decodes to all nulls. Names match exactly; unknown fields are
-    ignored.
+    ignored. Text fields come back as variants (see ``as_read``).
     """
     return F.from_json(
         text,
-        with_corrupt_field(schema),
+        as_read(schema),
         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT},
     )
+
+
+def strict_string(variant: Column) -> Column:
+    """The text of a JSON string; null for any other JSON type."""
+    return F.when(
+        F.schema_of_variant(variant) == F.lit("STRING"), F.variant_get(variant, "$", "string")
+    )
+
+
+def not_a_string(variant: Column) -> Column:
+    """True when a text field holds a JSON value that is neither a string nor null."""
+    return (
+        variant.isNotNull()
+        & ~F.is_variant_null(variant)
+        & (F.schema_of_variant(variant) != F.lit("STRING"))
+    )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from crowdsense.functions.clock import epoch_millis, event_time, wire_clock
 from crowdsense.functions.geo import sector
-from crowdsense.functions.decode import CORRUPT, message_seq, parse_json, value_text
+from crowdsense.functions.decode import CORRUPT, message_seq, not_a_string, parse_json, strict_string, value_text
 from crowdsense.schemas import ALERT, REPORT
 
 DECODED_REPORT_COLUMNS = [
@@ -39,16 +39,20 @@ def decode_envelope(messages: DataFrame, schema=REPORT, keep: tuple[str, ...] =
         *kept,
         F.inline(F.array(parse_json(value_text(), schema))),
     )
-    fields = [c for c in schema.fieldNames() if c != "pos"]
-    return parsed.select(
+    fields = [c for c in schema.fieldNames() if c not in ("pos", "id", "timestamp")]
+    typed = parsed.select(
         "seq",
         *keep,
-        *[F.col(c) for c in fields if c in ("id", "timestamp")],
+        "id",
+        strict_string(F.col("timestamp")).alias("timestamp"),
         F.col("pos.lat").alias("lat"),
         F.col("pos.lon").alias("lon"),
-        *[F.col(c) for c in fields if c not in ("id", "timestamp")],
-        event_time("timestamp").alias("event_time"),
-        F.col(CORRUPT).isNotNull().alias("bad_type"),
+        *fields,
+        (F.col(CORRUPT).isNotNull() | not_a_string(F.col("timestamp"))).alias("bad_type"),
+    )
+    return typed.select(
+        "seq", *keep, "id", "timestamp", "lat", "lon", *fields,
+        event_time("timestamp").alias("event_time"), "bad_type",
     )
 
 

@@ -115,3 +115,18 @@ def test_batch_topic_reader(spark, sf001):
 
     topic = read_topic(spark, table_path(sf001, "report_messages"))
     assert M.decode_reports(topic).count() > 0
+
+
+def test_text_field_of_another_json_type_is_refused(spark):
+    # Clock fields of the wrong JSON type, made up for the test.
+    values = [
+        '{"id":1,"timestamp":123,"pos":{"lat":48.85,"lon":2.3},"nbPeople":8,"surface":1}',
+        '{"id":1,"timestamp":{"a":1},"pos":{"lat":48.85,"lon":2.3},"nbPeople":8,"surface":1}',
+        '{"id":1,"timestamp":null,"pos":{"lat":48.85,"lon":2.3},"nbPeople":8,"surface":1}',
+        '{"id":1,"timestamp":"01/02/24 10:00:00","pos":{"lat":48.85,"lon":2.3},"nbPeople":8,"surface":1}',
+    ]
+    rows = decoded_by_offset(spark, values)
+    assert rows[1].timestamp is None and rows[1].malformed and rows[1].nbPeople == 8
+    assert rows[2].timestamp is None and rows[2].malformed
+    assert rows[3].timestamp is None and rows[3].malformed
+    assert rows[4].timestamp == "01/02/24 10:00:00" and not rows[4].malformed
