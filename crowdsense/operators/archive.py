@@ -30,9 +30,10 @@ def archive_lines(decoded_reports: DataFrame) -> DataFrame:
     )
 
 
-def archive_reports(archive: DataFrame) -> DataFrame:
+def archive_reports(archive: DataFrame, settle: bool = True) -> DataFrame:
     """Archive rows as reports: rows without seq are unreadable lines and are
-    skipped, repeated lines count once, and each report gets its event time,
+    skipped, repeated lines count once (unless ``settle`` is off, for callers
+    that settle fewer rows later), and each report gets its event time,
     lifted position and density."""
     rows = archive.where(F.col("seq").isNotNull()).select(
         "seq", "id", "timestamp",
@@ -40,7 +41,7 @@ def archive_reports(archive: DataFrame) -> DataFrame:
         "nbPeople", "surface", "speed", "battery", "temperature",
     )
     rows = rows.withColumn("event_time", event_time("timestamp")).withColumn("density", density())
-    return one_per_message(rows)
+    return one_per_message(rows) if settle else rows
 
 
 def publish_reports(archive: DataFrame) -> DataFrame:

@@ -111,7 +111,9 @@ def archive_heat_map(
 ) -> DataFrame:
     """The heat map over every point the archive yields, for planning."""
     use_utc(spark)
-    reports = archive_reports(read_archive(spark, table_path(tables_dir, "report_archive")))
+    # Copies of an archive line become copies of one point, which settling
+    # the points collapses anyway; no separate pass over the archive is needed.
+    reports = archive_reports(read_archive(spark, table_path(tables_dir, "report_archive")), settle=False)
     return H.heat_map(to_points(reports), cell, radius, bands)
 
 
