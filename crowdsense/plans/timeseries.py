@@ -19,7 +19,7 @@ from crowdsense.sources.sinks import write_points
 from crowdsense.sources.store import read_points_store, upsert_points
 from crowdsense.sources.tables import read_archive, read_messages, read_table, table_path
 
-# The instant the shipped tables' live map is replayed at, in UTC.
+# Default instant (UTC) for replaying the live map over historical points.
 REPLAY_AS_OF = dt.datetime(2024, 3, 29, 1, 0, 0)
 
 
@@ -170,12 +170,12 @@ def upsert_points_store(spark: SparkSession, tables_dir: str, store: str | None
     """Merge the points made from the report topic into a points store that
     starts as a copy of the points table; return the settled store.
 
-    The merge rewrites only the dates that receive new points, and running it
-    again changes nothing.
+    The merge reads only the dates that receive new points, appends what the
+    store does not hold yet, and running it again changes nothing.
     """
     use_utc(spark)
     store = store or f"{run_dir(spark, 'points_store')}/points"
-    write_points(read_table(spark, tables_dir, "points"), store, mode="overwrite")
+    write_points(read_table(spark, tables_dir, "points"), store)
     upsert_points(spark, store, new_points(spark, tables_dir))
     return P.dedupe_points(read_points_store(spark, store))
 

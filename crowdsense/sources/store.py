@@ -1,8 +1,11 @@
 """The points store: Parquet partitioned by the UTC date of each point.
 
-Readers settle repeated writes (see ``operators.points.dedupe_points``), so
-appends are always safe. ``upsert_points`` additionally rewrites each date
-that receives new points with that date already settled.
+The store only ever grows: merges append, and nothing is rewritten or
+deleted. Readers settle repeated writes (``operators.points.dedupe_points``:
+the highest seq wins per measurement, drone and second), so an appended
+newer write supersedes an older one without touching it. ``compact_points``
+writes a settled copy elsewhere when the superseded rows are no longer
+wanted.
 """
 
 from __future__ import annotations
@@ -11,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdsense.operators.points import POINT_COLUMNS, dedupe_points
+from crowdsense.sources.sinks import write_points
 
 
 def read_points_store(spark: SparkSession, store: str) -> DataFrame:
@@ -18,26 +22,36 @@ def read_points_store(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.parquet(store)
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def upsert_points(spark: SparkSession, store: str, new_points: DataFrame) -> None:
     """Merge ``new_points`` into the store, the last write winning per
     measurement, drone and second.
 
-    Only dates that receive new points are read (the semi-join on the
-    partition column prunes the others) and rewritten, through dynamic
-    partition overwrite. The new points are checkpointed to the shared
-    checkpoint folder once (they feed both the date list and the merge, and
-    may come from an expensive decode), and so are the merged dates, so the
-    write does not read the files it replaces and a lost executor recomputes
-    from the checkpoint.
+    New points are checkpointed once to the shared checkpoint folder (they
+    feed both the list of dates they touch and the merge, and may come from
+    an expensive decode; a lost executor recomputes from the checkpoint).
+    Points already stored are found by an anti-join on (date, seq) that reads
+    only the touched dates (the semi-join on the partition column prunes the
+    others), and only the rest is appended. Running the merge again appends
+    nothing.
     """
-    fresh = new_points.select(*POINT_COLUMNS).withColumn("date", F.to_date("time")).checkpoint(eager=True)
-    old = read_points_store(spark, store)
-    touched = old.join(F.broadcast(fresh.select("date").distinct()), "date", "left_semi")
-    merged = dedupe_points(touched.select(*POINT_COLUMNS).unionByName(fresh.select(*POINT_COLUMNS)))
-    merged = merged.withColumn("date", F.to_date("time")).checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("date")
-        .parquet(store)
+    fresh = (
+        new_points.select(*POINT_COLUMNS).withColumn("date", F.to_date("time")).dropDuplicates()
+        .checkpoint(eager=True)
     )
+    if _exists(spark, store):
+        old = read_points_store(spark, store)
+        touched = old.join(F.broadcast(fresh.select("date").distinct()), "date", "left_semi")
+        fresh = fresh.join(touched.select("date", "seq"), ["date", "seq"], "left_anti")
+    write_points(fresh.select(*POINT_COLUMNS), store, mode="append")
+
+
+def compact_points(spark: SparkSession, store: str, target: str) -> None:
+    """Write the settled store (one row per measurement, drone and second) to
+    ``target``, partitioned by date like the store."""
+    write_points(dedupe_points(read_points_store(spark, store).select(*POINT_COLUMNS)), target)

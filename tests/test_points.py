@@ -10,7 +10,7 @@ from crowdsense.operators.archive import archive_reports
 from crowdsense.plans import timeseries as T
 from crowdsense.schemas import POINT
 from crowdsense.sources.sinks import write_points
-from crowdsense.sources.store import read_points_store, upsert_points
+from crowdsense.sources.store import compact_points, read_points_store, upsert_points
 from tests.builders import golden_archive
 from tests.oracle import compare_with_sql, same_rows
 
@@ -104,7 +104,10 @@ def test_store_merge_is_idempotent(spark, scratch):
     rows = {r.id: r for r in first}
     assert rows["1"].seq == 8 and rows["2"].seq == 1 and rows["3"].seq == 9
     assert first == second
-    assert read_points_store(spark, store).where(F.col("date") == "2024-03-01").count() == 2
+    # The store only grows: the second merge appended nothing.
+    assert read_points_store(spark, store).where(F.col("date") == "2024-03-01").count() == 4
+    compact_points(spark, store, f"{scratch}/compact")
+    assert sorted(read_points_store(spark, f"{scratch}/compact").drop("date").collect()) == first
 
 
 def test_range_read_prunes_dates(spark, scratch):
