@@ -34,13 +34,13 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job")
     parser.add_argument("tables_dir")
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
-    parser.add_argument("--out", help="write the result as Parquet here instead of showing it")
+    parser.add_argument("--out", help="write the result as Parquet to this new folder instead of showing it")
     args = parser.parse_args(argv)
     job = find_job(args.job)
     spark = SparkSession.builder.appName(f"crowdsense-{args.job}").getOrCreate()
     result = job(spark, args.tables_dir)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.parquet(args.out)
     else:
         result.show(args.show, truncate=False)
 

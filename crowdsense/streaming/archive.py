@@ -9,7 +9,7 @@ from crowdsense.operators.archive import archive_lines
 from crowdsense.operators.messages import DECODED_REPORT_COLUMNS, decode_envelope, one_per_message, report_malformed
 from crowdsense.schemas import ARCHIVE, REPORT
 from crowdsense.sources.tables import read_topic_stream
-from crowdsense.streaming.common import version_path, with_trigger
+from crowdsense.streaming.common import committed_versions, with_trigger, write_version
 
 
 def archive_incrementally(
@@ -25,20 +25,24 @@ def archive_incrementally(
     The checkpoint records what was consumed, so a re-run appends only
     messages that arrived since, and a restart neither skips nor repeats.
     Each micro-batch settles copies of a message and writes one folder named
-    after its batch id; a replayed batch rewrites the same folder, so the
-    archive never holds a line twice from a retry. The folder receives no
-    other writes.
+    after its batch id; a replayed batch whose folder is complete writes
+    nothing, and an interrupted attempt is never read, so the archive never
+    holds a line twice from a retry. The folder receives no other writes.
     """
     reports = decode_envelope(read_topic_stream(spark, source, **(source_options or {})), REPORT)
     lines = archive_lines(reports.withColumn("malformed", report_malformed()).select(*DECODED_REPORT_COLUMNS))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        one_per_message(batch).write.mode("overwrite").json(version_path(archive_dir, batch_id))
+        write_version(one_per_message(batch), archive_dir, batch_id, fmt="json")
 
     writer = lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return with_trigger(writer, trigger).start()
 
 
 def read_incremental_archive(spark: SparkSession, archive_dir: str) -> DataFrame:
-    """Every line of the archive folder, read with the report schema."""
-    return spark.read.schema(ARCHIVE).option("recursiveFileLookup", "true").json(archive_dir)
+    """Every line of the archive's complete batch folders, read with the
+    report schema."""
+    folders = committed_versions(spark, archive_dir)
+    if not folders:
+        return spark.createDataFrame([], ARCHIVE)
+    return spark.read.schema(ARCHIVE).json(folders)

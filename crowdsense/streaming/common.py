@@ -1,8 +1,15 @@
 """Helpers shared by the streaming jobs: triggers, and versioned tables that
-``foreachBatch`` writers replace atomically and safely repeat."""
+``foreachBatch`` writers add to and may safely repeat.
+
+A version is a folder ``v=<batch id>-<attempt>``; it counts once Spark's
+``_SUCCESS`` marker is in it. A batch whose version is already complete is
+not written again, and an interrupted attempt is simply never read, so
+nothing is ever overwritten or deleted."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -26,13 +33,23 @@ def drain(query: StreamingQuery) -> StreamingQuery:
 
 
 def version_path(table: str, batch_id: int) -> str:
-    return f"{table.rstrip('/')}/{VERSION_PREFIX}{batch_id:012d}"
+    """A fresh attempt folder for version ``batch_id`` of ``table``."""
+    return f"{table.rstrip('/')}/{VERSION_PREFIX}{batch_id:012d}-{uuid.uuid4().hex[:12]}"
+
+
+def version_number(path: str) -> int:
+    """The batch id of a version folder (a path or a bare folder name)."""
+    name = path.rstrip("/").rsplit("/", 1)[-1]
+    return int(name[len(VERSION_PREFIX):].split("-", 1)[0])
 
 
 def write_version(df: DataFrame, table: str, batch_id: int, fmt: str = "parquet") -> None:
-    """Write one version of a table for a micro-batch. Rewriting the same
-    batch replaces its folder, so a replayed batch writes the same result."""
-    df.write.mode("overwrite").format(fmt).save(version_path(table, batch_id))
+    """Write version ``batch_id`` of a table, unless a complete one exists:
+    a replayed batch then leaves the table as it was."""
+    spark = df.sparkSession
+    if any(version_number(v) == batch_id for v in committed_versions(spark, table)):
+        return
+    df.write.mode("errorifexists").format(fmt).save(version_path(table, batch_id))
 
 
 def _fs(spark: SparkSession, path: str):
@@ -47,18 +64,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def committed_versions(spark: SparkSession, table: str) -> list[str]:
-    """Version folders of ``table`` whose write completed, oldest first."""
+    """Complete version folders of ``table``, oldest first; one per version
+    number (the first complete attempt)."""
     hpath, fs = _fs(spark, table)
     if not fs.exists(hpath):
         return []
-    names = []
+    found: dict[int, str] = {}
     for status in fs.listStatus(hpath):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith(VERSION_PREFIX):
-            success = status.getPath().suffix("/_SUCCESS")
-            if fs.exists(success):
-                names.append(name)
-    return [f"{table.rstrip('/')}/{n}" for n in sorted(names)]
+            if fs.exists(status.getPath().suffix("/_SUCCESS")):
+                number = version_number(name)
+                found[number] = min(found.get(number, name), name)
+    return [f"{table.rstrip('/')}/{found[n]}" for n in sorted(found)]
 
 
 def latest_version(spark: SparkSession, table: str) -> str | None:

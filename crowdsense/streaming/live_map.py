@@ -15,7 +15,7 @@ from crowdsense.config import LOOKBACK_SECONDS, REFRESH_EVERY
 from crowdsense.operators.heatmap import heat_map
 from crowdsense.operators.points import POINT_COLUMNS, latest_state, recent_points, status_board
 from crowdsense.schemas import POINT
-from crowdsense.streaming.common import committed_versions, path_exists, version_path, with_trigger
+from crowdsense.streaming.common import committed_versions, path_exists, version_number, with_trigger, write_version
 
 
 def utc_now() -> dt.datetime:
@@ -30,8 +30,8 @@ def refresh_live_map(
     ``as_of`` over the trailing window, written as version ``version`` of the
     ``cells`` and ``board`` tables. Only the store's dates in range are read."""
     recent = recent_points(_read_store(spark, store), as_of, lookback_seconds)
-    heat_map(recent).write.mode("overwrite").parquet(version_path(f"{out}/cells", version))
-    status_board(latest_state(recent)).write.mode("overwrite").parquet(version_path(f"{out}/board", version))
+    write_version(heat_map(recent), f"{out}/cells", version)
+    write_version(status_board(latest_state(recent)), f"{out}/board", version)
 
 
 def _read_store(spark: SparkSession, store: str) -> DataFrame:
@@ -71,7 +71,7 @@ def stream_live_map(
     if every is None:
         loader.trigger(availableNow=True).start().awaitTermination()
         done = committed_versions(spark, f"{out}/cells")
-        version = int(done[-1].rsplit("=", 1)[1]) + 1 if done else 0
+        version = version_number(done[-1]) + 1 if done else 0
         refresh_live_map(spark, store, out, clock(), version, lookback_seconds)
         return []
 
@@ -85,9 +85,9 @@ def stream_live_map(
 
 def read_live_map(spark: SparkSession, out: str) -> tuple[DataFrame, DataFrame]:
     """The newest complete refresh: (cells, board), both of the same version."""
-    cells = {v.rsplit("/", 1)[1] for v in committed_versions(spark, f"{out}/cells")}
-    board = {v.rsplit("/", 1)[1] for v in committed_versions(spark, f"{out}/board")}
-    both = sorted(cells & board)
+    cells = {version_number(v): v for v in committed_versions(spark, f"{out}/cells")}
+    board = {version_number(v): v for v in committed_versions(spark, f"{out}/board")}
+    both = sorted(set(cells) & set(board))
     if not both:
         raise FileNotFoundError(f"no complete refresh under {out}")
-    return spark.read.parquet(f"{out}/cells/{both[-1]}"), spark.read.parquet(f"{out}/board/{both[-1]}")
+    return spark.read.parquet(cells[both[-1]]), spark.read.parquet(board[both[-1]])

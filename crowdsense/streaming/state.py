@@ -14,7 +14,7 @@ from crowdsense.operators.messages import decode_envelope, one_per_message
 from crowdsense.operators.points import STATE_COLUMNS, latest_state
 from crowdsense.operators.stats import order_key
 from crowdsense.schemas import REPORT
-from crowdsense.streaming.common import committed_versions, read_latest, version_path, with_trigger, write_version
+from crowdsense.streaming.common import committed_versions, read_latest, version_number, with_trigger, write_version
 
 
 def stream_latest_state(
@@ -30,8 +30,9 @@ def stream_latest_state(
     A streaming aggregation holds the running maximum per drone, so a point
     that arrives late with an older time changes nothing and needs no
     watermark. After each micro-batch the whole table (one row per drone) is
-    written as a new version named after the batch id, so a replayed batch
-    rewrites the same version and readers always see a complete table.
+    written as a new version named after the batch id; a replayed batch
+    whose version is complete writes nothing, and readers always see a
+    complete table.
     """
     newest = latest_state(points, measurement)
 
@@ -124,8 +125,8 @@ def stream_drone_statistics(
     report by (event_time, seq)) are merged into the previous version of the
     table, which is written as a new version named after the batch id. A
     late report only becomes a drone's last if its (event_time, seq) is
-    greater. Replaying a batch rewrites the same version from the same
-    previous one, so it is safe to repeat.
+    greater. A replayed batch whose version is complete writes nothing, so
+    it is safe to repeat.
     """
     reports = decode_envelope(messages, REPORT).withColumn("density", density())
 
@@ -140,7 +141,7 @@ def stream_drone_statistics(
 
 
 def _previous_version(spark: SparkSession, table: str, batch_id: int) -> str | None:
-    earlier = [v for v in committed_versions(spark, table) if v < version_path(table, batch_id)]
+    earlier = [v for v in committed_versions(spark, table) if version_number(v) < batch_id]
     return earlier[-1] if earlier else None
 
 
