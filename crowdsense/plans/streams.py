@@ -25,12 +25,19 @@ from crowdsense.streaming import points as SP
 from crowdsense.streaming import state as SS
 from crowdsense.streaming.common import drain
 
+# Exported topics can hold a message more than once; replays drop copies
+# that arrive within this much processing time of each other.
+REPLAY_SETTLE_WITHIN = "1 hour"
+
 
 def stream_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alert messages (key, value) the alert stream writes for the report topic."""
     use_utc(spark)
     run = run_dir(spark, "stream_alerts")
-    drain(SA.stream_alerts(spark, table_path(tables_dir, "report_messages"), f"{run}/alerts", f"{run}/checkpoint"))
+    drain(SA.stream_alerts(
+        spark, table_path(tables_dir, "report_messages"), f"{run}/alerts", f"{run}/checkpoint",
+        settle_within=REPLAY_SETTLE_WITHIN,
+    ))
     return SA.read_alert_folder(spark, f"{run}/alerts").select("key", "value")
 
 
@@ -48,7 +55,8 @@ def archive_reports_incremental(spark: SparkSession, tables_dir: str) -> DataFra
     use_utc(spark)
     run = run_dir(spark, "archive_incremental")
     drain(SR.archive_incrementally(
-        spark, table_path(tables_dir, "report_messages"), f"{run}/archive", f"{run}/checkpoint"
+        spark, table_path(tables_dir, "report_messages"), f"{run}/archive", f"{run}/checkpoint",
+        settle_within=REPLAY_SETTLE_WITHIN,
     ))
     lines = SR.read_incremental_archive(spark, f"{run}/archive")
     return lines.select(*ARCHIVE_LINE_COLUMNS).dropDuplicates()
@@ -63,7 +71,7 @@ def stream_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = run_dir(spark, "stream_points")
     for query in SP.stream_points(
         spark, table_path(tables_dir, "report_messages"), f"{run}/points", f"{run}/checkpoint",
-        rejects=f"{run}/rejects",
+        rejects=f"{run}/rejects", settle_within=REPLAY_SETTLE_WITHIN,
     ):
         drain(query)
     return SP.read_stream_points(spark, f"{run}/points")
@@ -89,6 +97,7 @@ def reports_to_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
     for query in SN.reports_to_outbox(
         spark, table_path(tables_dir, "report_messages"), read_table(spark, tables_dir, "routes"),
         read_table(spark, tables_dir, "recipients"), f"{run}/alerts", f"{run}/outbox", f"{run}/checkpoint",
+        settle_within=REPLAY_SETTLE_WITHIN,
     ):
         drain(query)
     return SN.read_outbox(spark, f"{run}/outbox")

@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 VERSION_PREFIX = "v="
@@ -24,6 +25,27 @@ def with_trigger(writer: DataStreamWriter, trigger: str | None) -> DataStreamWri
     return writer.trigger(processingTime=trigger)
 
 
+def settle_copies(rows: DataFrame, within: str | None) -> DataFrame:
+    """Drop copies of a message (equal seq) that arrive within ``within`` of
+    processing time of each other, for replays of exported topics that hold
+    a message more than once.
+
+    The watermark runs on arrival time (the micro-batch's clock), not on
+    event time, so no row is ever dropped for being late; state holds one
+    seq per message seen in the last ``within``. Copies further apart are
+    settled by readers, which key on seq. Kafka never repeats an offset, so
+    live topics need no settling (``within=None``).
+    """
+    if not within:
+        return rows
+    return (
+        rows.withColumn("_arrival", F.current_timestamp())
+        .withWatermark("_arrival", within)
+        .dropDuplicatesWithinWatermark(["seq"])
+        .drop("_arrival")
+    )
+
+
 def drain(query: StreamingQuery) -> StreamingQuery:
     """Wait for an available-now query to finish, surfacing its failure."""
     query.awaitTermination()

@@ -101,6 +101,7 @@ def reports_to_outbox(
     trigger: str | None = None,
     source_options: dict | None = None,
     alert_options: dict | None = None,
+    settle_within: str | None = None,
 ) -> list[StreamingQuery]:
     """The alert job and both notifiers chained: reports above the threshold
     are written to the alert topic, and the notifiers stream from there.
@@ -110,7 +111,7 @@ def reports_to_outbox(
     and servers in ``alert_options``."""
     first = stream_alerts(
         spark, reports_source, alert_topic, f"{checkpoint}/alerts", threshold, trigger,
-        source_options=source_options, sink_options=alert_options,
+        source_options=source_options, sink_options=alert_options, settle_within=settle_within,
     )
     if trigger in (None, "available-now"):
         first.awaitTermination()

@@ -10,7 +10,7 @@ from crowdsense.operators.messages import decode_envelope
 from crowdsense.operators.points import POINT_COLUMNS, rejected_reports, to_points
 from crowdsense.schemas import REPORT
 from crowdsense.sources.tables import read_topic_stream
-from crowdsense.streaming.common import with_trigger
+from crowdsense.streaming.common import settle_copies, with_trigger
 
 
 def stream_points(
@@ -21,6 +21,7 @@ def stream_points(
     rejects: str | None = None,
     trigger: str | None = None,
     source_options: dict | None = None,
+    settle_within: str | None = None,
 ) -> list[StreamingQuery]:
     """Load every usable report as a point, partitioned by UTC date; rejected
     reports go to ``rejects`` when given.
@@ -30,7 +31,7 @@ def stream_points(
     store settle repeated writes, so a replayed report changes nothing.
     """
     reports = decode_envelope(read_topic_stream(spark, source, **(source_options or {})), REPORT)
-    points = to_points(reports).withColumn("date", F.to_date("time"))
+    points = settle_copies(to_points(reports), settle_within).withColumn("date", F.to_date("time"))
     writer = (
         points.writeStream.format("parquet")
         .option("path", store)

@@ -209,3 +209,17 @@ def test_replayed_version_write_is_harmless(spark, scratch):
     write_version(df, f"{scratch}/t", 3)
     assert len(committed_versions(spark, f"{scratch}/t")) == 1
     assert sorted(read_latest(spark, f"{scratch}/t").collect()) == sorted(df.collect())
+
+
+def test_copies_in_different_batches_are_settled_in_the_stream(spark, scratch, topic):
+    # A second export of an alerting report, in a file of its own.
+    write_messages(topic, "e", [(0, GOLDEN[1][0], report_json(GOLDEN[1]))])
+    out, ck = f"{scratch}/alerts", f"{scratch}/ck"
+    drain(SA.stream_alerts(spark, topic, out, ck, source_options={"max_files_per_trigger": 1}, settle_within="1 hour"))
+    raw = spark.read.parquet(out)
+    assert raw.count() == raw.select("seq").distinct().count() == 4
+    lines, ack = f"{scratch}/archive", f"{scratch}/ack"
+    drain(SR.archive_incrementally(spark, topic, lines, ack, source_options={"max_files_per_trigger": 1},
+                                   settle_within="1 hour"))
+    archived = SR.read_incremental_archive(spark, lines)
+    assert archived.count() == archived.select("seq").distinct().count() == 8
