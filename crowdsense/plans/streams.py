@@ -120,7 +120,9 @@ def stream_drone_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     run = run_dir(spark, "stream_drone_statistics")
     messages = parquet_stream(spark, table_path(tables_dir, "report_messages"))
-    drain(SS.stream_drone_statistics(spark, messages, f"{run}/stats", f"{run}/checkpoint"))
+    drain(SS.stream_drone_statistics(
+        spark, messages, f"{run}/stats", f"{run}/checkpoint", settle_within=REPLAY_SETTLE_WITHIN
+    ))
     return SS.read_stream_stats(spark, f"{run}/stats")
 
 

@@ -14,7 +14,7 @@ from crowdsense.operators.messages import decode_envelope, one_per_message
 from crowdsense.operators.points import STATE_COLUMNS, latest_state
 from crowdsense.operators.stats import order_key
 from crowdsense.schemas import REPORT
-from crowdsense.streaming.common import committed_versions, read_latest, version_number, with_trigger, write_version
+from crowdsense.streaming.common import committed_versions, read_latest, settle_copies, version_number, with_trigger, write_version
 
 
 def stream_latest_state(
@@ -117,6 +117,7 @@ def stream_drone_statistics(
     stats_table: str,
     checkpoint: str,
     trigger: str | None = None,
+    settle_within: str | None = None,
 ) -> StreamingQuery:
     """Keep per-drone statistics current while report messages stream in.
 
@@ -126,9 +127,10 @@ def stream_drone_statistics(
     table, which is written as a new version named after the batch id. A
     late report only becomes a drone's last if its (event_time, seq) is
     greater. A replayed batch whose version is complete writes nothing, so
-    it is safe to repeat.
+    it is safe to repeat. ``settle_within`` drops copies of a message that a
+    replayed export spreads over several batches.
     """
-    reports = decode_envelope(messages, REPORT).withColumn("density", density())
+    reports = settle_copies(decode_envelope(messages, REPORT).withColumn("density", density()), settle_within)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         fresh = _partial_stats(one_per_message(batch))
