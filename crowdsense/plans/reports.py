@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdsense.config import run_dir, use_utc
+from crowdsense.functions.decode import message_seq
 from crowdsense.operators import messages as M
 from crowdsense.operators.archive import archive_lines, publish_reports as publish
 from crowdsense.operators.topk import smallest_distinct
@@ -79,9 +80,7 @@ def preview_reports(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFr
     columns alone; only those messages are then decoded.
     """
     use_utc(spark)
-    messages = read_table(spark, tables_dir, "report_messages").withColumn(
-        "seq", F.col("partition").cast("bigint") * F.lit(10**12) + F.col("offset")
-    )
+    messages = read_table(spark, tables_dir, "report_messages").withColumn("seq", message_seq())
     first = smallest_distinct(messages, "seq", n)
     chosen = messages.join(F.broadcast(first), "seq", "left_semi").drop("seq")
     return M.decode_reports(chosen).orderBy("seq")

@@ -124,3 +124,11 @@ def test_report_seq_travels_in_kafka_headers(spark):
     assert sorted(r.seq for r in with_source_seq(on_kafka).collect()) == [2, 4, 5, 6]
     bare = on_kafka.drop("headers")
     assert {r.seq for r in with_source_seq(bare).collect()} == {7 * 10**12 + 99}
+
+
+def test_small_side_broadcasts_only_within_bound(spark):
+    from crowdsense.operators.joins import small_side
+
+    table = spark.range(10)
+    assert "ResolvedHint" in small_side(table, 10)._jdf.queryExecution().analyzed().toString()
+    assert "ResolvedHint" not in small_side(table, 9)._jdf.queryExecution().analyzed().toString()
