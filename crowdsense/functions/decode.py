@@ -50,12 +50,14 @@ def parse_json(text: Column, schema: T.StructType) -> Column:
     A field of the wrong JSON type is null while the others keep their
     values, and the record's text lands in ``_corrupt``. Text that is not a
     JSON object decodes to all nulls. Names match exactly; unknown fields are
-    ignored. Text fields come back as variants (see ``as_read``).
+    ignored. Text fields come back as variants (see ``as_read``). Strings
+    such as "NaN" in a number field are of the wrong type too, and a bare NaN
+    is not JSON at all.
     """
     return F.from_json(
         text,
         as_read(schema),
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT},
+        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowNonNumericNumbers": "false"},
     )
 
 

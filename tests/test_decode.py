@@ -130,3 +130,16 @@ def test_text_field_of_another_json_type_is_refused(spark):
     assert rows[2].timestamp is None and rows[2].malformed
     assert rows[3].timestamp is None and rows[3].malformed
     assert rows[4].timestamp == "01/02/24 10:00:00" and not rows[4].malformed
+
+
+def test_not_a_number_text_is_refused(spark):
+    # Number fields holding text, made up for the test.
+    values = [
+        '{"id":1,"timestamp":"01/02/24 10:00:00","pos":{"lat":"NaN","lon":2.3},"nbPeople":8,"surface":1}',
+        '{"id":1,"timestamp":"01/02/24 10:00:00","pos":{"lat":"Infinity","lon":2.3},"nbPeople":8,"surface":1}',
+        '{"id":1,"timestamp":"01/02/24 10:00:00","pos":{"lat":NaN,"lon":2.3},"nbPeople":8,"surface":1}',
+    ]
+    rows = decoded_by_offset(spark, values)
+    assert rows[1].lat is None and rows[1].lon == 2.3 and rows[1].malformed
+    assert rows[2].lat is None and rows[2].malformed
+    assert rows[3].lat is None and rows[3].malformed
