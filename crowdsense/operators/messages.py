@@ -2,9 +2,9 @@
 
 A message is one (topic, partition, offset). Exports can hold the same message
 more than once, verbatim; a resent report is a new message with a new offset
-and counts again. Decoding is done once per row, on the narrow projection,
-and duplicates are settled on ``seq`` after the decode, so the shuffle moves
-a few typed columns instead of whole JSON bodies.
+and counts again. Decoding is done once per row, and copies are settled after
+the decode, on the typed row (copies decode to equal rows), so the shuffle
+moves a few typed columns instead of whole JSON bodies.
 """
 
 from __future__ import annotations
