@@ -76,3 +76,53 @@ FROM ({decoded_reports_sql()}) r
 WHERE id IS NOT NULL AND event_time IS NOT NULL
 GROUP BY 1, 2
 """
+
+
+def alert_windows(alerts: DataFrame, width: str = "1 hour", slide: str = "15 minutes") -> DataFrame:
+    """Alerts per sector in sliding event-time windows. Works on a stream too
+    (with a watermark on event_time set by the caller); distinct drones are
+    then counted approximately, as streams allow no exact distinct count."""
+    drones = (
+        F.approx_count_distinct("id").alias("drones") if alerts.isStreaming else F.countDistinct("id").alias("drones")
+    )
+    grouped = alerts.groupBy("sector", F.window("event_time", width, slide).alias("w")).agg(
+        F.count(F.lit(1)).alias("alerts"), drones, F.max("density").alias("max_density")
+    )
+    return grouped.select(
+        "sector", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+        "alerts", F.col("drones").cast("bigint").alias("drones"), "max_density",
+    )
+
+
+def sector_alert_escalation(
+    spark: SparkSession, tables_dir: str, min_alerts: int = 20, threshold: float = DENSITY_THRESHOLD
+) -> DataFrame:
+    """Sector and hour-long windows (sliding every 15 minutes) holding at
+    least ``min_alerts`` alerts: where a supervisor should be paged rather
+    than each alert handled alone. Each message counts once; alerts without a
+    readable time or position are left out."""
+    use_utc(spark)
+    reports = A.with_density(decode_envelope(read_messages(spark, tables_dir, "report_messages"), REPORT))
+    alerts = A.with_sector(A.detect_alerts(reports, threshold)).where(
+        F.col("event_time").isNotNull() & F.col("sector").isNotNull()
+    )
+    alerts = one_per_message(alerts.select("seq", "id", "event_time", "sector", "density"))
+    return alert_windows(alerts).where(F.col("alerts") >= F.lit(min_alerts))
+
+
+SECTOR_ALERT_ESCALATION_SQL = f"""
+WITH a AS (
+  SELECT DISTINCT seq, id, event_time, sector, density FROM (
+    SELECT seq, id, event_time, CAST("nbPeople" AS DOUBLE) / NULLIF(surface, 0) AS density,
+           {sector_sql('lat', 'lon')} AS sector
+    FROM ({decoded_reports_sql()}) r) x
+  WHERE density > 7 AND event_time IS NOT NULL AND sector IS NOT NULL),
+w AS (
+  SELECT a.*, to_timestamp((floor(epoch(event_time) / 900) - k.range) * 900) AS window_start
+  FROM a, range(0, 4) k)
+SELECT sector, window_start, window_start + INTERVAL 1 HOUR AS window_end, count(*) AS alerts,
+       count(DISTINCT id) AS drones, max(density) AS max_density
+FROM w
+GROUP BY 1, 2, 3
+HAVING count(*) >= 20
+"""

@@ -223,3 +223,19 @@ def test_copies_in_different_batches_are_settled_in_the_stream(spark, scratch, t
                                    settle_within="1 hour"))
     archived = SR.read_incremental_archive(spark, lines)
     assert archived.count() == archived.select("seq").distinct().count() == 8
+
+
+def test_escalation_stream_emits_closed_windows_like_batch(spark, scratch, topic):
+    from crowdsense.plans.activity import alert_windows
+    from crowdsense.streaming.escalation import stream_escalations
+
+    drain(stream_escalations(spark, topic, f"{scratch}/esc", f"{scratch}/ck", min_alerts=1, late="1 minute",
+                             source_options={"max_files_per_trigger": 1}))
+    streamed = spark.read.parquet(f"{scratch}/esc")
+    reports = A.with_sector(A.detect_alerts(A.with_density(decode_envelope(batch_messages(spark, topic), REPORT))))
+    batch = alert_windows(reports.where(F.col("event_time").isNotNull()).dropDuplicates(["seq"]))
+    newest = reports.agg(F.max("event_time")).first()[0]
+    closed = batch.where(F.col("window_end") <= F.lit(newest) - F.expr("INTERVAL 1 MINUTE"))
+    assert streamed.count() > 0
+    assert same_rows(streamed.select("sector", "window_start", "window_end", "alerts", "max_density"),
+                     closed.select("sector", "window_start", "window_end", "alerts", "max_density"))
