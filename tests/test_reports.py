@@ -23,6 +23,7 @@ def test_jobs_match_sql(spark, sf01):
         (R.preview_reports, R.PREVIEW_REPORTS_SQL, True),
         (activity.sector_alert_summary, activity.SECTOR_ALERT_SUMMARY_SQL, False),
         (activity.drone_daily_activity, activity.DRONE_DAILY_ACTIVITY_SQL, False),
+        (activity.sector_alert_escalation, activity.SECTOR_ALERT_ESCALATION_SQL, False),
     ]:
         assert compare_with_sql(job(spark, sf01), sf01, sql, ordered=ordered) > 0
 
