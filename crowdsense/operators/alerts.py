@@ -85,7 +85,8 @@ def fan_out_alerts(alerts: DataFrame, recipients: DataFrame, max_rows: int = MAX
     count = chats.count() if not chats.isStreaming else 0
     buckets = max(1, -(-count // max_rows))
     bucketed = chats.withColumn("_bucket", F.pmod(F.xxhash64("destination"), F.lit(buckets)))
-    copies = alerts.withColumn("_bucket", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(buckets - 1).cast("bigint"))))
+    bucket_ids = F.sequence(F.lit(0).cast("bigint"), F.lit(buckets - 1).cast("bigint"))
+    copies = alerts.withColumn("_bucket", F.explode(bucket_ids))
     if buckets == 1:
         bucketed = F.broadcast(bucketed)
     return copies.join(bucketed, "_bucket").drop("_bucket")

@@ -79,7 +79,9 @@ def heat_scale(smooth: DataFrame, bands: int = HEAT_BANDS) -> DataFrame:
     ).select("cx", "cy", "heat", "intensity", "band")
 
 
-def heat_map(points: DataFrame, cell: float = HEAT_CELL, radius: int = HEAT_RADIUS, bands: int = HEAT_BANDS) -> DataFrame:
+def heat_map(
+    points: DataFrame, cell: float = HEAT_CELL, radius: int = HEAT_RADIUS, bands: int = HEAT_BANDS
+) -> DataFrame:
     """Settled points to the scaled, smoothed grid."""
     return heat_scale(heat_smooth(heat_grid(heat_points(points), cell), radius), bands)
 

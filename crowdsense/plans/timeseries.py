@@ -99,6 +99,10 @@ def _ties_up_sql(x: str, decimals: int) -> str:
     )
 
 
+RECENT_POINTS_SQL = """(
+  SELECT * FROM points
+  WHERE "time" >= TIMESTAMPTZ '2024-03-28 23:00:00+00' AND "time" < TIMESTAMPTZ '2024-03-29 01:00:00+00')"""
+
 STATUS_BOARD_SQL = f"""
 SELECT id, CAST(TRY_CAST(id AS BIGINT) + 1 AS VARCHAR) AS label,
        strftime(timezone('UTC', "time"), '%Y-%m-%d') AS date,
@@ -108,7 +112,7 @@ SELECT id, CAST(TRY_CAST(id AS BIGINT) + 1 AS VARCHAR) AS label,
          || CASE WHEN lon > 0 THEN '°E' ELSE '°W' END AS lon_label,
        "nbPeople" AS people,
        CASE WHEN density IS NULL THEN NULL ELSE printf('%.2f', CAST(density AS DOUBLE)) END AS density_label
-FROM ({latest_state_sql("(SELECT * FROM points WHERE \"time\" >= TIMESTAMPTZ '2024-03-28 23:00:00+00' AND \"time\" < TIMESTAMPTZ '2024-03-29 01:00:00+00')")}) s
+FROM ({latest_state_sql(RECENT_POINTS_SQL)}) s
 """
 
 

@@ -14,7 +14,14 @@ from crowdsense.operators.messages import decode_envelope, one_per_message
 from crowdsense.operators.points import STATE_COLUMNS, latest_state
 from crowdsense.operators.stats import order_key
 from crowdsense.schemas import REPORT
-from crowdsense.streaming.common import committed_versions, read_latest, settle_copies, version_number, with_trigger, write_version
+from crowdsense.streaming.common import (
+    committed_versions,
+    read_latest,
+    settle_copies,
+    version_number,
+    with_trigger,
+    write_version,
+)
 
 
 def stream_latest_state(
@@ -81,7 +88,13 @@ def _merge(old: DataFrame, new: DataFrame) -> DataFrame:
     def pick(c, later):
         a, b = F.col(f"o.{c}"), F.col(f"n.{c}")
         better = b.k > a.k if later else b.k < a.k
-        return F.when(a.isNull() | a.k.isNull(), b).when(b.isNull() | b.k.isNull(), a).when(better, b).otherwise(a).alias(c)
+        return (
+            F.when(a.isNull() | a.k.isNull(), b)
+            .when(b.isNull() | b.k.isNull(), a)
+            .when(better, b)
+            .otherwise(a)
+            .alias(c)
+        )
 
     return joined.select(
         F.coalesce(F.col("o.id"), F.col("n.id")).alias("id"),
