@@ -138,3 +138,82 @@ def notify_sector_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
 def notify_recipients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The eight-line text notice for every usable alert, once per recipient."""
     return N.recipient_texts(_copies(spark, tables_dir)).select(*TEXT_COLUMNS)
+
+
+def _usable_alerts_sql() -> str:
+    return f"SELECT * FROM ({DECODED_ALERTS_SQL}) a WHERE NOT malformed"
+
+
+def _texts_sql(alerts_sql: str) -> str:
+    return f"""
+SELECT seq, destination, sector, location, time_text, people, density_text, area,
+       concat_ws(chr(10), 'HIGH DENSITY ALERT', 'Location: ' || location, 'Time: ' || time_text,
+                 'People: ' || CAST(people AS VARCHAR), 'Density: ' || density_text || ' people/m²',
+                 'Area: ' || area, 'Sector: ' || sector, 'Action: immediate response required.') AS body,
+       id, event_time
+FROM (
+  SELECT a.seq, r.destination, a.sector, CAST(a.lat AS VARCHAR) || ', ' || CAST(a.lon AS VARCHAR) AS location,
+         a."timestamp" AS time_text, a."nbPeople" AS people, printf('%.2f', a.density) AS density_text,
+         CAST(a.surface AS VARCHAR) || ' m²' AS area, a.id, a.event_time
+  FROM ({alerts_sql}) a CROSS JOIN recipients r) t
+"""
+
+
+def _cards_sql(alerts_sql: str) -> str:
+    return f"""
+SELECT seq, destination, sector, location, "date", clock, people, area, density_text,
+       json_object(
+         'title', 'High density alert',
+         'description', 'Location (lat/lon): ' || location,
+         'color', 16711680,
+         'fields', [json_object('name', 'Date', 'value', "date"), json_object('name', 'Time', 'value', clock),
+                    json_object('name', 'Sector', 'value', sector),
+                    json_object('name', 'People', 'value', CAST(people AS VARCHAR)),
+                    json_object('name', 'Area', 'value', area),
+                    json_object('name', 'Density', 'value', density_text || ' people/m²'),
+                    json_object('name', 'Map', 'value', '/live-map')])::VARCHAR AS card,
+       id, event_time
+FROM (
+  SELECT a.seq, r.destination, a.sector, CAST(a.lat AS VARCHAR) || ',' || CAST(a.lon AS VARCHAR) AS location,
+         strftime(timezone('UTC', a.event_time), '%d/%m/%y') AS "date",
+         strftime(timezone('UTC', a.event_time), '%H:%M:%S') AS clock,
+         a."nbPeople" AS people, CAST(a.surface AS VARCHAR) || ' m²' AS area,
+         CAST(CAST(printf('%.2f', a.density) AS DOUBLE) AS VARCHAR) AS density_text, a.id, a.event_time
+  FROM ({alerts_sql}) a JOIN routes r ON a.sector = r.sector
+  WHERE r.destination IS NOT NULL) t
+"""
+
+
+def outbox_sql(alerts_sql: str) -> str:
+    """The outbox rows for usable alerts given as SQL (seq, id, timestamp,
+    lat, lon, nbPeople, surface, density, event_time, sector)."""
+    return f"""
+SELECT 'card' AS channel, destination, seq, id, event_time, sector, density_text, card AS body
+FROM ({_cards_sql(alerts_sql)}) c
+UNION ALL
+SELECT 'text' AS channel, destination, seq, id, event_time, sector, density_text, body
+FROM ({_texts_sql(alerts_sql)}) t
+"""
+
+
+USABLE_ALERTS_SQL = f"SELECT * FROM ({DECODED_ALERTS_SQL}) a WHERE NOT malformed"
+
+NOTIFY_RECIPIENTS_SQL = f"""
+SELECT seq, destination, sector, location, time_text, people, density_text, area, body
+FROM ({_texts_sql(USABLE_ALERTS_SQL)}) t
+"""
+
+NOTIFY_SECTOR_CHANNELS_SQL = f"""
+SELECT seq, destination, sector, location, "date", clock, people, area, density_text, card
+FROM ({_cards_sql(USABLE_ALERTS_SQL)}) c
+"""
+
+ALERT_OUTBOX_SQL = outbox_sql(USABLE_ALERTS_SQL)
+
+REPORT_ALERTS_SQL = f"""
+SELECT seq, id, "timestamp", lat, lon, "nbPeople", surface, density, event_time, {sector_sql('lat', 'lon')} AS sector
+FROM (SELECT *, CAST("nbPeople" AS DOUBLE) / NULLIF(surface, 0) AS density FROM ({decoded_reports_sql()}) r) x
+WHERE density > 7 AND event_time IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL
+"""
+
+REPORTS_OUTBOX_SQL = outbox_sql(REPORT_ALERTS_SQL)

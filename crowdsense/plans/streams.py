@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crowdsense.config import run_dir, use_utc
 from crowdsense.operators.archive import ARCHIVE_LINE_COLUMNS
+from crowdsense.plans.alerts import ALERT_OUTBOX_SQL, REPORTS_OUTBOX_SQL
 from crowdsense.plans.heatmap import LIVE_MAP_REFRESH_SQL
 from crowdsense.plans.reports import ARCHIVE_REPORTS_SQL
 from crowdsense.plans.sql_common import decoded_reports_sql
@@ -90,6 +91,9 @@ def stream_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SN.read_outbox(spark, f"{run}/outbox")
 
 
+STREAM_NOTIFICATIONS_SQL = ALERT_OUTBOX_SQL
+
+
 def reports_to_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The outbox filled end to end from the report topic, through the alert topic."""
     use_utc(spark)
@@ -103,6 +107,9 @@ def reports_to_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SN.read_outbox(spark, f"{run}/outbox")
 
 
+REPORTS_TO_OUTBOX_SQL = REPORTS_OUTBOX_SQL
+
+
 def stream_latest_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest-state table after the points stream is drained."""
     use_utc(spark)
