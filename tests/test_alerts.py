@@ -92,6 +92,8 @@ def test_jobs_match_sql(spark, sf01):
         (P.route_alerts, P.ROUTE_ALERTS_SQL),
         (P.fan_out_alerts, P.FAN_OUT_ALERTS_SQL),
         (P.backfill_alerts, P.BACKFILL_ALERTS_SQL),
+        (P.notify_recipients, P.NOTIFY_RECIPIENTS_SQL),
+        (P.notify_sector_channels, P.NOTIFY_SECTOR_CHANNELS_SQL),
     ]:
         assert compare_with_sql(job(spark, sf01), sf01, sql) > 0
 
