@@ -42,6 +42,30 @@ def stream_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SA.read_alert_folder(spark, f"{run}/alerts").select("key", "value")
 
 
+def _json_member(name: str, value_sql: str) -> str:
+    return f"""CASE WHEN {value_sql} IS NOT NULL THEN '"{name}":' || {value_sql} END"""
+
+
+# The alert messages as this library writes them: JSON members in field
+# order, null fields left out, numbers in their shortest form.
+STREAM_ALERTS_SQL = f"""
+SELECT CAST(id AS VARCHAR) AS "key",
+       '{{' || concat_ws(',',
+         {_json_member('id', 'CAST(id AS VARCHAR)')},
+         {_json_member('timestamp', 'CAST(to_json("timestamp") AS VARCHAR)')},
+         CASE WHEN lat IS NOT NULL OR lon IS NOT NULL THEN '"pos":{{' || concat_ws(',',
+           {_json_member('lat', 'CAST(lat AS VARCHAR)')}, {_json_member('lon', 'CAST(lon AS VARCHAR)')}) || '}}' END,
+         {_json_member('nbPeople', 'CAST("nbPeople" AS VARCHAR)')},
+         {_json_member('surface', 'CAST(surface AS VARCHAR)')},
+         {_json_member('speed', 'CAST(speed AS VARCHAR)')},
+         {_json_member('battery', 'CAST(battery AS VARCHAR)')},
+         {_json_member('temperature', 'CAST(temperature AS VARCHAR)')},
+         {_json_member('density', 'CAST(density AS VARCHAR)')}) || '}}' AS "value"
+FROM (SELECT *, CAST("nbPeople" AS DOUBLE) / NULLIF(surface, 0) AS density FROM ({decoded_reports_sql()}) r) x
+WHERE density > 7
+"""
+
+
 STREAM_POINTS_SQL = f"""
 SELECT 'drone' AS measurement, CAST(id AS VARCHAR) AS id, event_time AS "time", lon, lat,
        CAST("nbPeople" AS BIGINT) AS "nbPeople", CAST("nbPeople" // NULLIF(surface, 0) AS BIGINT) AS density, seq
