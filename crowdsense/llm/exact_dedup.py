@@ -26,7 +26,11 @@ from crowdsense.llm.sketch import hit_cells, seen
 from crowdsense.sources.tables import parquet_stream
 from crowdsense.streaming.common import committed_versions, drain, write_version
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Without it every state partition reserves megabytes on disk, however little it holds.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 LOG2_CELLS = 24
 
 
@@ -53,9 +57,9 @@ def update_digests(stream: DataFrame, state: str, digest: Callable[[Column], Col
         F.coalesce(F.length("text"), F.lit(0)).alias("n_chars"), F.col("_metadata.file_path").alias("content_file"),
     )
     counted = rows.groupBy("digest").agg(F.count("*").alias("group_size"), _first().alias("first"))
-    setting = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(setting, None)
-    spark.conf.set(setting, ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in STATE_STORE}
+    for key, value in STATE_STORE.items():
+        spark.conf.set(key, value)
     try:
         query = (
             counted.writeStream.outputMode("update").trigger(availableNow=True)
@@ -65,10 +69,11 @@ def update_digests(stream: DataFrame, state: str, digest: Callable[[Column], Col
         )
         drain(query)
     finally:
-        if before is None:
-            spark.conf.unset(setting)
-        else:
-            spark.conf.set(setting, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def known_digests(spark: SparkSession, state: str) -> DataFrame:
