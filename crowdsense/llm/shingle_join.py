@@ -115,46 +115,57 @@ def _checked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(one, "a").join(two, "b").where(_alike(overlap, F.size("of_a"), F.size("of_b"), percent)).select("a", "b")
 
 
-def _links(sets: DataFrame, percent: int) -> DataFrame:
-    """Links that join every component of ``sets`` (doc_id, support,
-    shingles), where support is how many of its shingles occur elsewhere."""
+def _index(sets: DataFrame, percent: int) -> DataFrame:
+    """Index entries (key, doc_id, n, own) of every set whose key may occur
+    again; own is how many of its n shingles occur nowhere else."""
 
-    def index(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        ids, support = batch["doc_id"].to_pylist(), batch["support"].to_pylist()
-        keys, owners = [], []
-        for i, shingles in enumerate(batch["shingles"]):
-            hashes = shingles.values.to_numpy(zero_copy_only=False).view(np.uint64)
-            limits = band_limits(percent, len(hashes))
-            for limit in limits[-2:]:
-                found = index_keys(hashes, limit, percent)
-                keys.append(found)
-                owners.append((ids[i], len(hashes), support[i], len(found)))
-        if keys:
-            doc, n, support, times = (np.array(x, np.int64) for x in zip(*owners, strict=True))
-            columns = [pa.array(np.concatenate(keys).view(np.int64)), *(pa.array(np.repeat(x, times)) for x in (doc, n, support))]
-            yield pa.RecordBatch.from_arrays(columns, ["key", "doc_id", "n", "support"])
+    def keys_of(shingles: pa.Scalar) -> np.ndarray:
+        hashes = shingles.values.to_numpy(zero_copy_only=False).view(np.uint64)
+        return np.concatenate([index_keys(hashes, limit, percent) for limit in band_limits(percent, len(hashes))[-2:]])
+
+    def all_keys(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        yield from map(keys_of, batch["shingles"])
 
-    entries = map_batches(sets, index, "key long, doc_id long, n long, support long")
-    centre = F.min_by(F.struct("doc_id", "n", "support"), F.struct(F.col("n") - F.col("support"), F.col("doc_id")))
-    shared = entries.groupBy("key").agg(F.count("*").alias("members"), centre.alias("centre")).where("members > 1")
-    entries = saved(entries.join(shared, "key"))
+    total = sets.agg(F.sum(F.size("shingles"))).first()[0] or 0
+    bits = sets.sparkSession.sparkContext.broadcast(hit_cells(sets, all_keys, size_for(total, most=27), depth=1))
 
-    def possible(x: str, y: str) -> Column:
-        most = F.least(F.col(f"{x}support"), F.col(f"{y}support"))
-        return _alike(F.least(most, F.col(f"{x}n"), F.col(f"{y}n")), F.col(f"{x}n"), F.col(f"{y}n"), percent)
+    def entries(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        keys = [k[seen(bits.value, k)] for k in map(keys_of, batch["shingles"])]
+        if keys:
+            n, times = batch["shingles"].value_lengths().to_numpy(zero_copy_only=False), list(map(len, keys))
+            own = n - batch["support"].to_numpy(zero_copy_only=False)
+            columns = [np.repeat(x, times) for x in (batch["doc_id"].to_numpy(zero_copy_only=False), n.astype(np.int32), own.astype(np.int32))]
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), *map(pa.array, columns)], ["key", "doc_id", "n", "own"])
 
-    to_centre = entries.where(F.col("doc_id") != F.col("centre.doc_id")).where(possible("", "centre."))
-    found = saved(_checked(to_centre.select(F.col("doc_id").alias("a"), F.col("centre.doc_id").alias("b")).distinct(), sets, percent))
+    return map_batches(sets, entries, "key long, doc_id long, n int, own int")
 
-    named = entries.join(connected_components(found).withColumnRenamed("id", "doc_id"), "doc_id", "left")
-    named = named.select("key", "doc_id", "n", "support", F.coalesce("component", "doc_id").alias("component"))
-    parts = named.groupBy("key", "component").agg(F.count("*").alias("members"))
-    split = parts.groupBy("key").agg(F.count("*").alias("parts"), F.max_by("component", F.struct("members", "component")).alias("main"))
-    open_ = saved(named.join(split.where("parts > 1"), "key"))
-    x, y = open_.where("component <> main").alias("x"), open_.alias("y")
-    across = x.join(y, "key").where("x.component <> y.component and (y.component = y.main or x.doc_id < y.doc_id)")
-    rest = across.where(possible("x.", "y.")).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
-    return found.union(_checked(rest, sets, percent))
+
+def _links(sets: DataFrame, percent: int) -> DataFrame:
+    """Links that join every component of ``sets`` (doc_id, support,
+    shingles), where support is how many of its shingles occur elsewhere."""
+    entries = _index(sets, percent)
+    centres = entries.groupBy("key").agg(F.count("*").alias("members"), F.min(F.struct("own", "doc_id", "n")).alias("centre"))
+    met = entries.join(centres.where("members > 1"), "key").where("doc_id <> centre.doc_id")
+    met = saved(met.select(F.col("doc_id").alias("a"), F.col("centre.doc_id").alias("b")).distinct())
+    found = saved(_checked(met, sets, percent))
+
+    # Whatever shares a key with a centre but isn't in its component is still
+    # to be compared with that component, and with the others in that position.
+    named = saved(connected_components(found))
+    a, b = named.toDF("a", "a_in"), named.toDF("b", "b_in")
+    apart = met.join(a, "a", "left").join(b, "b", "left").select("a", "b", F.coalesce("a_in", "a").alias("component"), F.coalesce("b_in", "b").alias("main"))
+    apart = saved(apart.where("component <> main"))
+    outside = apart.select("main", F.col("a").alias("doc_id"), "component").distinct()
+    inside = named.select(F.col("component").alias("main"), F.col("id").alias("doc_id"), "component")
+    inside = inside.join(apart.select("main"), "main", "left_semi").union(apart.select("main", F.col("b").alias("doc_id"), F.col("main").alias("component")))
+    known = sets.select("doc_id", "shingles", F.size("shingles").alias("n"), "support")
+    x, y = outside.join(known, "doc_id").alias("x"), outside.union(inside).distinct().join(known, "doc_id").alias("y")
+    overlap, n_x, n_y = F.size(F.array_intersect("x.shingles", "y.shingles")), F.col("x.n"), F.col("y.n")
+    across = (
+        F.expr("x.main = y.main and x.component <> y.component and (y.component = y.main or x.doc_id < y.doc_id)")
+        & _alike(F.least("x.support", "y.support", n_x, n_y), n_x, n_y, percent) & _alike(overlap, n_x, n_y, percent)
+    )
+    return found.union(x.join(y, across).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")))
 
 
 def link_similar_documents(
@@ -186,7 +197,7 @@ def link_similar_documents(
     same = ["n_shingles", "d1", "d2"]
     classes = sizes.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first_id"))
     total = sizes.agg(F.sum("n_shingles")).first()[0] or 0
-    bits = spark.sparkContext.broadcast(hit_cells(texts, hashes_of, size_for(total), depth=1))
+    bits = spark.sparkContext.broadcast(hit_cells(texts, hashes_of, size_for(total, most=27), depth=1))
 
     def shared_sets(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for words in words_of(batch["text"]):
@@ -204,7 +215,7 @@ def link_similar_documents(
         yield batch["shingles"].flatten().to_numpy(zero_copy_only=False).view(np.uint64)
 
     left = some.agg(F.sum(F.size("shingles"))).first()[0] or 0
-    again = spark.sparkContext.broadcast(hit_cells(some, listed, size_for(8 * left), depth=1))
+    again = spark.sparkContext.broadcast(hit_cells(some, listed, size_for(8 * left, most=27), depth=1))
 
     def supported(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         n = batch["shingles"].value_lengths().to_numpy(zero_copy_only=False)

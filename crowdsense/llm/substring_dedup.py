@@ -139,7 +139,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = WIDTH, id_col: str =
     known = texts.where(F.col("doc_id").isNotNull())
     # A window's anchor changes about twice per width - GRAM + 2 words of about six bytes.
     expected = text_bytes(known) // (3 * max(1, width - GRAM + 2))
-    log2_cells = size_for(expected, most=28)
+    log2_cells = size_for(expected, most=27)
 
     def hashes(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         for words in words_of(batch["text"]):
