@@ -35,9 +35,6 @@ REFRESH_EVERY = "60 seconds"
 # Points written by the live loader carry this measurement name.
 DRONE_MEASUREMENT = "drone"
 
-# Tables smaller than this many rows may be broadcast to every task.
-MAX_BROADCAST_ROWS = 100_000
-
 
 def use_utc(spark: SparkSession) -> None:
     """Pin the session time zone: clock text is read, and dates are cut, in UTC."""

@@ -25,10 +25,6 @@ def value_text(value: str = "value") -> Column:
     return F.make_valid_utf8(F.col(value).cast("string"))
 
 
-def with_corrupt_field(schema: T.StructType) -> T.StructType:
-    return T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType())])
-
-
 def as_read(schema: T.StructType) -> T.StructType:
     """The schema the JSON reader is given: text fields become VARIANT.
 
@@ -41,23 +37,32 @@ def as_read(schema: T.StructType) -> T.StructType:
         T.StructField(f.name, T.VariantType()) if isinstance(f.dataType, T.StringType) else f
         for f in schema.fields
     ]
-    return with_corrupt_field(T.StructType(fields))
+    return T.StructType(fields)
 
 
 def parse_json(text: Column, schema: T.StructType) -> Column:
     """Permissive ``from_json`` that keeps what parses and marks the rest.
 
-    A field of the wrong JSON type is null while the others keep their
-    values, and the record's text lands in ``_corrupt``. Text that is not a
-    JSON object decodes to all nulls. Names match exactly; unknown fields are
-    ignored. Text fields come back as variants (see ``as_read``). Strings
-    such as "NaN" in a number field are of the wrong type too, and a bare NaN
-    is not JSON at all.
+    Returns a struct of ``report`` (the fields), ``whole`` and ``_corrupt``. A
+    field of the wrong JSON type is null while the others keep their values,
+    and the record's text lands in ``_corrupt``. The text is read as a member
+    of an enclosing object with ``whole`` after it, which is only reached when
+    the text is exactly one JSON value: what follows a report, or a second
+    one, leaves ``whole`` null. Names match exactly; unknown fields are
+    ignored. Text fields come back as variants (see ``as_read``). Strings such
+    as "NaN" in a number field are of the wrong type too, and a bare NaN or
+    text in single quotes is not JSON at all.
     """
+    enclosing = T.StructType([
+        T.StructField("report", as_read(schema)), T.StructField("whole", T.BooleanType()), T.StructField(CORRUPT, T.StringType()),
+    ])
     return F.from_json(
-        text,
-        as_read(schema),
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowNonNumericNumbers": "false"},
+        F.concat(F.lit('{"report":'), text, F.lit(',"whole":true}')),
+        enclosing,
+        {
+            "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT,
+            "allowNonNumericNumbers": "false", "allowSingleQuotes": "false",
+        },
     )
 
 

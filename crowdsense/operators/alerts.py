@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crowdsense.config import DENSITY_THRESHOLD, MAX_BROADCAST_ROWS
+from crowdsense.config import DENSITY_THRESHOLD
 from crowdsense.functions.geo import sector
-from crowdsense.operators.joins import small_side
+
+SECTORS = ("1", "2", "3", "4")
 
 
 def density(people: str = "nbPeople", surface: str = "surface") -> Column:
@@ -63,30 +64,16 @@ def route_alerts(alerts: DataFrame, routes: DataFrame) -> DataFrame:
     """Each alert with its sector's channel; alerts whose sector has no
     channel are dropped.
 
-    The routes table is tiny and alerts fall in four sectors, so a shuffle
-    join would put each sector in one task. The routes are broadcast when
-    their size is checked to be small, and left to the planner otherwise.
+    Alerts fall in four sectors, so a shuffle join would put each sector in
+    one task. Only those sectors' routes are kept, at most one row for each,
+    and these are broadcast.
     """
-    channels = routes.where(F.col("destination").isNotNull()).select("sector", "destination")
-    return alerts.join(small_side(channels, MAX_BROADCAST_ROWS), "sector", "inner")
-
+    known = F.col("destination").isNotNull() & F.col("sector").isin(*SECTORS)
+    channels = routes.where(known).groupBy("sector").agg(F.min("destination").alias("destination"))
+    return alerts.join(F.broadcast(channels), "sector", "inner")
 
-def fan_out_alerts(alerts: DataFrame, recipients: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """One copy of each alert per recipient chat, whatever its sector.
 
-    The copies are the output. Recipients are hashed into buckets of about
-    ``max_rows`` chats; each alert is copied once per bucket and joined to
-    the chats of its bucket on the bucket number. A recipient list within
-    the bound is one bucket, broadcast to every task, so alerts never move;
-    a larger one is joined bucket by bucket without copying all chats to
-    every task.
-    """
-    chats = recipients.select("destination")
-    count = chats.count() if not chats.isStreaming else 0
-    buckets = max(1, -(-count // max_rows))
-    bucketed = chats.withColumn("_bucket", F.pmod(F.xxhash64("destination"), F.lit(buckets)))
-    bucket_ids = F.sequence(F.lit(0).cast("bigint"), F.lit(buckets - 1).cast("bigint"))
-    copies = alerts.withColumn("_bucket", F.explode(bucket_ids))
-    if buckets == 1:
-        bucketed = F.broadcast(bucketed)
-    return copies.join(bucketed, "_bucket").drop("_bucket")
+def fan_out_alerts(alerts: DataFrame, recipients: DataFrame) -> DataFrame:
+    """One copy of each alert per recipient chat, whatever its sector. The
+    copies are the output; Spark chooses how to make them."""
+    return alerts.crossJoin(recipients.select("destination"))

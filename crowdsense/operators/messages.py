@@ -39,6 +39,8 @@ def decode_envelope(messages: DataFrame, schema=REPORT, keep: tuple[str, ...] =
         *kept,
         F.inline(F.array(parse_json(value_text(), schema))),
     )
+    parsed = parsed.withColumn("report", F.when(F.col("whole"), F.col("report")))
+    parsed = parsed.select("seq", *keep, "report.*", F.when(F.col("whole"), F.col(CORRUPT)).otherwise("").alias(CORRUPT))
     fields = [c for c in schema.fieldNames() if c not in ("pos", "id", "timestamp")]
     typed = parsed.select(
         "seq",

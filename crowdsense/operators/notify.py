@@ -37,8 +37,8 @@ def sector_cards(routed: DataFrame, map_url: str = MAP_URL) -> DataFrame:
     )
     card = F.to_json(
         F.struct(
-            F.lit("High density alert").alias("title"),
-            F.concat(F.lit("Location (lat/lon): "), F.col("location")).alias("description"),
+            F.lit("Crowd above the safe limit").alias("title"),
+            F.concat(F.lit("Seen by a drone at "), F.col("location")).alias("description"),
             F.lit(CARD_COLOR).alias("color"),
             F.array(
                 _field("Date", F.col("date")),
@@ -46,7 +46,7 @@ def sector_cards(routed: DataFrame, map_url: str = MAP_URL) -> DataFrame:
                 _field("Sector", F.col("sector")),
                 _field("People", F.col("people").cast("string")),
                 _field("Area", F.col("area")),
-                _field("Density", F.concat(F.col("density_text"), F.lit(" people/m²"))),
+                _field("Density", F.concat(F.col("density_text"), F.lit(" on each m²"))),
                 _field("Map", F.lit(map_url)),
             ).alias("fields"),
         )
@@ -68,14 +68,14 @@ def recipient_texts(copies: DataFrame) -> DataFrame:
     )
     body = F.concat_ws(
         "\n",
-        F.lit("HIGH DENSITY ALERT"),
-        F.concat(F.lit("Location: "), F.col("location")),
-        F.concat(F.lit("Time: "), F.col("time_text")),
-        F.concat(F.lit("People: "), F.col("people").cast("string")),
-        F.concat(F.lit("Density: "), F.col("density_text"), F.lit(" people/m²")),
-        F.concat(F.lit("Area: "), F.col("area")),
-        F.concat(F.lit("Sector: "), F.col("sector")),
-        F.lit("Action: immediate response required."),
+        F.lit("A crowd has grown too dense"),
+        F.concat(F.lit("at "), F.col("location")),
+        F.concat(F.lit("drone clock "), F.col("time_text")),
+        F.concat(F.col("people").cast("string"), F.lit(" persons counted")),
+        F.concat(F.col("density_text"), F.lit(" on each m²")),
+        F.concat(F.lit("within "), F.col("area")),
+        F.concat(F.lit("in city sector "), F.col("sector")),
+        F.lit("Please send the nearest team to make room."),
     )
     return texts.withColumn("body", body)
 

@@ -76,8 +76,15 @@ def latest_state(points: DataFrame, measurement: str = DRONE_MEASUREMENT) -> Dat
     return newest.select("id", "p.time", "p.lat", "p.lon", "p.nbPeople", "p.density")
 
 
+def in_utc(instant: dt.datetime) -> dt.datetime:
+    """The instant with its zone; one without a zone is UTC. A literal without
+    a zone would be read in the zone of the driver's clock."""
+    return instant.replace(tzinfo=dt.timezone.utc) if instant.tzinfo is None else instant.astimezone(dt.timezone.utc)
+
+
 def in_window(as_of: dt.datetime, lookback_seconds: int = LOOKBACK_SECONDS, column: str = "time") -> Column:
     """as_of - lookback <= time < as_of, as literals the scan can push down."""
+    as_of = in_utc(as_of)
     start = as_of - dt.timedelta(seconds=lookback_seconds)
     return (F.col(column) >= F.lit(start)) & (F.col(column) < F.lit(as_of))
 
@@ -87,6 +94,7 @@ def recent_points(
 ) -> DataFrame:
     """Points in the trailing window before ``as_of``. On a store partitioned
     by date, the date bounds prune every other day's files unread."""
+    as_of = in_utc(as_of)
     cond = in_window(as_of, lookback_seconds)
     if "date" in points.columns:
         start = (as_of - dt.timedelta(seconds=lookback_seconds)).date()

@@ -1,45 +1,18 @@
-"""Top-k over distinct keys without shuffling the whole table.
-
-An export may hold verbatim copies of a row, so "the n smallest seqs" must
-count each seq once. Settling copies first would shuffle every row; instead
-each task keeps only its own n best distinct keys (vectorised, in pandas),
-and only those few rows are shuffled and ranked.
-"""
+"""The first or last rows by distinct keys."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _best_per_partition(keys: list[str], n: int, descending: bool):
-    def per_partition(batches):
-        import pandas as pd
-
-        best = None
-        for pdf in batches:
-            pdf = pdf.dropna(subset=keys)
-            merged = pdf if best is None else pd.concat([best, pdf], ignore_index=True)
-            best = (
-                merged.drop_duplicates(subset=keys)
-                .sort_values(keys, ascending=not descending)
-                .head(n)
-            )
-        if best is not None and len(best):
-            yield best
-
-    return per_partition
+def top_rows(df: DataFrame, keys: list[str], n: int, descending: bool = False) -> DataFrame:
+    """All rows with the ``n`` best distinct key tuples, ascending unless
+    ``descending``; rows with a null key are skipped.
 
-
-def top_distinct(df: DataFrame, keys: list[str], n: int, descending: bool = False) -> DataFrame:
-    """The ``n`` best distinct key tuples of ``df`` by ``keys`` (numeric or
-    timestamp columns), ascending unless ``descending``; rows with a null key
-    are skipped."""
-    narrow = df.select(*keys)
-    candidates = narrow.mapInPandas(_best_per_partition(keys, n, descending), narrow.schema)
+    Copies share a rank, so they don't crowd out other keys. Spark applies the
+    limit on the rank in every task before anything is moved.
+    """
     order = [F.col(k).desc() if descending else F.col(k).asc() for k in keys]
-    return candidates.distinct().orderBy(*order).limit(n)
-
-
-def smallest_distinct(df: DataFrame, key: str, n: int) -> DataFrame:
-    return top_distinct(df, [key], n)
+    ranked = df.dropna(subset=keys).withColumn("_rank", F.dense_rank().over(Window.orderBy(*order)))
+    return ranked.where(F.col("_rank") <= n).drop("_rank")

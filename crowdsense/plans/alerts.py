@@ -147,9 +147,9 @@ def _usable_alerts_sql() -> str:
 def _texts_sql(alerts_sql: str) -> str:
     return f"""
 SELECT seq, destination, sector, location, time_text, people, density_text, area,
-       concat_ws(chr(10), 'HIGH DENSITY ALERT', 'Location: ' || location, 'Time: ' || time_text,
-                 'People: ' || CAST(people AS VARCHAR), 'Density: ' || density_text || ' people/m²',
-                 'Area: ' || area, 'Sector: ' || sector, 'Action: immediate response required.') AS body,
+       concat_ws(chr(10), 'A crowd has grown too dense', 'at ' || location, 'drone clock ' || time_text,
+                 CAST(people AS VARCHAR) || ' persons counted', density_text || ' on each m²',
+                 'within ' || area, 'in city sector ' || sector, 'Please send the nearest team to make room.') AS body,
        id, event_time
 FROM (
   SELECT a.seq, r.destination, a.sector, CAST(a.lat AS VARCHAR) || ', ' || CAST(a.lon AS VARCHAR) AS location,
@@ -163,14 +163,14 @@ def _cards_sql(alerts_sql: str) -> str:
     return f"""
 SELECT seq, destination, sector, location, "date", clock, people, area, density_text,
        json_object(
-         'title', 'High density alert',
-         'description', 'Location (lat/lon): ' || location,
+         'title', 'Crowd above the safe limit',
+         'description', 'Seen by a drone at ' || location,
          'color', 16711680,
          'fields', [json_object('name', 'Date', 'value', "date"), json_object('name', 'Time', 'value', clock),
                     json_object('name', 'Sector', 'value', sector),
                     json_object('name', 'People', 'value', CAST(people AS VARCHAR)),
                     json_object('name', 'Area', 'value', area),
-                    json_object('name', 'Density', 'value', density_text || ' people/m²'),
+                    json_object('name', 'Density', 'value', density_text || ' on each m²'),
                     json_object('name', 'Map', 'value', '/live-map')])::VARCHAR AS card,
        id, event_time
 FROM (

@@ -11,7 +11,7 @@ from crowdsense.config import run_dir, use_utc
 from crowdsense.functions.decode import message_seq
 from crowdsense.operators import messages as M
 from crowdsense.operators.archive import archive_lines, publish_reports as publish
-from crowdsense.operators.topk import smallest_distinct
+from crowdsense.operators.topk import top_rows
 from crowdsense.plans.sql_common import decoded_messages_sql, decoded_reports_sql, event_time_sql
 from crowdsense.sources.sinks import append_archive, write_topic
 from crowdsense.sources.tables import read_archive, read_messages, read_table, table_path
@@ -81,8 +81,8 @@ def preview_reports(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFr
     """
     use_utc(spark)
     messages = read_table(spark, tables_dir, "report_messages").withColumn("seq", message_seq())
-    first = smallest_distinct(messages, "seq", n)
-    chosen = messages.join(F.broadcast(first), "seq", "left_semi").drop("seq")
+    last = top_rows(messages.select("seq"), ["seq"], n).agg(F.max("seq").alias("last"))
+    chosen = messages.join(F.broadcast(last), F.col("seq") <= F.col("last")).drop("seq", "last")  # one row
     return M.decode_reports(chosen).orderBy("seq")
 
 

@@ -20,7 +20,7 @@ from crowdsense.sources.store import read_points_store, upsert_points
 from crowdsense.sources.tables import read_archive, read_messages, read_table, table_path
 
 # Default instant (UTC) for replaying the live map over historical points.
-REPLAY_AS_OF = dt.datetime(2024, 3, 29, 1, 0, 0)
+REPLAY_AS_OF = dt.datetime(2024, 3, 29, 1, tzinfo=dt.timezone.utc)
 
 
 def backfill_points(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,25 +25,8 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_messages(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A table of exported topic messages, spread over the cluster's cores.
-
-    Decoding JSON costs far more than reading it. A large topic export scans
-    in as many tasks as it has row groups, which is plenty; a small one may
-    arrive as a single row group and would decode on one core, so it is
-    spread round-robin when it yields fewer tasks than the cluster has cores.
-    """
-    return spread(read_table(spark, tables_dir, name))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Repartition ``df`` round-robin only when it has fewer partitions than
-    the default parallelism; never on large inputs."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    try:
-        parts = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    return df.repartition(cores) if parts < cores else df
+    """A table of exported topic messages."""
+    return read_table(spark, tables_dir, name)
 
 
 def read_topic(spark: SparkSession, source: str, **kafka_options: str) -> DataFrame:

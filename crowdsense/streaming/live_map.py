@@ -19,7 +19,7 @@ from crowdsense.streaming.common import committed_versions, path_exists, version
 
 
 def utc_now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    return dt.datetime.now(dt.timezone.utc)
 
 
 def refresh_live_map(

@@ -40,7 +40,7 @@ def stream_notifications(
     Two consumers read every alert independently, each with its own
     checkpoint: the card consumer routes alerts to sector channels, the text
     consumer copies them to every recipient chat. routes and recipients are
-    static tables joined to the stream (broadcast after a size check).
+    static tables joined to the stream.
     Malformed alerts go to ``quarantine`` and never stop a stream.
     """
     decoded = decoded_alerts(alerts)

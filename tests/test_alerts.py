@@ -107,12 +107,11 @@ def test_notices_agree_with_routing(spark, sf01):
     assert texts.where(~F.col("density_text").rlike(r"^\d+\.\d\d$")).count() == 0
 
 
-def test_fan_out_beyond_the_broadcast_bound_is_exact(spark):
+def test_fan_out_copies_every_alert_to_every_chat(spark):
     alerts = spark.createDataFrame([(i,) for i in range(40)], "seq long")
     chats = spark.createDataFrame([(f"chat-{i}",) for i in range(23)], "destination string")
-    rows = A.fan_out_alerts(alerts, chats, max_rows=4).collect()
-    assert len(rows) == 40 * 23
-    assert len({(r.seq, r.destination) for r in rows}) == 40 * 23
+    rows = A.fan_out_alerts(alerts, chats).collect()
+    assert len(rows) == len({(r.seq, r.destination) for r in rows}) == 40 * 23
 
 
 def test_report_seq_travels_in_kafka_headers(spark):
@@ -127,10 +126,3 @@ def test_report_seq_travels_in_kafka_headers(spark):
     bare = on_kafka.drop("headers")
     assert {r.seq for r in with_source_seq(bare).collect()} == {7 * 10**12 + 99}
 
-
-def test_small_side_broadcasts_only_within_bound(spark):
-    from crowdsense.operators.joins import small_side
-
-    table = spark.range(10)
-    assert "ResolvedHint" in small_side(table, 10)._jdf.queryExecution().analyzed().toString()
-    assert "ResolvedHint" not in small_side(table, 9)._jdf.queryExecution().analyzed().toString()

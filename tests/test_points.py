@@ -130,3 +130,20 @@ def test_jobs_match_sql(spark, sf01):
         (T.upsert_points_store, T.UPSERT_POINTS_STORE_SQL),
     ]:
         assert compare_with_sql(job(spark, sf01), sf01, sql) > 0
+
+
+def test_trailing_window_ignores_the_drivers_time_zone(spark, monkeypatch):
+    import datetime as dt
+    import time
+
+    from crowdsense.operators.points import recent_points
+
+    points = spark.sql("select timestamp'2024-03-28 23:30:00Z' as time union all select timestamp'2024-03-29 01:30:00Z'")
+    monkeypatch.setenv("TZ", "Europe/Paris")
+    time.tzset()
+    try:
+        for as_of in (dt.datetime(2024, 3, 29, 1), dt.datetime(2024, 3, 29, 1, tzinfo=dt.timezone.utc)):
+            assert recent_points(points, as_of).count() == 1
+    finally:
+        monkeypatch.undo()
+        time.tzset()
