@@ -140,9 +140,9 @@ def _index(sets: DataFrame, percent: int) -> DataFrame:
     return map_batches(sets, entries, "key long, doc_id long, n int, own int")
 
 
-def _links(sets: DataFrame, percent: int) -> DataFrame:
-    """Links that join every component of ``sets`` (doc_id, support,
-    shingles), where support is how many of its shingles occur elsewhere."""
+def _components(sets: DataFrame, percent: int) -> DataFrame:
+    """The component (id, component) of every one of ``sets`` (doc_id, support,
+    shingles) that links; support is how many of its shingles occur elsewhere."""
     entries = _index(sets, percent)
     centres = entries.groupBy("key").agg(F.count("*").alias("members"), F.min(F.struct("own", "doc_id", "n")).alias("centre"))
     met = entries.join(centres.where("members > 1"), "key").where("doc_id <> centre.doc_id")
@@ -165,7 +165,10 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
         F.expr("x.main = y.main and x.component <> y.component and (y.component = y.main or x.doc_id < y.doc_id)")
         & _alike(F.least("x.support", "y.support", n_x, n_y), n_x, n_y, percent) & _alike(overlap, n_x, n_y, percent)
     )
-    return found.union(x.join(y, across).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")))
+    merged = saved(connected_components(x.join(y, across).select(F.col("x.component").alias("a"), F.col("y.component").alias("b"))))
+    named = named.union(merged.select("id", F.col("id").alias("component"))).distinct()
+    merged = merged.select(F.col("id").alias("part"), F.col("component").alias("whole"))
+    return named.join(merged, F.col("component") == F.col("part"), "left").select("id", F.coalesce("whole", "component").alias("component"))
 
 
 def link_similar_documents(
@@ -209,13 +212,14 @@ def link_similar_documents(
 
     some = map_batches(texts, shared_sets, "doc_id long, shingles array<long>")
     some = saved(some.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi"))
+    bits.unpersist()
 
     # Counted again among the sets that are left, shingles of one set stand out.
     def listed(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         yield batch["shingles"].flatten().to_numpy(zero_copy_only=False).view(np.uint64)
 
     left = some.agg(F.sum(F.size("shingles"))).first()[0] or 0
-    again = spark.sparkContext.broadcast(hit_cells(some, listed, size_for(8 * left, most=27), depth=1))
+    again = spark.sparkContext.broadcast(hit_cells(some, listed, size_for(2 * left, most=27), depth=1))
 
     def supported(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         n = batch["shingles"].value_lengths().to_numpy(zero_copy_only=False)
@@ -225,7 +229,8 @@ def link_similar_documents(
         yield out.filter(pa.array(100 * support >= percent * n))
 
     sets = saved(map_batches(some, supported, "doc_id long, support long, shingles array<long>"))
-    components = connected_components(_links(sets, percent)).withColumnRenamed("id", "first_id")
+    again.unpersist()
+    components = _components(sets, percent).withColumnRenamed("id", "first_id")
     return (
         sizes.join(classes, same, "left").join(components, "first_id", "left")
         .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "first_id", "doc_id")).alias("component_id"))

@@ -26,9 +26,9 @@ _FLUSH = 1 << 21
 
 
 def size_for(expected: int, least: int = 20, most: int = 29) -> int:
-    """log2 of a row's cells: about four per expected hash, within bounds.
+    """log2 of a row's cells: two to four per expected hash, within bounds.
     Past the upper bound more hashes seem repeated; none is missed."""
-    return int(np.clip(np.ceil(np.log2(max(expected, 1) * 4)), least, most))
+    return int(np.clip(np.ceil(np.log2(max(expected, 1) * 2)), least, most))
 
 
 def _cells(hashes: np.ndarray, row: int, log2_cells: int) -> np.ndarray:
