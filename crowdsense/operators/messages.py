@@ -107,19 +107,18 @@ def decode_alert_messages(messages: DataFrame) -> DataFrame:
     )
 
 
+def with_raw_if_malformed(messages: DataFrame) -> DataFrame:
+    """Decoded reports, one per message, with ``raw``: the text of a malformed
+    message, null for a valid one."""
+    decoded = decode_envelope(messages, REPORT, keep=("value",)).withColumn("malformed", report_malformed())
+    return one_per_message(decoded.select(*DECODED_REPORT_COLUMNS, F.when(F.col("malformed"), value_text()).alias("raw")))
+
+
 def split_malformed(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(good, quarantine): valid reports, and malformed messages with their
     raw text. Each message lands in exactly one of them, once."""
-    decoded = decode_envelope(messages, REPORT, keep=("value",)).withColumn(
-        "malformed", report_malformed()
-    )
-    good = one_per_message(
-        decoded.where(~F.col("malformed")).select(*DECODED_REPORT_COLUMNS)
-    )
-    bad = one_per_message(
-        decoded.where(F.col("malformed")).select("seq", value_text().alias("raw"))
-    )
-    return good, bad
+    rows = with_raw_if_malformed(messages)
+    return rows.where(~F.col("malformed")).drop("raw"), rows.where("malformed").select("seq", "raw")
 
 
 def report_times(messages: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crowdsense.config import DENSITY_THRESHOLD, use_utc
+from crowdsense.config import DENSITY_THRESHOLD, run_dir, use_utc
 from crowdsense.functions.clock import event_time
 from crowdsense.operators import alerts as A
 from crowdsense.operators import notify as N
@@ -130,14 +130,24 @@ def _copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.fan_out_alerts(usable_alerts(spark, tables_dir), read_table(spark, tables_dir, "recipients"))
 
 
-def notify_sector_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The alert card for every routed alert, addressed to its sector channel."""
-    return N.sector_cards(_routed(spark, tables_dir)).select(*CARD_COLUMNS)
+def _sent(spark: SparkSession, notices: DataFrame, outbox: str | None, channel: str) -> DataFrame:
+    """Put notices into the outbox and read back what it then holds."""
+    folder = f"{outbox or run_dir(spark, 'outbox')}/channel={channel}"
+    notices.write.mode("append").parquet(folder)
+    return spark.read.parquet(folder)
 
 
-def notify_recipients(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The eight-line text notice for every usable alert, once per recipient."""
-    return N.recipient_texts(_copies(spark, tables_dir)).select(*TEXT_COLUMNS)
+def notify_sector_channels(spark: SparkSession, tables_dir: str, outbox: str | None = None) -> DataFrame:
+    """The alert card for every routed alert, put into the outbox for its
+    sector's channel."""
+    cards = N.sector_cards(_routed(spark, tables_dir)).withColumn("body", F.col("card"))
+    return _sent(spark, cards, outbox, "card").select(*CARD_COLUMNS)
+
+
+def notify_recipients(spark: SparkSession, tables_dir: str, outbox: str | None = None) -> DataFrame:
+    """The eight-line text notice for every usable alert, put into the outbox
+    once per recipient."""
+    return _sent(spark, N.recipient_texts(_copies(spark, tables_dir)), outbox, "text").select(*TEXT_COLUMNS)
 
 
 def _usable_alerts_sql() -> str:

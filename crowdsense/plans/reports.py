@@ -3,7 +3,6 @@ the JSON archive and publishing archived reports back as messages."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,13 +26,18 @@ def decode_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 DECODE_REPORTS_SQL = decoded_reports_sql()
 
 
-def split_malformed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The quarantine side of the split: each malformed message once, with its
-    raw text. The valid side is ``operators.messages.split_malformed``'s
-    first output."""
+def split_malformed(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Write valid reports to ``output=reports`` and malformed messages, with
+    their raw text, to ``output=quarantine`` under ``target``, decoding each
+    message once; returns the quarantine."""
     use_utc(spark)
-    _, quarantine = M.split_malformed(read_messages(spark, tables_dir, "report_messages"))
-    return quarantine
+    target = target or f"{run_dir(spark, 'split_malformed')}/messages"
+    rows = M.with_raw_if_malformed(read_messages(spark, tables_dir, "report_messages"))
+    output = F.when(F.col("malformed"), "quarantine").otherwise("reports")
+    rows = rows.withColumn("output", output)
+    rows.write.mode("append").partitionBy("output").parquet(target)
+    written = spark.read.schema(rows.schema).parquet(target)
+    return written.where("output = 'quarantine'").select("seq", "raw")
 
 
 SPLIT_MALFORMED_SQL = f"""
@@ -95,26 +99,18 @@ def archive_reports(spark: SparkSession, tables_dir: str, archive_dir: str | Non
     """The plain archive run: show the first 20 decoded reports, report the
     message count, then append every message as a JSON line to the archive.
 
-    The topic is decoded once and kept (memory, spilling to disk) for the
-    preview, the count and the write, so all three see the same messages.
-    Returns the lines this run appended, read back with the report schema.
-    Running it twice archives every message twice; the incremental job in
-    ``streaming.archive`` is the variant that does not.
+    The preview decodes only its own rows and the count reads no message body,
+    so the topic is decoded once, for the write. Returns the lines this run
+    appended, read back with the report schema. Running it twice archives every
+    message twice; the incremental job in ``streaming.archive`` is the variant
+    that does not.
     """
     use_utc(spark)
     target = archive_dir or f"{run_dir(spark, 'archive_reports')}/archive"
-    decoded = M.decode_reports(read_messages(spark, tables_dir, "report_messages")).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
-    try:
-        decoded.orderBy("seq").limit(20).show(20, truncate=False)
-        decoded.agg(
-            F.count(F.lit(1)).alias("messages"),
-            F.count(F.when(F.col("malformed"), 1)).alias("malformed"),
-        ).show()
-        written = append_archive(archive_lines(decoded), target)
-    finally:
-        decoded.unpersist()
+    messages = read_messages(spark, tables_dir, "report_messages")
+    preview_reports(spark, tables_dir).show(truncate=False)
+    messages.select(message_seq().alias("seq")).distinct().agg(F.count("*").alias("messages")).show()
+    written = append_archive(archive_lines(M.decode_reports(messages)), target)
     return read_archive(spark, written).select(
         "seq", "id", "timestamp", "pos", "nbPeople", "surface", "speed", "battery", "temperature"
     )
@@ -137,5 +133,5 @@ def publish_reports(spark: SparkSession, tables_dir: str, sink: str | None = Non
     write_topic(publish(read_archive(spark, table_path(tables_dir, "report_archive"))), target, "reports")
     written = spark.read.parquet(target)
     return written.select(
-        "seq", F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value")
+        message_seq().alias("seq"), F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value")
     )

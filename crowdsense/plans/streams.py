@@ -2,7 +2,8 @@
 
 Each function replays a table as a stream into fresh folders under the
 shared checkpoint folder, drains it (``availableNow``), and returns the
-job's final output read back from its sink.
+job's final output read back from its sink. Exported topics can hold a
+message more than once, so replays settle copies.
 """
 
 from __future__ import annotations
@@ -26,10 +27,6 @@ from crowdsense.streaming import points as SP
 from crowdsense.streaming import state as SS
 from crowdsense.streaming.common import drain
 
-# Exported topics can hold a message more than once; replays drop copies
-# that arrive within this much processing time of each other.
-REPLAY_SETTLE_WITHIN = "1 hour"
-
 
 def stream_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alert messages (key, value) the alert stream writes for the report topic."""
@@ -37,7 +34,7 @@ def stream_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = run_dir(spark, "stream_alerts")
     drain(SA.stream_alerts(
         spark, table_path(tables_dir, "report_messages"), f"{run}/alerts", f"{run}/checkpoint",
-        settle_within=REPLAY_SETTLE_WITHIN,
+        settle=True,
     ))
     return SA.read_alert_folder(spark, f"{run}/alerts").select("key", "value")
 
@@ -81,7 +78,7 @@ def archive_reports_incremental(spark: SparkSession, tables_dir: str) -> DataFra
     run = run_dir(spark, "archive_incremental")
     drain(SR.archive_incrementally(
         spark, table_path(tables_dir, "report_messages"), f"{run}/archive", f"{run}/checkpoint",
-        settle_within=REPLAY_SETTLE_WITHIN,
+        settle=True,
     ))
     lines = SR.read_incremental_archive(spark, f"{run}/archive")
     return lines.select(*ARCHIVE_LINE_COLUMNS).dropDuplicates()
@@ -96,7 +93,7 @@ def stream_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = run_dir(spark, "stream_points")
     for query in SP.stream_points(
         spark, table_path(tables_dir, "report_messages"), f"{run}/points", f"{run}/checkpoint",
-        rejects=f"{run}/rejects", settle_within=REPLAY_SETTLE_WITHIN,
+        rejects=f"{run}/rejects", settle=True,
     ):
         drain(query)
     return SP.read_stream_points(spark, f"{run}/points")
@@ -125,7 +122,7 @@ def reports_to_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
     for query in SN.reports_to_outbox(
         spark, table_path(tables_dir, "report_messages"), read_table(spark, tables_dir, "routes"),
         read_table(spark, tables_dir, "recipients"), f"{run}/alerts", f"{run}/outbox", f"{run}/checkpoint",
-        settle_within=REPLAY_SETTLE_WITHIN,
+        settle=True,
     ):
         drain(query)
     return SN.read_outbox(spark, f"{run}/outbox")
@@ -152,7 +149,7 @@ def stream_drone_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = run_dir(spark, "stream_drone_statistics")
     messages = parquet_stream(spark, table_path(tables_dir, "report_messages"))
     drain(SS.stream_drone_statistics(
-        spark, messages, f"{run}/stats", f"{run}/checkpoint", settle_within=REPLAY_SETTLE_WITHIN
+        spark, messages, f"{run}/stats", f"{run}/checkpoint", settle=True
     ))
     return SS.read_stream_stats(spark, f"{run}/stats")
 

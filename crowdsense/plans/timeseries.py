@@ -23,11 +23,14 @@ from crowdsense.sources.tables import read_archive, read_messages, read_table, t
 REPLAY_AS_OF = dt.datetime(2024, 3, 29, 1, tzinfo=dt.timezone.utc)
 
 
-def backfill_points(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Points built from the whole archive, as the live loader writes them."""
+def backfill_points(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Append points built from the whole archive, as the live loader writes
+    them, to a points store (a new one by default); returns the store's points."""
     use_utc(spark)
+    store = store or f"{run_dir(spark, 'backfill_points')}/points"
     reports = archive_reports(read_archive(spark, table_path(tables_dir, "report_archive")))
-    return P.to_points(reports)
+    write_points(P.to_points(reports), store)
+    return read_points_store(spark, store).select(*P.POINT_COLUMNS)
 
 
 POINT_COLS_SQL = 'measurement, id, "time", lon, lat, "nbPeople", density, seq'

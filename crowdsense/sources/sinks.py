@@ -7,6 +7,8 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crowdsense.config import SEQ_STRIDE
+
 
 def append_archive(lines: DataFrame, archive_dir: str) -> str:
     """Append report lines to the JSON Lines archive and return the folder
@@ -22,9 +24,11 @@ def append_archive(lines: DataFrame, archive_dir: str) -> str:
 
 def write_points(points: DataFrame, store: str, mode: str = "append") -> None:
     """Write points partitioned by the UTC date of their time, so readers of a
-    time range skip other dates without opening them."""
+    time range skip other dates without opening them. Rows are first gathered
+    by date, large dates in several parts, so that files are few and even."""
     (
         points.withColumn("date", F.to_date("time"))
+        .hint("rebalance", "date")
         .write.mode(mode)
         .partitionBy("date")
         .parquet(store)
@@ -33,13 +37,16 @@ def write_points(points: DataFrame, store: str, mode: str = "append") -> None:
 
 def write_topic(messages: DataFrame, sink: str, topic: str, **kafka_options: str) -> None:
     """Publish key/value messages: to Kafka when ``sink == "kafka"``, else
-    append them to a Parquet folder with the topic's key, value and topic
-    columns (plus any other columns given, such as seq). Executors write;
-    nothing passes through the driver."""
+    append them to a Parquet folder of Kafka's row layout, where each message's
+    seq gives its partition and offset."""
     rows = messages.withColumn("key", F.col("key").cast("binary")).withColumn(
         "value", F.col("value").cast("binary")
     )
     if sink == "kafka":
         rows.select("key", "value").write.format("kafka").option("topic", topic).options(**kafka_options).save()
     else:
-        rows.withColumn("topic", F.lit(topic)).write.mode("append").parquet(sink)
+        rows.select(
+            "key", "value", F.lit(topic).alias("topic"),
+            F.expr(f"seq div {SEQ_STRIDE}").cast("int").alias("partition"), (F.col("seq") % SEQ_STRIDE).alias("offset"),
+            F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"),
+        ).write.mode("append").parquet(sink)

@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdsense.operators.points import POINT_COLUMNS, dedupe_points
+from crowdsense.schemas import POINT, POINT_KEY
 from crowdsense.sources.sinks import write_points
 
 
 def read_points_store(spark: SparkSession, store: str) -> DataFrame:
     """All points of the store, with the ``date`` partition column."""
-    return spark.read.parquet(store)
+    return spark.read.schema(POINT).parquet(store)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -35,7 +36,7 @@ def upsert_points(spark: SparkSession, store: str, new_points: DataFrame) -> Non
     New points are checkpointed once to the shared checkpoint folder (they
     feed both the list of dates they touch and the merge, and may come from
     an expensive decode; a lost executor recomputes from the checkpoint).
-    Points already stored are found by an anti-join on (date, seq) that reads
+    Points already stored are found by an anti-join on key and seq that reads
     only the touched dates (the semi-join on the partition column prunes the
     others), and only the rest is appended. Running the merge again appends
     nothing.
@@ -45,9 +46,10 @@ def upsert_points(spark: SparkSession, store: str, new_points: DataFrame) -> Non
         .checkpoint(eager=True)
     )
     if _exists(spark, store):
+        same = ["date", *POINT_KEY, "seq"]
         old = read_points_store(spark, store)
         touched = old.join(F.broadcast(fresh.select("date").distinct()), "date", "left_semi")
-        fresh = fresh.join(touched.select("date", "seq"), ["date", "seq"], "left_anti")
+        fresh = fresh.join(touched.select(*same), same, "left_anti")
     write_points(fresh.select(*POINT_COLUMNS), store, mode="append")
 
 

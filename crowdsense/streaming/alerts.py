@@ -12,7 +12,7 @@ from crowdsense.functions.decode import message_seq
 from crowdsense.operators.messages import decode_envelope
 from crowdsense.schemas import REPORT
 from crowdsense.sources.tables import read_topic_stream
-from crowdsense.streaming.common import settle_copies, with_trigger
+from crowdsense.streaming.common import settle_copies, start_stream
 
 
 def alert_messages(messages: DataFrame, threshold: float = DENSITY_THRESHOLD) -> DataFrame:
@@ -32,16 +32,16 @@ def stream_alerts(
     trigger: str | None = None,
     source_options: dict | None = None,
     sink_options: dict | None = None,
-    settle_within: str | None = None,
+    settle: bool = False,
 ) -> StreamingQuery:
     """Append alerts to the alert topic: Kafka when ``sink == "kafka"`` (topic
     and servers in ``sink_options``), else a Parquet folder of key, value and
     the source seq. The checkpoint makes restarts resume without losing or
-    repeating alerts. ``settle_within`` drops copies of a message in replayed
-    exports (see ``streaming.common.settle_copies``).
+    repeating alerts. ``settle`` drops copies of a message in replayed exports
+    (see ``streaming.common.settle_copies``).
     """
     messages = read_topic_stream(spark, source, **(source_options or {}))
-    alerts = settle_copies(alert_messages(messages, threshold), settle_within)
+    alerts = settle_copies(alert_messages(messages, threshold), settle)
     if sink == "kafka":
         writer = (
             alerts.select("key", "value", seq_header("seq").alias("headers"))
@@ -52,7 +52,7 @@ def stream_alerts(
     else:
         writer = alerts.writeStream.format("parquet").option("path", sink)
     writer = writer.outputMode("append").option("checkpointLocation", checkpoint)
-    return with_trigger(writer, trigger).start()
+    return start_stream(spark, writer, trigger)
 
 
 def seq_header(seq: str = "seq") -> Column:

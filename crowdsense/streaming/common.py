@@ -11,11 +11,15 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 VERSION_PREFIX = "v="
 
+DISK_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
+
 
 def with_trigger(writer: DataStreamWriter, trigger: str | None) -> DataStreamWriter:
     """``None`` or ``"available-now"`` drains what is there and stops; any
@@ -25,25 +29,32 @@ def with_trigger(writer: DataStreamWriter, trigger: str | None) -> DataStreamWri
     return writer.trigger(processingTime=trigger)
 
 
-def settle_copies(rows: DataFrame, within: str | None) -> DataFrame:
-    """Drop copies of a message (equal seq) that arrive within ``within`` of
-    processing time of each other, for replays of exported topics that hold
-    a message more than once.
+def settle_copies(rows: DataFrame, settle: bool) -> DataFrame:
+    """Drop every later copy of a message (equal seq), however far apart
+    copies arrive, for replays of exported topics that hold a message more
+    than once.
 
-    The watermark runs on arrival time (the micro-batch's clock), not on
-    event time, so no row is ever dropped for being late; state holds one
-    seq per message seen in the last ``within``. Copies further apart are
-    settled by readers, which key on seq. Kafka never repeats an offset, so
-    live topics need no settling (``within=None``).
+    The state is one seq per message, never expires, and belongs on disk: start
+    the query with ``start_stream``. Kafka never repeats an offset, so live
+    topics need no settling.
     """
-    if not within:
-        return rows
-    return (
-        rows.withColumn("_arrival", F.current_timestamp())
-        .withWatermark("_arrival", within)
-        .dropDuplicatesWithinWatermark(["seq"])
-        .drop("_arrival")
-    )
+    return rows.dropDuplicates(["seq"]) if settle else rows
+
+
+def start_stream(spark: SparkSession, writer: DataStreamWriter, trigger: str | None) -> StreamingQuery:
+    """Start a query whose state, if it has any, is kept on disk by RocksDB. A
+    query takes its settings when it starts; the session's are put back."""
+    before = {key: spark.conf.get(key, None) for key in DISK_STATE}
+    for key, value in DISK_STATE.items():
+        spark.conf.set(key, value)
+    try:
+        return with_trigger(writer, trigger).start()
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def drain(query: StreamingQuery) -> StreamingQuery:

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from crowdsense.config import DENSITY_THRESHOLD
 from crowdsense.operators import alerts as A
 from crowdsense.operators import notify as N
+from crowdsense.functions.decode import value_text
 from crowdsense.operators.messages import alert_malformed, decode_envelope
 from crowdsense.schemas import ALERT
 from crowdsense.functions.geo import sector
@@ -21,7 +22,7 @@ from crowdsense.streaming.common import with_trigger
 def decoded_alerts(messages: DataFrame) -> DataFrame:
     """Alert rows (an envelope, or key, value and seq from an alert folder)
     decoded with event time, sector and the malformed flag."""
-    decoded = decode_envelope(with_source_seq(messages), ALERT)
+    decoded = decode_envelope(with_source_seq(messages), ALERT, keep=("value",))
     return decoded.withColumn("sector", sector("lat", "lon")).withColumn("malformed", alert_malformed())
 
 
@@ -41,7 +42,7 @@ def stream_notifications(
     checkpoint: the card consumer routes alerts to sector channels, the text
     consumer copies them to every recipient chat. routes and recipients are
     static tables joined to the stream.
-    Malformed alerts go to ``quarantine`` and never stop a stream.
+    Malformed alerts go to ``quarantine`` with their raw text and never stop a stream.
     """
     decoded = decoded_alerts(alerts)
     usable = A.usable_alerts(decoded)
@@ -58,7 +59,7 @@ def stream_notifications(
         )
         queries.append(with_trigger(writer, trigger).start())
     if quarantine:
-        bad = decoded.where(F.col("malformed")).select("seq", "id", "timestamp", "lat", "lon", "density")
+        bad = decoded.where(F.col("malformed")).select("seq", "id", "timestamp", "lat", "lon", "density", value_text().alias("raw"))
         writer = (
             bad.writeStream.format("parquet")
             .option("path", quarantine)
@@ -82,11 +83,10 @@ def read_outbox(spark: SparkSession, outbox: str) -> DataFrame:
     Each channel folder is read through its sink log, so files of a batch
     that never committed are not seen."""
     parts = [
-        spark.read.parquet(f"{outbox}/channel={channel}").withColumn("channel", F.lit(channel))
+        spark.read.parquet(f"{outbox}/channel={channel}").withColumn("channel", F.lit(channel)).select(*N.OUTBOX_COLUMNS)
         for channel in ("card", "text")
     ]
-    rows = parts[0].unionByName(parts[1])
-    return rows.select(*N.OUTBOX_COLUMNS).dropDuplicates()
+    return parts[0].union(parts[1]).dropDuplicates()
 
 
 def reports_to_outbox(
@@ -101,7 +101,7 @@ def reports_to_outbox(
     trigger: str | None = None,
     source_options: dict | None = None,
     alert_options: dict | None = None,
-    settle_within: str | None = None,
+    settle: bool = False,
 ) -> list[StreamingQuery]:
     """The alert job and both notifiers chained: reports above the threshold
     are written to the alert topic, and the notifiers stream from there.
@@ -111,7 +111,7 @@ def reports_to_outbox(
     and servers in ``alert_options``."""
     first = stream_alerts(
         spark, reports_source, alert_topic, f"{checkpoint}/alerts", threshold, trigger,
-        source_options=source_options, sink_options=alert_options, settle_within=settle_within,
+        source_options=source_options, sink_options=alert_options, settle=settle,
     )
     if trigger in (None, "available-now"):
         first.awaitTermination()

@@ -18,6 +18,7 @@ from crowdsense.streaming.common import (
     committed_versions,
     read_latest,
     settle_copies,
+    start_stream,
     version_number,
     with_trigger,
     write_version,
@@ -130,7 +131,7 @@ def stream_drone_statistics(
     stats_table: str,
     checkpoint: str,
     trigger: str | None = None,
-    settle_within: str | None = None,
+    settle: bool = False,
 ) -> StreamingQuery:
     """Keep per-drone statistics current while report messages stream in.
 
@@ -140,10 +141,10 @@ def stream_drone_statistics(
     table, which is written as a new version named after the batch id. A
     late report only becomes a drone's last if its (event_time, seq) is
     greater. A replayed batch whose version is complete writes nothing, so
-    it is safe to repeat. ``settle_within`` drops copies of a message that a
+    it is safe to repeat. ``settle`` drops copies of a message that a
     replayed export spreads over several batches.
     """
-    reports = settle_copies(decode_envelope(messages, REPORT).withColumn("density", density()), settle_within)
+    reports = settle_copies(decode_envelope(messages, REPORT).withColumn("density", density()), settle)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         fresh = _partial_stats(one_per_message(batch))
@@ -152,7 +153,7 @@ def stream_drone_statistics(
         write_version(merged, stats_table, batch_id)
 
     writer = reports.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    return with_trigger(writer, trigger).start()
+    return start_stream(spark, writer, trigger)
 
 
 def _previous_version(spark: SparkSession, table: str, batch_id: int) -> str | None:

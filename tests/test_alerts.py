@@ -126,3 +126,12 @@ def test_report_seq_travels_in_kafka_headers(spark):
     bare = on_kafka.drop("headers")
     assert {r.seq for r in with_source_seq(bare).collect()} == {7 * 10**12 + 99}
 
+
+
+def test_notices_land_in_the_outbox(spark, sf001, scratch):
+    from crowdsense.streaming.notify import read_outbox
+
+    cards = P.notify_sector_channels(spark, sf001, f"{scratch}/outbox")
+    texts = P.notify_recipients(spark, sf001, f"{scratch}/outbox")
+    sent = {r.channel: r["count"] for r in read_outbox(spark, f"{scratch}/outbox").groupBy("channel").count().collect()}
+    assert sent == {"card": cards.count(), "text": texts.count()}

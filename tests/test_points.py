@@ -147,3 +147,17 @@ def test_trailing_window_ignores_the_drivers_time_zone(spark, monkeypatch):
     finally:
         monkeypatch.undo()
         time.tzset()
+
+
+def test_backfill_appends_to_the_store_by_date(spark, sf001, scratch):
+    first = T.backfill_points(spark, sf001, f"{scratch}/store").count()
+    assert first > 0
+    assert spark.read.parquet(f"{scratch}/store").where("date <> to_date(time)").isEmpty()
+    assert T.backfill_points(spark, sf001, f"{scratch}/store").count() == 2 * first
+
+
+def test_merge_keeps_points_of_other_drones_with_the_same_seq(spark, scratch):
+    t, store = dt.datetime(2024, 3, 1, 12), f"{scratch}/store"
+    write_points(spark.createDataFrame([("drone", "1", t, 2.3, 48.8, 10, 3, 5)], POINT), store)
+    upsert_points(spark, store, spark.createDataFrame([("drone", "2", t, 2.3, 48.8, 10, 3, 5)], POINT))
+    assert read_points_store(spark, store).count() == 2

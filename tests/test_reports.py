@@ -9,6 +9,7 @@ from crowdsense.operators import stats as S
 from crowdsense.operators.archive import archive_reports, publish_reports
 from crowdsense.operators.messages import decode_reports, with_event_time
 from crowdsense.plans import activity, reports as R
+from crowdsense.schemas import ENVELOPE
 from crowdsense.sources.tables import read_archive, table_path
 from tests.builders import golden_archive
 from tests.oracle import compare_with_sql, same_rows
@@ -88,3 +89,19 @@ def test_command_line_finds_jobs():
 
     assert find_job("dangerous_crowds").__name__ == "dangerous_crowds"
     assert find_job("stream_live_map").__module__ == "crowdsense.plans.streams"
+
+
+def test_split_writes_both_outputs(spark, sf001, scratch):
+    bad = R.split_malformed(spark, sf001, f"{scratch}/split")
+    good = spark.read.parquet(f"{scratch}/split/output=reports")
+    assert good.count() + bad.count() == R.count_reports(spark, sf001).first().messages
+    assert good.where("malformed").isEmpty() and good.join(bad, "seq").isEmpty()
+
+
+def test_published_folder_reads_like_a_topic(spark, sf001, scratch):
+    published = R.publish_reports(spark, sf001, f"{scratch}/topic")
+    topic = spark.read.parquet(f"{scratch}/topic")
+    assert [(f.name, f.dataType) for f in topic.schema] == [(f.name, f.dataType) for f in ENVELOPE]
+    decoded = decode_reports(topic)
+    assert decoded.count() == published.count() > 0
+    assert decoded.join(published, "seq", "left_anti").isEmpty()

@@ -215,12 +215,12 @@ def test_copies_in_different_batches_are_settled_in_the_stream(spark, scratch, t
     # A second export of an alerting report, in a file of its own.
     write_messages(topic, "e", [(0, GOLDEN[1][0], report_json(GOLDEN[1]))])
     out, ck = f"{scratch}/alerts", f"{scratch}/ck"
-    drain(SA.stream_alerts(spark, topic, out, ck, source_options={"max_files_per_trigger": 1}, settle_within="1 hour"))
+    drain(SA.stream_alerts(spark, topic, out, ck, source_options={"max_files_per_trigger": 1}, settle=True))
     raw = spark.read.parquet(out)
     assert raw.count() == raw.select("seq").distinct().count() == 4
     lines, ack = f"{scratch}/archive", f"{scratch}/ack"
     drain(SR.archive_incrementally(spark, topic, lines, ack, source_options={"max_files_per_trigger": 1},
-                                   settle_within="1 hour"))
+                                   settle=True))
     archived = SR.read_incremental_archive(spark, lines)
     assert archived.count() == archived.select("seq").distinct().count() == 8
 
@@ -239,3 +239,54 @@ def test_escalation_stream_emits_closed_windows_like_batch(spark, scratch, topic
     assert streamed.count() > 0
     assert same_rows(streamed.select("sector", "window_start", "window_end", "alerts", "max_density"),
                      closed.select("sector", "window_start", "window_end", "alerts", "max_density"))
+
+
+def test_copies_in_separate_runs_change_nothing(spark, scratch, topic):
+    store, stats, archive = f"{scratch}/points", f"{scratch}/stats", f"{scratch}/archive"
+
+    def run():
+        for q in SP.stream_points(spark, topic, store, f"{scratch}/p", rejects=f"{scratch}/rejects", settle=True):
+            drain(q)
+        drain(SS.stream_drone_statistics(spark, parquet_stream(spark, topic), stats, f"{scratch}/s", settle=True))
+        drain(SR.archive_incrementally(spark, topic, archive, f"{scratch}/a", settle=True))
+        return (
+            spark.read.parquet(store).count(), spark.read.parquet(f"{scratch}/rejects").count(),
+            sorted(SS.read_stream_stats(spark, stats).collect()), SR.read_incremental_archive(spark, archive).count(),
+        )
+
+    first = run()
+    write_messages(topic, "copies", [(0, g[0], report_json(g)) for g in GOLDEN])
+    assert run() == first
+    write_messages(topic, "d", extra_reports())
+    points, rejects, _, lines = run()
+    assert (points, rejects, lines) == (first[0] + 2, first[1] + 1, first[3] + 3)
+    assert "nope" in {r.raw for r in spark.read.parquet(f"{scratch}/rejects").collect()}
+
+
+def test_latest_state_resumes(spark, scratch):
+    folder = f"{scratch}/points"
+    os.makedirs(folder)
+    _points_files(spark, folder)
+    drain(SS.stream_latest_state(spark, parquet_stream(spark, folder), f"{scratch}/state", f"{scratch}/ck"))
+    newer = [("drone", "2", dt.datetime(2024, 3, 1, 13), 2.6, 48.6, 3, 1, 1), ("drone", "1", dt.datetime(2024, 2, 1), 2.7, 48.7, 3, 1, 99)]
+    spark.createDataFrame(newer, POINT).toPandas().to_parquet(
+        f"{folder}/c.parquet", coerce_timestamps="us", allow_truncated_timestamps=True
+    )
+    drain(SS.stream_latest_state(spark, parquet_stream(spark, folder), f"{scratch}/state", f"{scratch}/ck"))
+    assert {r.id: r.lon for r in SS.read_state(spark, f"{scratch}/state").collect()} == {"1": 2.3, "2": 2.6}
+
+
+def test_notifications_resume_without_repeating(spark, scratch, topic):
+    routes = spark.createDataFrame([(str(n), f"c{n}") for n in range(1, 5)], "sector string, destination string")
+    chats = spark.createDataFrame([("t1",), ("t2",)], "destination string")
+
+    def run():
+        for q in SN.reports_to_outbox(spark, topic, routes, chats, f"{scratch}/alerts", f"{scratch}/outbox", f"{scratch}/ck", settle=True):
+            drain(q)
+        return spark.read.parquet(f"{scratch}/outbox/channel=text").count()
+
+    first = run()
+    assert first > 0
+    assert run() == first
+    write_messages(topic, "d", extra_reports())
+    assert run() == first + 2 * 2  # two new alerts for two chats
