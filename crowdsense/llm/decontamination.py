@@ -2,10 +2,11 @@
 
 Spaced seeds: a fixed mask covers a stretch of words and ignores some of its
 places, so a stretch still matches when the changed words fall on ignored
-places. Several masks ignore different places. Hashes of the kept places are
-joined between benchmark items and documents; around every hit the two word
-sequences are then compared place by place, and an overlap counts if enough
-words agree.
+places. Several masks ignore different places, chosen so that wherever words
+were changed, an overlap that counts matches one of them. Hashes of the kept
+places are joined between benchmark items and documents; around every hit the
+two word sequences are then compared place by place, and an overlap counts if
+enough words agree.
 
 Documents hold far more stretches than the benchmark, so their hashes are
 first looked up in a sketch of the benchmark's hashes, of a fixed size. Only
@@ -25,8 +26,9 @@ from crowdsense.llm.shared import map_batches, saved, texts_of
 from crowdsense.llm.sketch import hit_cells, seen
 from crowdsense.llm.words import WordHash, Words, mix, words_of
 
-# 1: the word must agree; 0: any word.
-MASKS = ("111011001111", "110101111011", "111100110111")
+# 1: the word must agree; 0: any word. Every overlap with LEAST_EQUAL equal words
+# or more, and every item of 8 words or more that overlaps enough, fits one.
+MASKS = ("10110111", "10010001111", "10100010111")
 SHORTEST = 5  # items of fewer words are too short to tell
 LEAST_EQUAL = 10  # words that must agree, or all but a tenth of a shorter item
 LOG2_CELLS = 24
@@ -70,7 +72,8 @@ def find_benchmark_passages(
 
     Words are runs of ASCII letters and digits and characters beyond ASCII,
     whatever their case. An overlap counts if ``least_equal`` words agree, or
-    nine tenths of a shorter item. Null texts, and items below ``SHORTEST``
+    nine tenths of a shorter item. A lower ``least_equal`` than the default
+    needs ``masks`` of its own. Null texts, and items below ``SHORTEST``
     words, match nothing. Rows without an id are left out. Of several overlaps
     of a pair the one with most equal words is returned, then the first; rows
     sharing an id count as one document or item.

@@ -4,7 +4,7 @@ accuracy, on small invented texts that include odd rows."""
 import hashlib
 import random
 import re
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -102,6 +102,27 @@ def test_benchmark_passages_with_changed_words(spark):
     assert found == {(1, 7): (50, 30), (2, 7): (9, 28), (4, 8): (1, 5)}
 
 
+def test_masks_fit_wherever_words_were_changed():
+    masks = [[i for i, used in enumerate(m) if used == "1"] for m in decontamination.MASKS]
+    for n in range(8, 16):
+        item = np.arange(n)
+        for kept in product([False, True], repeat=n):
+            if sum(kept) >= min(10, n - n // 10):
+                _, _, equal = decontamination.best_overlap(np.where(kept, item, -1), item, 0)
+                fits = any(all(kept[at + i] for i in m) for m in masks for at in range(n - m[-1]))
+                assert fits or equal < min(10, n - n // 10), kept
+
+
+def test_benchmark_passages_with_many_changed_words(spark):
+    """Invented: items with the places of their changed words."""
+    rng = random.Random(8)
+    cases = [(15, {1, 3}), (15, {3, 7, 11}), (59, set(range(3, 59, 4))), (59, set(range(5, 59, 6))), (10, {4}), (11, {5}), (30, {*range(10, 30)})]
+    items = [(k, prose(rng, n, 10**6)) for k, (n, _) in enumerate(cases)]
+    docs = [(k, "before it " + " ".join("other" if i in cases[k][1] else w for i, w in enumerate(text.split())) + " after it") for k, text in items]
+    found = decontamination.find_benchmark_passages(frame(spark, docs), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(k, k) for k in range(len(cases))]
+
+
 def test_mix_meets_targets(spark):
     rows = [(i, "word " * (1 + i % 9), "abc"[i % 3] if i % 50 else None) for i in range(900)] + [(1000, None, "a"), (1001, "", "empty")]
     got = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"))
