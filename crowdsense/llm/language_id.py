@@ -3,7 +3,9 @@ to cut a text into pieces.
 
 Each language has a probability for each piece of a fixed public vocabulary. A
 word can be cut into pieces in many ways; its probability in a language is the
-sum over all of them, which a forward pass over its bytes computes. A text's
+sum over all of them, which a forward pass over its bytes computes; it is
+rescaled on the way, so words may be of any length, as in languages written
+without spaces. A text's
 is the product over its words. Piece probabilities are fitted by expectation
 maximisation on labelled texts.
 """
@@ -12,7 +14,8 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,12 +24,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crowdsense.llm.shared import texts_of
-from crowdsense.llm.words import Rolling, WordCache, WordHash, Words, words_of
+from crowdsense.llm.words import SEPARATORS, Rolling, WordCache, WordHash, Words, words_of
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 SAMPLE_PER_LANGUAGE = 200  # labelled texts that a language is fitted on
-PIECE_BYTES = 8
-WORD_BYTES = 32  # longer words are scored in parts of so many bytes
+BLOCK = 32  # places whose pieces are looked up at once
+RESCALE = 8  # places after which chances are rescaled, well before they underflow
 ROUNDS = 3
 UNKNOWN = "und"
 
@@ -35,20 +38,24 @@ _BYTE = WordHash(43)._byte
 
 
 def read_pieces(path: str | None = None) -> list[bytes]:
-    """Pieces without white space of a vocabulary file, by default the one in
-    the folder TOKENIZER_DIR names, and every single byte."""
+    """Pieces of a vocabulary file, by default the one in the folder
+    TOKENIZER_DIR names, and every single byte. Pieces with a character that
+    no word holds are left out."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY), "rb") as f:
         pieces = {base64.b64decode(line.split()[0]).strip(b" ") for line in f if line.strip()}
-    return sorted({p for p in pieces if 0 < len(p) <= PIECE_BYTES} | {bytes([b]) for b in range(256)})
+    between = bytes(np.flatnonzero(SEPARATORS["symbols"]).tolist())
+    return sorted({p for p in pieces if p and p == p.translate(None, between)} | {bytes([b]) for b in range(256)})
 
 
-def by_length(length: np.ndarray, most: int = 4096) -> Iterator[np.ndarray]:
-    """Positions of words of one length at a time, ``most`` at once."""
+def by_length(length: np.ndarray, most: int = 4096, most_bytes: int = 1 << 16) -> Iterator[np.ndarray]:
+    """Positions of words of one length at a time, ``most`` at once, or fewer
+    long ones."""
     order = np.argsort(length, kind="stable")
     cuts = np.flatnonzero(np.diff(length[order], prepend=-1))
     for a, b in zip(cuts, [*cuts[1:], len(order)], strict=True):
-        for start in range(a, b, most):
-            yield order[start:min(b, start + most)]
+        step = max(1, min(most, most_bytes // int(length[order[a]])))
+        for start in range(a, b, step):
+            yield order[start:min(b, start + step)]
 
 
 @dataclass
@@ -56,64 +63,72 @@ class Model:
     languages: list[str]
     keys: np.ndarray  # sorted piece hashes
     chances: np.ndarray  # piece x language; a last row of zeros for what is no piece
+    longest: int  # bytes of the longest piece
 
     def __post_init__(self) -> None:
         self._may_be = np.zeros(1 << 20, bool)
         self._may_be[self.keys >> np.uint64(44)] = True
 
-    def pieces(self, sums: np.ndarray, start: np.ndarray, length: int) -> np.ndarray:
-        """The piece at each place and of each length - 1 of words that are
-        ``length`` bytes long (``sums``: of their text), as (place, length - 1, word)."""
-        place, size = np.array([(i, n) for i in range(length) for n in range(1, min(length - i, PIECE_BYTES) + 1)]).T
-        at = (start + place[:, None]).ravel()
-        hashes = _PIECE.between(sums, at, at + np.repeat(size, len(start)))
-        found = np.full(len(hashes), len(self.keys), np.int32)
-        maybe = np.flatnonzero(self._may_be[hashes >> np.uint64(44)])
-        slot = np.minimum(np.searchsorted(self.keys, hashes[maybe]), len(self.keys) - 1)
-        hit = self.keys[slot] == hashes[maybe]
-        found[maybe[hit]] = slot[hit]
-        pieces = np.full((length, PIECE_BYTES, len(start)), len(self.keys), np.int32)
-        pieces[place, size - 1] = found.reshape(len(place), -1)
-        return pieces
-
-    def forward(self, pieces: np.ndarray) -> np.ndarray:
-        """Chance of each word's first j bytes, by j, word and language."""
-        length, _, words = pieces.shape
-        chance = np.zeros((length + 1, words, len(self.languages)))
-        chance[0] = 1
-        for j in range(1, length + 1):
-            for n in range(1, min(j, PIECE_BYTES) + 1):
-                chance[j] += chance[j - n] * self.chances[pieces[j - n, n - 1]]
-        return chance
-
-    def expected(self, pieces: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    def pieces(self, sums: np.ndarray, start: np.ndarray, length: int) -> Iterator[np.ndarray]:
+        """For each place in words that are ``length`` bytes long (``sums``: of
+        their text), the pieces that begin there, as (length - 1, word)."""
+        for first in range(0, length, BLOCK):
+            places = np.arange(first, min(length, first + BLOCK))
+            sizes = np.minimum(length - places, self.longest)
+            size = np.concatenate([np.arange(1, n + 1) for n in sizes])
+            at = (start + np.repeat(places, sizes)[:, None]).ravel()
+            hashes = _PIECE.between(sums, at, at + np.repeat(size, len(start)))
+            found = np.full(len(hashes), len(self.keys), np.int32)
+            maybe = np.flatnonzero(self._may_be[hashes >> np.uint64(44)])
+            slot = np.minimum(np.searchsorted(self.keys, hashes[maybe]), len(self.keys) - 1)
+            hit = self.keys[slot] == hashes[maybe]
+            found[maybe[hit]] = slot[hit]
+            yield from np.split(found.reshape(len(size), -1), np.cumsum(sizes)[:-1])
+
+    def _steps(self, found: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Length - 1 and pieces, where any word has one of that length."""
+        return ((n, piece) for n, piece in enumerate(found) if piece.min() < len(self.keys))
+
+    def forward(self, pieces: Iterable[np.ndarray], words: int) -> Iterator[np.ndarray]:
+        """Log chance of each word's first j bytes, by j, as (word, language)."""
+        shape = (words, len(self.languages))
+        scale, ahead = np.zeros(shape), [np.ones(shape)]
+        yield scale
+        for i, found in enumerate(pieces, 1):
+            now = ahead.pop(0)
+            ahead += [np.zeros(shape) for _ in range(len(found) - len(ahead))]
+            for n, piece in self._steps(found):
+                ahead[n] += now * self.chances[piece]
+            chance = scale + np.log(ahead[0])
+            yield chance
+            if i % RESCALE == 0:
+                scale, ahead = chance, [x / ahead[0] for x in ahead]
+
+    def expected(self, pieces: list[np.ndarray], weight: np.ndarray) -> np.ndarray:
         """Expected uses of every piece over all ways to cut the words."""
-        forward, length = self.forward(pieces), len(pieces)
-        backward = np.zeros_like(forward)
-        backward[length] = 1
-        share = weight / np.maximum(forward[length], 1e-300)
+        forward = list(self.forward(pieces, len(weight)))
+        scale, after = np.zeros(weight.shape), [np.ones(weight.shape)]  # chances of what follows
         which, used = [], []
-        for i in range(length - 1, -1, -1):
-            for n in range(1, min(length - i, PIECE_BYTES) + 1):
-                step = self.chances[pieces[i, n - 1]] * backward[i + n]
-                backward[i] += step
-                which.append(pieces[i, n - 1])
-                used.append(forward[i] * step * share)
+        for i in range(len(pieces) - 1, -1, -1):
+            share, now = weight * np.exp(forward[i] + scale - forward[-1]), np.zeros(weight.shape)
+            for n, piece in self._steps(pieces[i]):
+                step = self.chances[piece] * after[n]
+                now += step
+                which.append(piece)
+                used.append(share * step)
+            after = [now, *after[:self.longest - 1]]
+            if i % RESCALE == 0:
+                scale, after = scale + np.log(now), [x / now for x in after]
         which, used = np.concatenate(which), np.concatenate(used)
         return np.stack([np.bincount(which, u, len(self.chances)) for u in used.T], 1)
 
     def log_chances(self, words: Words, at: np.ndarray) -> np.ndarray:
         """Log probability of the words at positions ``at``, by language."""
         total, sums = np.zeros((len(at), len(self.languages))), _PIECE.prefix(_BYTE[words.data])
-        start, end, of = words.start[at], words.end[at], np.arange(len(at))
-        while len(of):
-            length = np.minimum(end - start, WORD_BYTES)
-            for part in by_length(length):
-                size = int(length[part[0]])
-                chance = self.forward(self.pieces(sums, start[part], size))[size]
-                total[of[part]] += np.log(np.maximum(chance, 1e-300))
-            more = start + length < end
-            start, end, of = (start + length)[more], end[more], of[more]
+        start, length = words.start[at], words.end[at] - words.start[at]
+        for part in by_length(length):
+            chances = self.forward(self.pieces(sums, start[part], int(length[part[0]])), len(part))
+            total[part] = deque(chances, maxlen=1).pop()
         return total
 
 
@@ -123,7 +138,7 @@ def fit(texts: pa.Array, languages: list[str], pieces: list[bytes], rounds: int
     data = np.frombuffer(b"".join(pieces), np.uint8)
     ends = np.cumsum([len(p) for p in pieces])
     keys = np.sort(_PIECE.runs(_BYTE[data], np.r_[0, ends[:-1]], ends))
-    model = Model(names, keys, np.full((len(keys) + 1, len(names)), 1 / len(keys)))
+    model = Model(names, keys, np.full((len(keys) + 1, len(names)), 1 / len(keys)), max(map(len, pieces)))
     model.chances[-1] = 0
     label = np.searchsorted(names, languages)
     lattices = []
@@ -133,8 +148,7 @@ def fit(texts: pa.Array, languages: list[str], pieces: list[bytes], rounds: int
         np.add.at(weight, (back, label[words.first_row + words.row]), 1)
         length, sums = words.end[one] - words.start[one], _PIECE.prefix(_BYTE[words.data])
         for part in by_length(length):
-            if (size := int(length[part[0]])) <= WORD_BYTES:
-                lattices.append((model.pieces(sums, words.start[one[part]], size), weight[part]))
+            lattices.append((list(model.pieces(sums, words.start[one[part]], int(length[part[0]]))), weight[part]))
     for _ in range(rounds):
         uses = sum(model.expected(*lattice) for lattice in lattices)
         uses[:-1] += 0.02  # any piece may turn up in any language

@@ -2,15 +2,19 @@
 accuracy, on small invented texts that include odd rows."""
 
 import hashlib
+import math
 import random
 import re
+from fractions import Fraction
 from itertools import combinations, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from crowdsense.llm import chat, decontamination, exact_dedup, language_id, license_scan, mixing, packing, shingle_join, substring_dedup, toxicity
 from crowdsense.llm.components import connected_components
+from crowdsense.llm.words import words_of
 
 ODD = [(900, None), (901, ""), (902, " \t\n\x0b"), (903, "one"), (904, "one"), (905, "x" * 5000)]
 
@@ -182,6 +186,26 @@ def test_languages_on_held_out_texts(spark):
     assert [got[i] for i in (900, 901, 902, 906)] == ["und"] * 4
 
 
+def test_languages_sum_every_way_to_cut_long_words():
+    rng = random.Random(9)
+    pieces = sorted({bytes([b]) for b in range(256)} | {b"abcabcabcabc", b"ab", b"ca", b"bcab"})
+    long_words = ["".join(rng.choices(["abc", "cab", "b"], k=k)) for k in (2, 30, 400)]
+    model = language_id.fit(pa.array([long_words[1], "b" * 90]), ["x", "y"], pieces)
+    keys = language_id._PIECE.runs(language_id._BYTE[np.frombuffer(b"".join(pieces), np.uint8)], np.cumsum([0, *map(len, pieces[:-1])]), np.cumsum([*map(len, pieces)]))
+    chance = {p: [Fraction(c) for c in model.chances[np.searchsorted(model.keys, k)]] for p, k in zip(pieces, keys, strict=True)}
+    (words,) = words_of(pa.array([" ".join(long_words)]), "symbols")
+    lattice = list(model.pieces(language_id._PIECE.prefix(language_id._BYTE[words.data]), words.start[2:], len(long_words[2])))
+    sizes = dict(zip(keys.tolist(), map(len, pieces), strict=True))
+    uses = model.expected(lattice, np.array([[1.0, 2.0]]))[:-1]
+    assert [sizes[k] for k in model.keys.tolist()] @ uses == pytest.approx(len(long_words[2]) * np.array([1, 2]))
+    for word, got in zip(long_words, model.log_chances(words, np.arange(3)), strict=True):
+        for language in (0, 1):
+            ways = [Fraction(1)]
+            for j in range(1, len(word) + 1):
+                ways.append(sum(ways[j - n] * chance[p][language] for n in range(1, min(j, 12) + 1) if (p := word[j - n:j].encode()) in chance))
+            assert got[language] == pytest.approx(math.log(ways[-1].numerator) - math.log(ways[-1].denominator))
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(4)
     rows = [(i, prose(rng, 60) + (" nastyword" + " " + prose(rng, 9)) * (3 * (i % 4 == 0)), int(i % 4 == 0)) for i in range(400)]
