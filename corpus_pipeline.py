@@ -7,7 +7,7 @@ again for the next. All but the last return the columns of ``documents``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crowdsense.config import run_dir
@@ -27,8 +27,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of every group of near copies."""
-    return _without(docs, link_similar_documents(docs).where("component_id <> doc_id"))
+    """The first document of every group of near copies. Of rows that repeat
+    an id and its text one stays; other texts under the same id stay too."""
+    first = _without(docs, link_similar_documents(docs).where("component_id <> doc_id"))
+    same = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id")
+    return first.withColumn("_nth", F.row_number().over(same)).where("_nth = 1 or doc_id is null").drop("_nth")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,9 +41,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document as often as the mix of sources takes it."""
-    taken = mix_sources(docs).where("copies > 0").select("doc_id", "copies")
-    often = docs.join(taken, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return often.select(docs.columns)
+    taken = mix_sources(docs, carry=F.struct(*docs.columns)).where("copies > 0")
+    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("carried.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

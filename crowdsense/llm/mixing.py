@@ -61,7 +61,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, max_epo
 
 def mix_sources(
     docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_epochs: int = MAX_EPOCHS, quality: Column | None = None,
-    seed: int = 0, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+    seed: int = 0, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", carry: Column | None = None,
 ) -> DataFrame:
     """What the mix takes of every document: doc_id, source, size (words),
     source_size, target (of its source), copies (how often the document goes
@@ -72,14 +72,16 @@ def mix_sources(
     source is a source of its own. Equal keys go by id, and reruns agree. A
     row without an id takes part like any other. The last document goes in if
     more than half of it fits, so each source meets its target to within half
-    a document.
+    a document. ``carry`` is returned too, as ``carried``, with the row
+    it came from, so that ids need not be unique to know what to take.
     """
     text = F.col(text_col)
     drawn = (F.shiftrightunsigned(F.xxhash64(F.col(id_col), F.lit(seed)), 11) + 1) / float(2**53)
+    carried = [] if carry is None else [carry.alias("carried")]
     rows = saved(docs.select(
         F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
         F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-        (-F.log(drawn) / (letter_share(text) if quality is None else quality)).alias("key"),
+        (-F.log(drawn) / (letter_share(text) if quality is None else quality)).alias("key"), *carried,
     ).withColumn("slice", F.floor((1 - F.exp(-F.col("key"))) * SLICES)))
 
     order = Window.partitionBy("source").orderBy("slice")
@@ -87,17 +89,17 @@ def mix_sources(
     totals = slices.groupBy("source").agg(F.sum("words").alias("source_size"))
     targets = source_targets(totals, weights, max_epochs)
     epochs = F.coalesce(F.floor(F.col("target") / F.nullif(F.col("source_size"), F.lit(0))), F.lit(0))
-    slices = slices.withColumn("before", F.sum("words").over(order) - F.col("words")).alias("s")
-    budget = (
-        slices.join(targets.alias("t"), F.expr("s.source <=> t.source"))
-        .select("s.source", "slice", "before", "words", "source_size", "target", epochs.alias("epochs"))
-        .withColumn("rest", F.col("target") - F.col("epochs") * F.col("source_size")).alias("b")
-    )
-    placed = rows.alias("r").join(budget, F.expr("r.source <=> b.source and r.slice = b.slice")).select("r.*", *(f"b.{c}" for c in ("before", "words", "source_size", "target", "epochs", "rest")))
-    ends_here = (F.col("before") < F.col("rest")) & (F.col("before") + F.col("words") > F.col("rest"))
-    whole = placed.where(~ends_here).withColumn("drawn", (F.col("before") < F.col("rest")).cast("long"))
+    slices = slices.withColumn("before", F.sum("words").over(order) - F.col("words"))
+    # One row per source: the slice in which its budget ends, and what comes before.
+    rest = (F.col("target") - F.col("epochs") * F.col("source_size")).alias("rest")
+    budget = targets.select(F.col("source").alias("of"), "source_size", "target", epochs.alias("epochs")).select("*", rest)
+    ends = slices.join(budget, F.expr("source <=> of and before < rest")).groupBy("source").agg(F.max(F.struct("slice", "before")).alias("end"))
+    budget = budget.join(ends, F.expr("source <=> of"), "left").select("of", "source_size", "target", "epochs", "rest", F.col("end.slice").alias("last"), "end.before")
+    placed = rows.join(F.broadcast(budget), F.expr("source <=> of"))
+    ends_here = F.col("slice") == F.coalesce("last", F.lit(-1))
+    whole = placed.where(~ends_here).withColumn("drawn", F.coalesce(F.col("slice") < F.col("last"), F.lit(False)).cast("long"))
     within = Window.partitionBy("source", "slice").orderBy("key", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
     middle = F.col("before") + F.sum("size").over(within) - F.col("size") / 2
     cut = placed.where(ends_here).withColumn("drawn", (middle < F.col("rest")).cast("long"))
     copies = F.when(F.col("size") > 0, F.col("epochs") + F.col("drawn")).otherwise(0).cast("long")
-    return whole.union(cut).select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken"))
+    return whole.union(cut).select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken"), *(["carried"] if carried else []))

@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from crowdsense.llm import chat, decontamination, exact_dedup, language_id, license_scan, mixing, packing, shingle_join, substring_dedup, toxicity
 from crowdsense.llm.components import connected_components
 from crowdsense.llm.words import words_of
@@ -141,6 +142,18 @@ def test_mix_meets_targets(spark):
         assert max(r.copies for r in own) - min(r.copies for r in own if r.size or source == "empty") <= 1
 
 
+def test_repeated_and_missing_ids_in_the_pipeline(spark):
+    """Invented: an id on several rows, and rows without one."""
+    rng = random.Random(10)
+    one, other, *rest = (prose(rng, 40) for _ in range(8))
+    rows = [(1, one, "a"), (1, one, "a"), (1, one, "a"), (1, other, "a"), *((None, text, "a") for text in rest)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, docs, "")
+    assert sorted(r.text for r in kept.collect()) == sorted([one, other, *rest])
+    # A single source is taken once, whatever its ids.
+    assert sorted(map(str, corpus_pipeline.mix(spark, docs, "").collect())) == sorted(map(str, docs.collect()))
+
+
 def test_license_phrases_and_notices(spark):
     notice = license_scan.NOTICES[2].text.replace("any person", "everybody")
     docs = [(1, "Released under the MIT-License; GNU General Public\nLicense"), (2, "filler " * 95 + notice), (3, "mit der Licenses"), (4, "cc " * 70 + "BY"), *ODD]
