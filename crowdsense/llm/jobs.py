@@ -48,8 +48,8 @@ def scan_document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def document_toxicity_model(spark: SparkSession, sf_dir: str) -> ToxicityModel:
     """The toxicity network, learned without the documents of part 0 of 5."""
-    labels = table(spark, sf_dir, "labels").select("doc_id", "toxic").where(_fold(5) != 0)
-    return learn_toxicity(table(spark, sf_dir, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    labels = table(spark, sf_dir, "labels").where(_fold(5) != 0)
+    return learn_toxicity(table(spark, sf_dir, "documents"), labels)
 
 
 def score_document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -29,6 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -115,9 +116,10 @@ def _checked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(one, "a").join(two, "b").where(_alike(overlap, F.size("of_a"), F.size("of_b"), percent)).select("a", "b")
 
 
-def _index(sets: DataFrame, percent: int) -> DataFrame:
+def _index(sets: DataFrame, percent: int) -> tuple[DataFrame, Broadcast]:
     """Index entries (key, doc_id, n, own) of every set whose key may occur
-    again; own is how many of its n shingles occur nowhere else."""
+    again; own is how many of its n shingles occur nowhere else. Also the
+    sketch that they are computed with, to be destroyed after their last use."""
 
     def keys_of(shingles: pa.Scalar) -> np.ndarray:
         hashes = shingles.values.to_numpy(zero_copy_only=False).view(np.uint64)
@@ -137,16 +139,17 @@ def _index(sets: DataFrame, percent: int) -> DataFrame:
             columns = [np.repeat(x, times) for x in (batch["doc_id"].to_numpy(zero_copy_only=False), n.astype(np.int32), own.astype(np.int32))]
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), *map(pa.array, columns)], ["key", "doc_id", "n", "own"])
 
-    return map_batches(sets, entries, "key long, doc_id long, n int, own int")
+    return map_batches(sets, entries, "key long, doc_id long, n int, own int"), bits
 
 
 def _components(sets: DataFrame, percent: int) -> DataFrame:
     """The component (id, component) of every one of ``sets`` (doc_id, support,
     shingles) that links; support is how many of its shingles occur elsewhere."""
-    entries = _index(sets, percent)
+    entries, sketch = _index(sets, percent)
     centres = entries.groupBy("key").agg(F.count("*").alias("members"), F.min(F.struct("own", "doc_id", "n")).alias("centre"))
     met = entries.join(centres.where("members > 1"), "key").where("doc_id <> centre.doc_id")
     met = saved(met.select(F.col("doc_id").alias("a"), F.col("centre.doc_id").alias("b")).distinct())
+    sketch.destroy()
     found = saved(_checked(met, sets, percent))
 
     # Whatever shares a key with a centre but isn't in its component is still
@@ -212,7 +215,7 @@ def link_similar_documents(
 
     some = map_batches(texts, shared_sets, "doc_id long, shingles array<long>")
     some = saved(some.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi"))
-    bits.unpersist()
+    bits.destroy()
 
     # Counted again among the sets that are left, shingles of one set stand out.
     def listed(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
@@ -229,7 +232,7 @@ def link_similar_documents(
         yield out.filter(pa.array(100 * support >= percent * n))
 
     sets = saved(map_batches(some, supported, "doc_id long, support long, shingles array<long>"))
-    again.unpersist()
+    again.destroy()
     components = _components(sets, percent).withColumnRenamed("id", "first_id")
     return (
         sizes.join(classes, same, "left").join(components, "first_id", "left")

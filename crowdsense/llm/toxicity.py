@@ -11,18 +11,20 @@ bounded sample, and a text's score is that of its worst window.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crowdsense.llm.shared import texts_of
 from crowdsense.llm.words import Rolling, WordCache, WordHash, Words, words_of
 
 SAMPLE_PER_LABEL = 1500  # labelled texts of each kind that are learned from
+SAMPLE_BYTES = 16 << 20  # and what they hold at most
 WINDOW, STEP = 48, 24  # words
 RUNS = (5, 8)  # bytes of a character run
 UNITS, INPUTS = 8, 1 + 2 * len(RUNS)
@@ -55,12 +57,17 @@ def character_runs(words: Words, at: np.ndarray, size: int) -> tuple[np.ndarray,
     return _slots(_RUN.runs(_BYTES[data], start, end)), begins[:-1]
 
 
-def leaning(slots: np.ndarray, text: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """For each slot, how much its share of toxic texts exceeds that of the
-    others (log odds), drawn to 0 the fewer texts have it."""
+def texts_with(slots: np.ndarray, text: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """How many toxic and how many other texts have each slot."""
     pairs = np.unique(slots * np.int64(len(toxic)) + text)
     slot, label = pairs // len(toxic), toxic[pairs % len(toxic)]
-    bad, good = (np.bincount(slot[label == x], minlength=1 << SLOTS) for x in (True, False))
+    return np.stack([np.bincount(slot[label == x], minlength=1 << SLOTS) for x in (True, False)])
+
+
+def leaning(counts: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """For each slot, how much its share of toxic texts exceeds that of the
+    others (log odds), drawn to 0 the fewer texts have it."""
+    bad, good = counts
     odds = np.log((bad + 0.5) / (toxic.sum() + 1)) - np.log((good + 0.5) / ((~toxic).sum() + 1))
     return (odds * np.clip(bad + good - 4, 0, None) / (bad + good + 12)).astype(np.float32)
 
@@ -173,17 +180,19 @@ class Model:
 def fit(texts: pa.Array, toxic: np.ndarray, rounds: int = 12, batch: int = 256, rate: float = 0.02) -> Model:
     """Learn from texts and whether each is toxic. Two thirds give the inputs;
     the network learns on the others, whose words they don't know."""
-    parts, draw = list(words_of(texts, "symbols", 1 << 20)), np.random.default_rng(0)
+    if not len(toxic):  # nothing to tell toxic texts by
+        return Model(np.zeros(1 << SLOTS, np.float32), [np.zeros(1 << SLOTS, np.float32)] * len(RUNS), Network.fresh(), np.inf)
+    parts, draw = list(words_of(texts, "symbols")), np.random.default_rng(0)
     for_inputs = np.arange(len(toxic)) % 3 > 0
-    numbers, labels = np.cumsum(for_inputs) - 1, toxic[for_inputs]
-    known = [(words, np.flatnonzero(for_inputs[words.row + words.first_row])) for words in parts]
-    texts_of_words = [numbers[(words.row + words.first_row)[use]] for words, use in known]
-    by_word = leaning(np.concatenate([_slots(_WORD(words)[use]) for words, use in known]), np.concatenate(texts_of_words), labels)
-    by_run = []
-    for size in RUNS:
-        runs = [character_runs(words, use, size) for words, use in known]
-        text = [np.repeat(of, np.diff(np.r_[first, len(slots)])) for of, (slots, first) in zip(texts_of_words, runs, strict=True)]
-        by_run.append(leaning(np.concatenate([slots for slots, _ in runs]), np.concatenate(text), labels))
+    counts = np.zeros((1 + len(RUNS), 2, 1 << SLOTS), np.int64)
+    for words in parts:  # a slice at a time; it holds whole texts, so counts add up
+        row, labels = words.row, toxic[words.first_row:words.first_row + words.rows]
+        use = np.flatnonzero(for_inputs[row + words.first_row])
+        counts[0] += texts_with(_slots(_WORD(words)[use]), row[use], labels)
+        for k, size in enumerate(RUNS, 1):
+            slots, first = character_runs(words, use, size)
+            counts[k] += texts_with(slots, np.repeat(row[use], np.diff(np.r_[first, len(slots)])), labels)
+    by_word, *by_run = (leaning(count, toxic[for_inputs]) for count in counts)
     model = Model(by_word, by_run, Network.fresh())
 
     cache, xs, ys = WordCache(INPUTS), [], []
@@ -215,17 +224,33 @@ def fit(texts: pa.Array, toxic: np.ndarray, rounds: int = 12, batch: int = 256,
     return model
 
 
-def learn_toxicity(labelled: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> Model:
-    """Fit on up to ``per_label`` toxic and as many other texts, drawn by id
-    from ``labelled`` (doc_id, text, toxic)."""
-    drawn = None
-    for toxic in (0, 1):
-        some = labelled.where(F.col("toxic") == toxic).where("doc_id is not null").select("doc_id").distinct()
-        some = some.orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_label)
-        drawn = some if drawn is None else drawn.union(some)
-    sample = labelled.join(F.broadcast(drawn), "doc_id").where("toxic is not null and length(text) > 0")
-    sample = sample.select("doc_id", F.lower("text").alias("text"), "toxic").toArrow().sort_by("doc_id")
-    return fit(sample["text"], sample["toxic"].to_numpy().astype(bool))
+def learn_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL, sample_bytes: int = SAMPLE_BYTES) -> Model:
+    """Fit on up to ``per_label`` toxic and as many other texts of ``docs``
+    (doc_id, text), drawn by id from ``labels`` (doc_id, toxic), and up to
+    ``sample_bytes`` of text of either kind; a text of over an eighth of that
+    isn't drawn.
+
+    Ids are drawn from ids and lengths alone; only the chosen texts leave the
+    scan, and one task learns from them. Without labelled texts every score is
+    next to 0.
+    """
+    lengths = docs.where("length(text) > 0").groupBy("doc_id").agg(F.sum(F.octet_length("text")).alias("bytes"))
+    known = lengths.where(F.col("bytes") <= sample_bytes // 8).join(labels.select("doc_id", "toxic").distinct(), "doc_id")
+    order = F.xxhash64("doc_id"), F.col("doc_id")
+    some = [known.where(F.col("toxic") == toxic).orderBy(*order).limit(per_label) for toxic in (0, 1)]
+    so_far = F.sum("bytes").over(Window.partitionBy("toxic").orderBy(*order))
+    drawn = some[0].union(some[1]).withColumn("so_far", so_far).where(F.col("so_far") <= sample_bytes).select("doc_id", "toxic")
+    sample = docs.select("doc_id", F.lower("text").alias("text")).join(F.broadcast(drawn), "doc_id").where("length(text) > 0")
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = list(batches)
+        if held:
+            texts = pa.Table.from_batches(held).sort_by([("doc_id", "ascending"), ("toxic", "ascending"), ("text", "ascending")])
+            model = fit(texts["text"], texts["toxic"].to_numpy().astype(bool))
+            yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)])], ["model"])
+
+    learned = sample.repartition(1).mapInArrow(learn, "model binary").first()
+    return pickle.loads(learned.model) if learned else fit(pa.array([], pa.string()), np.zeros(0, bool))
 
 
 def score_toxicity(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

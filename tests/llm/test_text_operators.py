@@ -223,10 +223,12 @@ def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(4)
     rows = [(i, prose(rng, 60) + (" nastyword" + " " + prose(rng, 9)) * (3 * (i % 4 == 0)), int(i % 4 == 0)) for i in range(400)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    model = toxicity.learn_toxicity(docs.where("doc_id < 300"))
+    model = toxicity.learn_toxicity(docs.select("doc_id", "text"), docs.where("doc_id < 300").select("doc_id", "toxic"))
     got = {r.doc_id: r.score for r in toxicity.score_toxicity(docs.select("doc_id", "text").union(spark.createDataFrame(ODD, "doc_id long, text string")), model).collect()}
     assert np.mean([(got[i] >= 0.5) == bool(toxic) for i, _, toxic in rows[300:]]) > 0.95
     assert all(0 <= score <= 1 for score in got.values()) and got[900] < 0.5
+    unlearned = toxicity.learn_toxicity(docs, docs.where("false"))
+    assert all(0 <= r.score < 0.01 for r in toxicity.score_toxicity(docs, unlearned).collect())
 
 
 def test_speakers_are_recovered(spark):
