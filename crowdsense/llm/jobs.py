@@ -1,13 +1,15 @@
 """The text operators as jobs over a folder of tables: documents (doc_id,
-text, lang, source), labels (doc_id, toxic) and benchmark (item_id, text).
-Each reads every row and whole texts."""
+text, lang, source), labels (doc_id, toxic), benchmark (item_id, text) and
+embeddings (vec_id, embedding). Each reads every row and whole texts."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crowdsense.llm.alignment import align_tokenizers
 from crowdsense.llm.decontamination import find_benchmark_passages
+from crowdsense.llm.divergence import audit_sources
 from crowdsense.llm.exact_dedup import deduplicate
 from crowdsense.llm.language_id import identify_languages, learn_languages
 from crowdsense.llm.license_scan import scan_licenses
@@ -18,6 +20,7 @@ from crowdsense.llm.shingle_join import link_similar_documents
 from crowdsense.llm.substring_dedup import remove_repeated_passages
 from crowdsense.llm.toxicity import Model as ToxicityModel
 from crowdsense.llm.toxicity import learn_toxicity, score_toxicity
+from crowdsense.llm.vector_search import search_nearest
 
 
 def _fold(parts: int):
@@ -79,3 +82,20 @@ def identify_document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = table(spark, sf_dir, "documents")
     model = learn_languages(docs.select("doc_id", "text", "lang").where(_fold(3) != 1))
     return identify_languages(docs, model).select("doc_id", (_fold(3) == 1).alias("held_out"), "lang_pred", "score")
+
+
+def align_document_tokenizers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies meet in every document."""
+    aligned = align_tokenizers(table(spark, sf_dir, "documents"))
+    digest = F.when(F.col("aligned") == "", "").otherwise(F.sha2(F.col("aligned").cast("binary"), 256))
+    return aligned.withColumn("groups_sha256", digest).drop("aligned")
+
+
+def search_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    return search_nearest(table(spark, sf_dir, "embeddings"), "vec_id % 100 = 0")
+
+
+def audit_document_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How differently the sources of each language use its words."""
+    return audit_sources(table(spark, sf_dir, "documents"))

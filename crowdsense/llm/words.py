@@ -23,7 +23,10 @@ _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 # Everything in ASCII but digits and letters.
 _NOT_ALNUM = np.ones(256, bool)
 _NOT_ALNUM[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = False
-SEPARATORS = {"space": _SPACE, "symbols": _NOT_ALNUM}
+# Everything in ASCII but letters.
+_NOT_ALPHA = _NOT_ALNUM.copy()
+_NOT_ALPHA[0x30:0x3A] = True
+SEPARATORS = {"space": _SPACE, "symbols": _NOT_ALNUM, "letters": _NOT_ALPHA}
 
 
 def mix(x: np.ndarray) -> np.ndarray:
