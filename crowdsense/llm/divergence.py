@@ -1,14 +1,14 @@
 """Source divergence audit: how differently the sources of a language use words.
 
 Terms count that stand in at least ``least`` documents of a language. They are
-found by refining prefixes, as in an iceberg query: of all terms the first 4
+found by refining prefixes, as in an iceberg query: of all terms the first 8
 bytes are taken, and prefixes found in too few documents are dropped with every
-term under them; then the first 8 bytes of what is left, 16, and so on, until
-only complete terms remain. The long tail of rare terms so leaves early.
+term under them; then the first 16 bytes of what is left, 32, and so on,
+until only complete terms remain. The long tail of rare terms so leaves early.
 
-Each term of a task comes with a few of its documents, at most ``least``: more
-aren't needed to tell whether a prefix has enough. That keeps the table small
-and spreads frequent terms and prefixes over tasks.
+Every task hands on the documents of its rare terms, and of others only that
+they have enough. That keeps the table small and spreads frequent terms and
+prefixes over tasks.
 
 A source's smoothed share of a term, in billionths, is compared with that of
 another source or of the whole language by a chi-square distance in whole
@@ -25,89 +25,108 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crowdsense.llm.shared import saved
-from crowdsense.llm.words import SEPARATORS, words_of
+from crowdsense.llm.shared import stored
+from crowdsense.llm.words import SEPARATORS, Words, words_of
 
 LEAST_DOCUMENTS = 3
 TOP_TERMS = 200
-FIRST_PREFIX = 4  # bytes
-_HELD = 1 << 20  # rows that a task holds before it hands them on
+FIRST_PREFIX = 8  # bytes
+ENOUGH = -1  # in place of documents: a task found the least number of them
+_SLICE = 1 << 21  # bytes of text that a task counts at a time
+_HELD = 1 << 20  # rows that it holds before it hands them on
+_PAIRS = 1 << 20  # pairs of a term's sources that it compares at a time
+_FOUND = pa.schema([("lang", pa.string()), ("source", pa.string()), ("term", pa.string()), ("n", pa.int64()), ("doc", pa.int64())])
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
 
-def _terms(texts: pa.Array) -> Iterator[tuple[np.ndarray, pa.Array]]:
-    """The row and the term of every word, slice by slice."""
-    for words in words_of(texts, "letters"):
-        letters = _LOWER[words.data[~SEPARATORS["letters"][words.data]]]
-        offsets = np.r_[0, np.cumsum(words.end - words.start)]
-        buffers = [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(letters)]
-        yield words.row + words.first_row, pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, buffers)
-
-
-def _folded(found: pa.Table, least: int) -> pa.Table:
-    """One row per group, term and document, but only ``least`` documents of
-    each; the last one also takes what the others have."""
-    found = found.group_by(["lang", "source", "term", "doc"]).aggregate([("n", "sum")]).rename_columns(["lang", "source", "term", "doc", "n"])
-    order = [(name, "ascending") for name in ("lang", "source", "term", "doc")]
-    found = found.sort_by(order).combine_chunks()
-    same = np.ones(len(found), bool)
-    for name in ("lang", "source", "term"):
-        codes = found[name].combine_chunks().dictionary_encode()
-        codes = (codes.chunk(0) if isinstance(codes, pa.ChunkedArray) else codes).indices.to_numpy()
-        same[1:] &= codes[1:] == codes[:-1]
-    same[:1] = False
-    at = np.arange(len(found))
-    nth = at - np.maximum.accumulate(np.where(same, 0, at))
-    first = np.flatnonzero(nth < least)
-    if not len(first):
-        return found
-    n = np.add.reduceat(found["n"].to_numpy(), first)
-    return found.take(pa.array(first)).set_column(4, "n", pa.array(n))
+def _codes(values: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """Each value's place among the distinct ones, and those."""
+    coded = (values.combine_chunks() if isinstance(values, pa.ChunkedArray) else values).dictionary_encode()
+    coded = coded.combine_chunks() if isinstance(coded, pa.ChunkedArray) else coded
+    return coded.indices.to_numpy(zero_copy_only=False).astype(np.int64), coded.dictionary
+
+
+def _terms(words: Words) -> pa.Array:
+    letters = _LOWER[words.data[~SEPARATORS["letters"][words.data]]]
+    offsets = np.r_[0, np.cumsum(words.end - words.start)]
+    return pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(letters)])
+
+
+def _few(keys: np.ndarray, docs: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places to keep of distinct rows (key, document), and their documents:
+    all of a key with fewer than ``least``, one place with ENOUGH of others."""
+    order = np.lexsort((docs, keys))  # ENOUGH comes first
+    first = np.flatnonzero(np.r_[True, keys[order][1:] != keys[order][:-1]][: len(keys)])
+    size = np.diff(np.r_[first, len(keys)])
+    enough = (size >= least) | (docs[order[first]] == ENOUGH)
+    keep = ~np.repeat(enough, size)
+    keep[first] = True
+    docs = docs[order]
+    docs[first[enough]] = ENOUGH
+    return order[keep], docs[keep]
+
+
+def _merged(counts: list[pa.Table], holders: list[pa.Table], least: int) -> tuple[pa.Table, pa.Table]:
+    """Counts by group and term, and some documents of every term, anew."""
+    held = pa.concat_tables(holders)
+    langs, terms = _codes(held["lang"])[0], _codes(held["term"])[0]
+    places, docs = _few(langs * len(held) + terms, held["doc"].to_numpy(), least)
+    held = held.take(pa.array(places)).set_column(2, "doc", pa.array(docs))
+    summed = pa.concat_tables(counts).group_by(["lang", "source", "term"], use_threads=False).aggregate([("n", "sum")])
+    return summed.rename_columns(["lang", "source", "term", "n"]), held
 
 
 def count_terms(docs: DataFrame, least: int) -> DataFrame:
-    """How often the terms of ``docs`` (text, lang, source) occur: rows lang,
-    source, term, doc, n, several for each term and group."""
+    """Terms of ``docs`` (text, lang, source) as their tasks find them: how
+    often each group has them (lang, source, term, n), and for every language
+    and term the documents that hold it (lang, term, doc), or only ENOUGH."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, rows, seen = [], 0, TaskContext.get().partitionId() << 40
+        counts, holders, rows, seen = [], [], 0, TaskContext.get().partitionId() << 40
         for batch in batches:
-            for row, terms in _terms(batch["text"]):
-                of = pa.array(row)
-                part = pa.table({
-                    "lang": batch["lang"].take(of), "source": batch["source"].take(of), "term": terms,
-                    "doc": row + seen, "n": np.ones(len(row), np.int64),
-                })
-                held.append(_folded(part, least))
-                rows += len(held[-1])
+            (lang, langs), (source, sources) = _codes(batch["lang"]), _codes(batch["source"])
+            for words in words_of(batch["text"], "letters", _SLICE):
+                if not len(words.start):
+                    continue
+                (term, terms), row = _codes(_terms(words)), words.row + words.first_row
+                group, n = np.unique((lang[row] * len(sources) + source[row]) * len(terms) + term, return_counts=True)
+                of, term_of = group // len(terms), pa.array(group % len(terms))
+                counts.append(pa.table({"lang": langs.take(pa.array(of // len(sources))), "source": sources.take(pa.array(of % len(sources))), "term": terms.take(term_of), "n": n}))
+                once = np.unique((lang[row] * len(terms) + term) * len(batch) + row)
+                places, holder = _few(once // len(batch), once % len(batch) + seen, least)
+                key = once[places] // len(batch)
+                holders.append(pa.table({"lang": langs.take(pa.array(key // len(terms))), "term": terms.take(pa.array(key % len(terms))), "doc": holder}))
+                rows += len(n) + len(key)
                 if rows > _HELD:
-                    held = [_folded(pa.concat_tables(held), least)]
-                    rows = len(held[0])
+                    few, some = _merged(counts, holders, least)
+                    counts, holders, rows = [few], [some], len(few) + len(some)
                     if rows > _HELD // 2:
-                        yield from typed(held[0])
-                        held, rows = [], 0
+                        yield from out(few, some)
+                        counts, holders, rows = [], [], 0
             seen += len(batch)
-        if held:
-            yield from typed(_folded(pa.concat_tables(held), least))
+        if counts:
+            yield from out(*_merged(counts, holders, least))
 
-    def typed(found: pa.Table) -> Iterator[pa.RecordBatch]:
-        return iter(found.cast(pa.schema([("lang", pa.string()), ("source", pa.string()), ("term", pa.string()), ("doc", pa.int64()), ("n", pa.int64())])).to_batches(1 << 16))
+    def out(counts: pa.Table, holders: pa.Table) -> Iterator[pa.RecordBatch]:
+        both = pa.concat_tables([counts, holders], promote_options="default")
+        return iter(both.select(_FOUND.names).cast(_FOUND).to_batches(1 << 16))
 
-    return docs.select("text", "lang", "source").mapInArrow(run, "lang string, source string, term string, doc long, n long")
+    return docs.select("text", "lang", "source").mapInArrow(run, "lang string, source string, term string, n long, doc long")
 
 
 def frequent_terms(terms: DataFrame, least: int, first_prefix: int = FIRST_PREFIX) -> DataFrame:
-    """The (lang, term) of ``terms`` (lang, term, doc) in ``least`` documents."""
+    """The (lang, term) of ``terms`` (lang, term, doc) in ``least`` documents.
+    ENOUGH as a document stands for so many."""
     kept, size = None, first_prefix
     left = terms.select("lang", "term", "doc").distinct()
     while True:
         # A term that ends here is a key of its own beside the longer ones.
         level = left.withColumn("whole", F.octet_length("term") <= size).withColumn("prefix", F.expr(f"substring(cast(term as binary), 1, {size})"))
         key = ["lang", "whole", "prefix"]
-        enough = level.select(*key, "doc").distinct().groupBy(*key).count().where(F.col("count") >= least)
-        level = saved(level.join(enough, key, "left_semi"))
+        held = level.select(*key, "doc").distinct().groupBy(*key).agg(F.count("*").alias("docs"), F.min("doc").alias("lowest"))
+        level = stored(level.join(held.where((F.col("docs") >= least) | (F.col("lowest") == ENOUGH)), key, "left_semi"))
         complete = level.where("whole").select("lang", "term").distinct()
         kept = complete if kept is None else kept.union(complete)
         left, size = level.where("not whole").select("lang", "term", "doc"), 2 * size
@@ -115,7 +134,7 @@ def frequent_terms(terms: DataFrame, least: int, first_prefix: int = FIRST_PREFI
             return kept
 
 
-def _share(count: Column | str, total: str, terms: str = "v") -> Column:
+def _share(count: str, total: str, terms: str = "v") -> Column:
     """Smoothed share in billionths; sums of any size stay exact."""
     return F.expr(f"1 + (1000000000 * cast({count} + 1 as decimal(20, 0))) div cast({total} + {terms} as decimal(20, 0))")
 
@@ -124,6 +143,41 @@ def _distance(p: str, q: str) -> str:
     return f"(({p} - {q}) * ({p} - {q})) div {q}"
 
 
+def _shared_terms(terms: DataFrame) -> DataFrame:
+    """What terms that both sources of a pair use add to its distance, beyond
+    what each of them adds alone: rows lang, source, item, value, to be summed.
+
+    ``terms`` has lang and ``uses``, the sources of a term with their share of
+    it (p) and of a term that they don't have (none)."""
+
+    def far(p: np.ndarray, q: np.ndarray) -> np.ndarray:
+        return (p - q) ** 2 // q
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            uses, size = batch["uses"].flatten(), batch["uses"].value_lengths().to_numpy(zero_copy_only=False)
+            term = np.repeat(np.arange(len(size)), size)
+            lang, langs = _codes(batch["lang"])
+            source, sources = _codes(uses.field("source"))
+            p, none = (uses.field(c).to_numpy() for c in ("p", "none"))
+            first, others = np.cumsum(size) - size, np.cumsum(size[term])
+            start = 0
+            while start < len(term):  # some uses at a time, each with all others of its term
+                end = max(start + 1, int(np.searchsorted(others, others[start] + _PAIRS, "right")))
+                times = size[term[start:end]]
+                a = np.repeat(np.arange(start, end), times)
+                b = np.arange(len(a)) + np.repeat(first[term[start:end]] - np.cumsum(times) + times, times)
+                value = far(p[a], p[b]) - far(p[a], none[b]) - far(none[a], p[b]) + far(none[a], none[b])
+                pair = (lang[term[a]] * len(sources) + source[a]) * len(sources) + source[b]
+                found = pa.table({"pair": pair, "value": value}).group_by("pair", use_threads=False).aggregate([("value", "sum")])
+                pair = found["pair"].to_numpy()
+                names = [langs.take(pa.array(pair // len(sources) ** 2)), *(sources.take(pa.array(x % len(sources))) for x in (pair // len(sources), pair))]
+                yield from pa.table([*names, found["value_sum"]], ["lang", "source", "item", "value"]).to_batches()
+                start = end
+
+    return terms.select("lang", "uses").mapInArrow(run, "lang string, source string, item string, value long").where("source <> item")
+
+
 def audit_sources(docs: DataFrame, least: int = LEAST_DOCUMENTS, top: int = TOP_TERMS) -> DataFrame:
     """For every source of every language, in ``part`` 'pair' its distance
     (``value``) from each other source of the language (``item``), and in
@@ -136,41 +190,38 @@ def audit_sources(docs: DataFrame, least: int = LEAST_DOCUMENTS, top: int = TOP_
     compared too. In a language without frequent terms all distances are 0.
     """
     docs = docs.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("text", "lang", "source")))
-    found = saved(count_terms(docs, least))
-    frequent = saved(frequent_terms(found, least))
-    counts = saved(found.join(frequent, ["lang", "term"], "left_semi").groupBy("lang", "source", "term").agg(F.sum("n").alias("n")))
+    found = stored(count_terms(docs, least))
+    frequent = stored(frequent_terms(found.where("doc is not null"), least))
+    counts = found.where("source is not null").join(frequent, ["lang", "term"], "left_semi")
+    counts = stored(counts.groupBy("lang", "source", "term").agg(F.sum("n").alias("n")))
 
     used = frequent.groupBy("lang").agg(F.count("*").alias("v"))
     totals = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     groups = docs.select("lang", "source").distinct().join(used, "lang", "left").join(totals, ["lang", "source"], "left")
     groups = groups.select("lang", "source", F.coalesce("v", F.lit(0)).alias("v"), F.coalesce("total", F.lit(0)).alias("total"))
-    groups = saved(groups.withColumn("none", F.when(F.col("v") > 0, _share("0", "total"))))
-    shares = saved(counts.join(groups, ["lang", "source"]).withColumn("p", _share("n", "total")).select("lang", "source", "term", "n", "p", "none"))
-    ranked = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
+    groups = stored(groups.withColumn("none", F.when(F.col("v") > 0, _share("0", "total"))))
+    shares = counts.join(groups, ["lang", "source"]).withColumn("p", _share("n", "total"))
+    terms = shares.groupBy("lang", "term").agg(F.sum("n").alias("n"), F.collect_list(F.struct("source", "p", "none")).alias("uses"))
+    terms = stored(terms.join(groups.groupBy("lang").agg(F.first("v").alias("v"), F.sum("total").alias("total")), "lang").withColumn("q", _share("n", "total")))
+    ranked = F.row_number().over(Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item"))
 
-    whole = counts.groupBy("lang", "term").agg(F.sum("n").alias("all"))
-    whole = whole.join(used.join(totals.groupBy("lang").agg(F.sum("total").alias("total")), "lang"), "lang")
-    whole = whole.select("lang", "term", _share("all", "total").alias("q"))
-    terms = shares.join(whole, ["lang", "term"]).where("p > q").withColumn("value", F.expr(_distance("p", "q"))).withColumnRenamed("term", "item")
-    terms = terms.select("lang", "source", F.lit("term").alias("part"), "item", "value", F.row_number().over(ranked).alias("rank")).where(F.col("rank") <= top)
+    over = terms.select("lang", "term", "q", F.inline("uses")).where("p > q")
+    over = over.select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), F.expr(_distance("p", "q")).alias("value"))
+    over = over.withColumn("rank", ranked).where(F.col("rank") <= top)
 
     # Most terms are in few of many sources. A pair's sum over all terms starts
     # as if neither source had any, is corrected for the terms of either, which
     # only takes how often each share occurs, and then for those of both.
-    a = groups.select("lang", F.col("source"), F.col("none").alias("a0"), "v")
-    b = groups.select("lang", F.col("source").alias("item"), F.col("none").alias("b0"))
-    pairs = a.join(b, "lang").where("source <> item")
-    often = shares.groupBy("lang", "source", "p").agg(F.count("*").alias("times"))
+    pairs = groups.select("lang", "source", F.col("none").alias("a0"), "v").join(groups.select("lang", F.col("source").alias("item"), F.col("none").alias("b0")), "lang")
+    pairs = pairs.where("source <> item")
+    often = terms.select("lang", F.inline("uses")).groupBy("lang", "source", "p").agg(F.count("*").alias("times"))
     neither = _distance("a0", "b0")
-    sums = [
-        pairs.select("lang", "source", "item", F.expr(f"coalesce(v * ({neither}), 0)").alias("value")),
-        pairs.join(often, ["lang", "source"]).select("lang", "source", "item", F.expr(f"times * ({_distance('p', 'b0')} - {neither})")),
-        pairs.join(often.withColumnRenamed("source", "item"), ["lang", "item"]).select("lang", "source", "item", F.expr(f"times * ({_distance('a0', 'p')} - {neither})")),
-        shares.select("lang", "term", "source", "p", F.col("none").alias("a0"))
-        .join(shares.select("lang", "term", F.col("source").alias("item"), F.col("p").alias("q"), F.col("none").alias("b0")), ["lang", "term"])
-        .where("source <> item")
-        .select("lang", "source", "item", F.expr(f"{_distance('p', 'q')} - {_distance('p', 'b0')} - {_distance('a0', 'q')} + {neither}")),
-    ]
-    both = sums[0].union(sums[1]).union(sums[2]).union(sums[3]).groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
-    both = both.select("lang", "source", F.lit("pair").alias("part"), "item", "value", F.row_number().over(ranked).alias("rank"))
-    return both.union(terms)
+    one, other = f"times * ({_distance('p', 'b0')} - {neither})", f"times * ({_distance('a0', 'p')} - {neither})"
+    sums = (
+        pairs.select("lang", "source", "item", F.expr(f"coalesce(v * ({neither}), 0)").alias("value"))
+        .union(pairs.join(often, ["lang", "source"]).select("lang", "source", "item", F.expr(one)))
+        .union(pairs.join(often.withColumnRenamed("source", "item"), ["lang", "item"]).select("lang", "source", "item", F.expr(other)))
+        .union(_shared_terms(terms))
+    )
+    apart = sums.groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
+    return apart.select("lang", "source", F.lit("pair").alias("part"), "item", "value").withColumn("rank", ranked).union(over)

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crowdsense.config import shared_dir
+from crowdsense.config import run_dir, shared_dir
 
 ASCII_SPACE = r"[\x20\x09-\x0D]"
 
@@ -28,6 +28,14 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """As ``saved``, for many rows of repeating values: a Parquet table in the
+    shared folder takes a fraction of a checkpoint's space."""
+    path = run_dir(df.sparkSession, "text")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def map_batches(df: DataFrame, make: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
     """Apply ``make`` to every Arrow batch of ``df``."""
 
