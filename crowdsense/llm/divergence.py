@@ -120,16 +120,17 @@ def frequent_terms(terms: DataFrame, least: int, first_prefix: int = FIRST_PREFI
     """The (lang, term) of ``terms`` (lang, term, doc) in ``least`` documents.
     ENOUGH as a document stands for so many."""
     kept, size = None, first_prefix
-    left = terms.select("lang", "term", "doc").distinct()
+    left = terms.select("lang", "term", "doc")
     while True:
         # A term that ends here is a key of its own beside the longer ones.
+        key = ["lang", "prefix", "whole"]
         level = left.withColumn("whole", F.octet_length("term") <= size).withColumn("prefix", F.expr(f"substring(cast(term as binary), 1, {size})"))
-        key = ["lang", "whole", "prefix"]
         held = level.select(*key, "doc").distinct().groupBy(*key).agg(F.count("*").alias("docs"), F.min("doc").alias("lowest"))
-        level = stored(level.join(held.where((F.col("docs") >= least) | (F.col("lowest") == ENOUGH)), key, "left_semi"))
-        complete = level.where("whole").select("lang", "term").distinct()
+        held = stored(held.where((F.col("docs") >= least) | (F.col("lowest") == ENOUGH)).select(*key))
+        complete = held.where("whole").select("lang", F.col("prefix").cast("string").alias("term"))
         kept = complete if kept is None else kept.union(complete)
-        left, size = level.where("not whole").select("lang", "term", "doc"), 2 * size
+        left = stored(level.where("not whole").join(held.where("not whole"), ["lang", "prefix"], "left_semi").select("lang", "term", "doc"))
+        size *= 2
         if left.isEmpty():
             return kept
 
