@@ -12,6 +12,10 @@ counts are a plain vector indexed by it, and vectors are added up in a tree,
 some at a time. A second pass aligns the documents again and looks the counts
 up; the keys under the hash are compared, so no pair takes another's count.
 
+Neither side has tokens that reach over a single space between two words, so
+words are encoded and aligned apart, each distinct one once as long as a task
+remembers it.
+
 Pairs are worked on ``buckets_at_once`` buckets at a time, which bounds the
 tables that tasks hold and that are sent to them. Ordinary corpora fit in one go.
 """
@@ -19,7 +23,9 @@ tables that tasks hold and that are sent to them. Ordinary corpora fit in one go
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+import re
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -38,62 +44,77 @@ PIECES = "piece_bpe_32k.model"
 BUCKET_PAIRS = 1 << 16
 BUCKETS_AT_ONCE = 128
 FAN_IN = 16  # count vectors that are added up at a time
-_HELD = 1 << 20  # pairs that a task gathers before it counts them
+_HELD = 1 << 20  # pairs that a task counts before it hands them on
+_TOGETHER = 1 << 18  # characters of text whose new words are aligned together
+_REMEMBERED = 1 << 20  # characters of words that a task remembers
+# A single space between characters that are no white space themselves.
+_BETWEEN_WORDS = re.compile(r"(?<=[!-~À-ɏ]) (?=[!-~À-ɏ])")
+_PLAIN = re.compile(r"[!-~À-ɏ](.*[!-~À-ɏ])?", re.DOTALL)  # may stand between two such
 
 
 @dataclass
 class Aligned:
-    """One text's tokens and, for every stretch of bytes between two token
-    ends of either side, the token of each side that it lies in."""
-
-    a: np.ndarray
-    b: np.ndarray
-    ends_a: np.ndarray
-    ends_b: np.ndarray
-    of_a: np.ndarray
-    of_b: np.ndarray
+    """Some words' links one after another, as pairs of ids with A in the
+    upper half, and for each word how many it has, its tokens of A and of B,
+    its groups, and those written out."""
 
-    @property
-    def pairs(self) -> np.ndarray:
-        """The linked ids, A in the upper half, one for each link."""
-        return (self.a[self.of_a] << 32) | self.b[self.of_b]
+    pairs: np.ndarray
+    links: np.ndarray
+    n_a: np.ndarray
+    n_b: np.ndarray
+    n_groups: np.ndarray
+    groups: list[str]
 
 
 class Tokenizers:
     def __init__(self, vocabulary: bytes, pieces: bytes):
         self._a, self._b = tokenizer(vocabulary), SentencePieceProcessor(model_proto=pieces)
-        self._bytes_a = {i: self._a.decode_single_token_bytes(i) for i in range(self._a.n_vocab)}
-        self._bytes_b = {}
+        self._bytes_a = [self._a.decode_single_token_bytes(i) for i in range(self._a.n_vocab)]
+        self._bytes_b, self._apart = [], True
         for i in range(self._b.get_piece_size()):
             piece = self._b.id_to_piece(i)
-            self._bytes_b[i] = bytes([int(piece[3:5], 16)]) if self._b.is_byte(i) else piece.replace("▁", " ").encode()
-        self.names = np.array([str(i) for i in range(max(len(self._bytes_a), len(self._bytes_b)))], object)
-
-    def align(self, text: str | None) -> Aligned | None:
-        """None for a null or empty text, and for one that either side spells
-        otherwise than as a space and the text."""
-        if not text:
-            return None
+            self._apart &= "▁" not in piece.lstrip("▁")
+            self._bytes_b.append(bytes([int(piece[3:5], 16)]) if self._b.is_byte(i) else piece.replace("▁", " ").encode())
+        self._sizes_a, self._sizes_b = (np.array(list(map(len, spelt))) for spelt in (self._bytes_a, self._bytes_b))
+        # Every id as text, once for each sign that can follow it.
+        self._ids = max(len(self._bytes_a), len(self._bytes_b))
+        self._names = np.array([f"{i}{sign}" for sign in ",|;\n" for i in range(self._ids)], object)
+
+    def align(self, words: list[str], write: bool) -> Aligned | None:
+        """Words with a space before each; groups are written if asked for.
+        None if either side spells them otherwise."""
+        text = " ".join(words)
         spaced = " " + text
         a, b, whole = self._a.encode_ordinary(spaced), self._b.encode(text), spaced.encode()
-        spelt_a, spelt_b = [self._bytes_a[i] for i in a], [self._bytes_b[i] for i in b]
-        if b"".join(spelt_a) != whole or b"".join(spelt_b) != whole:
+        if any(b"".join(map(spelt.__getitem__, ids)) != whole for ids, spelt in ((a, self._bytes_a), (b, self._bytes_b))):
             return None
-        ends_a, ends_b = (np.cumsum(np.fromiter(map(len, spelt), np.int64, len(spelt))) for spelt in (spelt_a, spelt_b))
-        cuts = np.union1d(ends_a, ends_b)
-        return Aligned(np.array(a), np.array(b), ends_a, ends_b, np.searchsorted(ends_a, cuts), np.searchsorted(ends_b, cuts))
-
-    def groups(self, found: Aligned) -> tuple[int, str]:
-        """How many groups a text has, and their ids: a1,a2|b1;a3|b2,b3."""
-        ends = np.intersect1d(found.ends_a, found.ends_b, assume_unique=True)
-        place = np.r_[2 * np.searchsorted(ends, found.ends_a), 2 * np.searchsorted(ends, found.ends_b) + 1]
-        order = np.argsort(place, kind="stable")
-        place = place[order]
-        out = np.full(2 * len(order) - 1, ",", object)
-        out[::2] = self.names[np.r_[found.a, found.b][order]]
-        last = np.flatnonzero(place[1:] != place[:-1])
-        out[2 * last + 1] = np.where(place[last] % 2, ";", "|")
-        return len(ends), "".join(out.tolist())
+        a, b = np.array(a), np.array(b)
+        ends_a, ends_b = np.cumsum(self._sizes_a[a]), np.cumsum(self._sizes_b[b])
+        in_a, in_b = np.zeros((2, len(whole) + 1), bool)
+        in_a[ends_a] = in_b[ends_b] = True
+        # Of every stretch between two ends, the token of each side that it is in.
+        until_a, until_b, until = np.cumsum(in_a), np.cumsum(in_b), np.cumsum(in_a | in_b)
+        cuts = np.flatnonzero(in_a | in_b)
+        pairs = (a[until_a[cuts] - in_a[cuts]] << 32) | b[until_b[cuts] - in_b[cuts]]
+        both = np.cumsum(in_a & in_b)
+        ends = np.r_[0, np.cumsum([1 + len(word.encode()) for word in words])]
+        links, n_a, n_b, n_groups = (np.diff(until_[ends]) for until_ in (until, until_a, until_b, both))
+        groups = [""] * len(words)
+        if write:
+            # A group's tokens of A come first, and a word's end with its last of B.
+            before = both - (in_a & in_b)
+            place = np.r_[2 * before[ends_a], 2 * before[ends_b] + 1]
+            order = np.argsort(place, kind="stable")
+            place, sign = place[order], np.zeros(len(order), np.int64)
+            last = np.flatnonzero(place[1:] != place[:-1])
+            sign[last] = 1 + place[last] % 2
+            sign[np.cumsum(n_a + n_b) - 1] = 3
+            groups = "".join(self._names[np.r_[a, b][order] + sign * self._ids].tolist()).split("\n")[:-1]
+        return Aligned(pairs, links, n_a, n_b, n_groups, groups)
+
+    def words(self, text: str | None) -> list[str]:
+        """Parts of a text that, each after a space, are encoded as in it."""
+        return (_BETWEEN_WORDS.split(text) if self._apart else [text]) if text else []
 
 
 @lru_cache(maxsize=1)
@@ -101,12 +122,43 @@ def _tokenizers(vocabulary: bytes, pieces: bytes) -> Tokenizers:
     return Tokenizers(vocabulary, pieces)
 
 
-def _counted(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys and the sum of each one's counts."""
-    order = np.argsort(keys)
-    keys = keys[order]
-    first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][: len(keys)])
-    return keys[first], np.add.reduceat(counts[order], first) if len(first) else counts
+class Remembered:
+    """What ``compute`` makes of every aligned word, None for words that can't
+    be aligned. Words met before are taken from memory."""
+
+    def __init__(self, tokens: Tokenizers, compute: Callable[[Aligned], Iterable], write: bool):
+        self._tokens, self._compute, self._write = tokens, compute, write
+        self._known: dict[str, object] = {}
+        self._size = 0
+
+    def __call__(self, texts: list[list[str]]) -> dict[str, object]:
+        words = set().union(*texts)
+        if self._size > _REMEMBERED:
+            self._known, self._size = {}, 0
+        new = [word for word in words if word not in self._known]
+        self._size += sum(map(len, new))
+        together = [word for word in new if _PLAIN.fullmatch(word)]
+        found = self._tokens.align(together, self._write) if together else None
+        if found:
+            self._known.update(zip(together, self._compute(found), strict=True))
+        for word in new:
+            if word not in self._known:
+                found = self._tokens.align([word], self._write)
+                self._known[word] = next(iter(self._compute(found))) if found else None
+        return self._known
+
+
+def _some_at_a_time(batch: pa.RecordBatch) -> Iterator[tuple[list[str | None], int, int]]:
+    """Texts of a batch, and from and to before which row they are."""
+    texts, start, size = [], 0, 0
+    for at, text in enumerate(batch["text"], 1):
+        texts.append(text.as_py())
+        size += len(texts[-1] or "")
+        if size > _TOGETHER:
+            yield texts, start, at
+            texts, start, size = [], at, 0
+    if texts:
+        yield texts, start, start + len(texts)
 
 
 def _pairs(texts: DataFrame, files: Broadcast) -> DataFrame:
@@ -114,25 +166,26 @@ def _pairs(texts: DataFrame, files: Broadcast) -> DataFrame:
     comes from several tasks."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        align, held, n = _tokenizers(*files.value).align, [], 0
-        keys, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        def pairs_of(found: Aligned) -> Iterator[list[int]]:
+            pairs, ends = found.pairs.tolist(), np.cumsum(found.links).tolist()
+            return (pairs[end - n:end] for end, n in zip(ends, found.links.tolist(), strict=True))
 
         def out() -> Iterator[pa.RecordBatch]:
-            yield from pa.table({"pair": keys, "docs": counts}).to_batches(1 << 16)
+            yield from pa.table({"pair": pa.array(docs.keys(), pa.int64()), "docs": pa.array(docs.values(), pa.int64())}).to_batches(1 << 16)
 
+        tokens, docs = _tokenizers(*files.value), Counter()
+        remembered = Remembered(tokens, pairs_of, write=False)
         for batch in batches:
-            for text in batch["text"]:
-                found = align(text.as_py())
-                if found:
-                    held.append(np.unique(found.pairs))
-                    n += len(held[-1])
-                if n > _HELD:
-                    keys, counts = _counted(np.concatenate([keys, *held]), np.r_[counts, np.ones(n, np.int64)])
-                    held, n = [], 0
-                    if len(keys) > 4 * _HELD:
-                        yield from out()
-                        keys, counts = keys[:0], counts[:0]
-        keys, counts = _counted(np.concatenate([keys, *held]), np.r_[counts, np.ones(n, np.int64)])
+            for some, _, _ in _some_at_a_time(batch):
+                cut = list(map(tokens.words, some))
+                known = remembered(cut)
+                for words in cut:
+                    found = [known[word] for word in set(words)]
+                    if None not in found:
+                        docs.update(set().union(*found))
+                if len(docs) > _HELD:
+                    yield from out()
+                    docs.clear()
         yield from out()
 
     return texts.select("text").mapInArrow(run, "pair long, docs long")
@@ -204,25 +257,28 @@ def _looked_up(rows: DataFrame, counts: Broadcast, files: Broadcast, last: bool)
     writes the groups, and none but the last passes texts on."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, known, schema = _tokenizers(*files.value), counts.value, None
+        def measure(found: Aligned) -> Iterator[tuple[tuple[int, ...], str]]:
+            number = counted.pairs.numbers(found.pairs)
+            hit, ends = np.flatnonzero(number >= 0), np.r_[0, np.cumsum(found.links)]
+            best, docs = np.zeros((2, len(number) + 1), np.int64)
+            best[1:][hit], docs[1:][hit] = counted.best[number[hit]], counted.docs[number[hit]]
+            best, docs = (np.diff(np.cumsum(x)[ends]) for x in (best, docs))
+            return zip(np.stack([found.n_a, found.n_b, found.n_groups, found.links, best, docs], 1).tolist(), found.groups, strict=True)
+
+        tokens, counted = _tokenizers(*files.value), counts.value
+        remembered = Remembered(tokens, measure, write=last)
         for batch in batches:
-            out, size = [], 0
-            for doc, text, best, total in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "n_best", "count_sum")), strict=True):
-                found = tokens.align(text)
-                if found:
-                    number = known.pairs.numbers(found.pairs)
-                    number = number[number >= 0]
-                    best, total = best + int(known.best[number].sum()), total + int(known.docs[number].sum())
-                    n_groups, groups = tokens.groups(found) if last else (0, "")
-                    row = doc, None if last else text, len(found.a), len(found.b), n_groups, len(found.of_a), best, total, groups
-                else:
-                    row = doc, None if last else text, 0, 0, 0, 0, 0, 0, ""
-                out.append(row)
-                size += len(row[-1]) + len(row[1] or "")
-                if size > 1 << 22:
-                    yield _batch(out)
-                    out, size = [], 0
-            yield _batch(out)
+            for some, start, end in _some_at_a_time(batch):
+                cut = list(map(tokens.words, some))
+                known, out = remembered(cut), []
+                earlier = (batch[c].slice(start, end - start).to_pylist() for c in ("doc_id", "n_best", "count_sum"))
+                for text, words, doc, best, total in zip(some, cut, *earlier, strict=True):
+                    found, sums, groups = [known[word] for word in words], [0] * 6, ""
+                    if found and None not in found:
+                        sums = list(map(sum, zip(*(sizes for sizes, _ in found), strict=True)))
+                        groups = ";".join(groups for _, groups in found) if last else ""
+                    out.append((doc, None if last else text, *sums[:4], sums[4] + best, sums[5] + total, groups))
+                yield _batch(out)
 
     return rows.mapInArrow(run, _COLUMNS)
 
