@@ -66,6 +66,12 @@ def parse_json(text: Column, schema: T.StructType) -> Column:
     )
 
 
+def is_one_value(text: Column) -> Column:
+    """Whether the text is one JSON value: not members that would pass as
+    part of an object around it, nor several values."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
+
+
 def strict_string(variant: Column) -> Column:
     """The text of a JSON string; null for any other JSON type."""
     return F.when(

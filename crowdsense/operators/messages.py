@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from crowdsense.functions.clock import epoch_millis, event_time, wire_clock
 from crowdsense.functions.geo import sector
-from crowdsense.functions.decode import CORRUPT, message_seq, not_a_string, parse_json, strict_string, value_text
+from crowdsense.functions.decode import CORRUPT, is_one_value, message_seq, not_a_string, parse_json, strict_string, value_text
 from crowdsense.schemas import ALERT, REPORT
 
 DECODED_REPORT_COLUMNS = [
@@ -37,8 +37,10 @@ def decode_envelope(messages: DataFrame, schema=REPORT, keep: tuple[str, ...] =
     parsed = messages.select(
         seq,
         *kept,
+        is_one_value(value_text()).alias("_one"),
         F.inline(F.array(parse_json(value_text(), schema))),
     )
+    parsed = parsed.withColumn("whole", F.col("whole") & F.col("_one"))
     parsed = parsed.withColumn("report", F.when(F.col("whole"), F.col("report")))
     parsed = parsed.select("seq", *keep, "report.*", F.when(F.col("whole"), F.col(CORRUPT)).otherwise("").alias(CORRUPT))
     fields = [c for c in schema.fieldNames() if c not in ("pos", "id", "timestamp")]

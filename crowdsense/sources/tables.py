@@ -11,8 +11,9 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from crowdsense.schemas import ARCHIVE
+from crowdsense.schemas import ARCHIVE, ENVELOPE
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -60,13 +61,15 @@ def read_topic_stream(
             .options(**kafka_options)
             .load()
         )
-    return parquet_stream(spark, source, max_files_per_trigger)
+    return parquet_stream(spark, source, max_files_per_trigger, ENVELOPE)
 
 
-def parquet_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of a folder, or one Parquet file, as they appear."""
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+def parquet_stream(
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = None, schema: StructType | str | None = None
+) -> DataFrame:
+    """Stream the Parquet files of a folder, or one Parquet file, as they
+    appear. With a ``schema`` the folder may still be empty."""
+    reader = spark.readStream.schema(schema or spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if path.endswith(".parquet") and _is_file(spark, path):

@@ -15,6 +15,10 @@ from crowdsense.sources.tables import read_topic_stream
 from crowdsense.streaming.common import settle_copies, start_stream
 
 
+# What an alert folder's files hold.
+ALERT_FOLDER = "key string, value string, seq long"
+
+
 def alert_messages(messages: DataFrame, threshold: float = DENSITY_THRESHOLD) -> DataFrame:
     """key (drone id text), value (alert JSON) and seq of the source report,
     for every report above the threshold. Stateless: a late report alerts
@@ -78,4 +82,4 @@ def with_source_seq(alerts: DataFrame) -> DataFrame:
 def read_alert_folder(spark: SparkSession, sink: str) -> DataFrame:
     """Alerts written to a folder, each source report once: rows of one seq
     are copies of one report, so settling whole rows is a hash aggregation."""
-    return spark.read.parquet(sink).dropDuplicates()
+    return spark.read.schema(ALERT_FOLDER).parquet(sink).dropDuplicates()

@@ -15,7 +15,7 @@ from crowdsense.operators.messages import alert_malformed, decode_envelope
 from crowdsense.schemas import ALERT
 from crowdsense.functions.geo import sector
 from crowdsense.sources.tables import parquet_stream, read_topic_stream
-from crowdsense.streaming.alerts import stream_alerts, with_source_seq
+from crowdsense.streaming.alerts import ALERT_FOLDER, stream_alerts, with_source_seq
 from crowdsense.streaming.common import with_trigger
 
 
@@ -121,7 +121,7 @@ def reports_to_outbox(
             spark, "kafka", subscribe=(alert_options or {}).get("topic", "alerts"), includeHeaders="true", **options
         )
     else:
-        alerts = parquet_stream(spark, alert_topic)
+        alerts = parquet_stream(spark, alert_topic, schema=ALERT_FOLDER)
     return [first] + stream_notifications(
         spark, alerts, routes, recipients, outbox, f"{checkpoint}/notify", trigger=trigger
     )

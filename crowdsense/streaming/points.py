@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DateType, StructField, StructType
 
 from crowdsense.functions.decode import value_text
 from crowdsense.operators.messages import decode_envelope
 from crowdsense.operators.points import POINT_COLUMNS, rejected_reports, to_points
-from crowdsense.schemas import REPORT
+from crowdsense.schemas import POINT, REPORT
 from crowdsense.sources.tables import read_topic_stream
 from crowdsense.streaming.common import settle_copies, start_stream
 
@@ -58,5 +59,6 @@ def stream_points(
 
 
 def read_stream_points(spark: SparkSession, store: str) -> DataFrame:
-    """The points a streamed store holds, each source report once."""
-    return spark.read.parquet(store).select(*POINT_COLUMNS).dropDuplicates()
+    """The points a streamed store holds, each source report once; none when
+    no report gave a point."""
+    return spark.read.schema(StructType([*POINT.fields, StructField("date", DateType())])).parquet(store).select(*POINT_COLUMNS).dropDuplicates()

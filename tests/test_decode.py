@@ -149,10 +149,11 @@ def test_only_a_single_json_object_is_a_report(spark):
     from crowdsense.operators.messages import decode_alert_messages, decode_reports
 
     good = '{"id":1,"timestamp":"29/03/24 10:00:00","pos":{"lat":48.85,"lon":2.3},"nbPeople":80,"surface":10,"density":8.0}'
-    bodies = [good, f"{good} xyz", good * 2, good + "}", good.replace('"', "'"), good.replace("80", '"80"'), f" {good}\n"]
+    bodies = [good, f"{good} xyz", good * 2, good + "}", good.replace('"', "'"), good.replace("80", '"80"'), f" {good}\n",
+              good + ',"x":1', good + ',"report":{"id":5}', good + "],[" + good, good + "," + good]
     rows = [(bytearray(b"1"), bytearray(body.encode()), "reports", 0, i) for i, body in enumerate(bodies)]
     messages = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long")
     for decode in (decode_reports, decode_alert_messages):
         got = {r.seq: r for r in decode(messages).collect()}
-        assert [got[i].malformed for i in range(7)] == [False, True, True, True, True, True, False]
-        assert [got[i].id for i in range(7)] == [1, None, None, None, None, 1, 1]
+        assert [got[i].malformed for i in range(11)] == [False, True, True, True, True, True, False, True, True, True, True]
+        assert [got[i].id for i in range(11)] == [1, None, None, None, None, 1, 1, None, None, None, None]

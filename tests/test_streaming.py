@@ -290,3 +290,27 @@ def test_notifications_resume_without_repeating(spark, scratch, topic):
     assert run() == first
     write_messages(topic, "d", extra_reports())
     assert run() == first + 2 * 2  # two new alerts for two chats
+
+
+def test_streams_start_on_empty_folders(spark, scratch):
+    routes = spark.createDataFrame([("1", "c1")], "sector string, destination string")
+    chats = spark.createDataFrame([("t1",)], "destination string")
+    os.makedirs(f"{scratch}/topic")
+    chain = SN.reports_to_outbox(
+        spark, f"{scratch}/topic", routes, chats, f"{scratch}/alerts", f"{scratch}/outbox", f"{scratch}/ck", trigger="1 second",
+    )
+    try:
+        write_messages(f"{scratch}/topic", "a", [(0, 1, report_json((0, 3, "01/02/24 10:00:00", 48.83, 2.3, 80, 10, 1, 1, 1)))])
+        for query in chain:
+            query.processAllAvailable()
+    finally:
+        for query in chain:
+            query.stop()
+    assert sorted(r.destination for r in SN.read_outbox(spark, f"{scratch}/outbox").collect()) == ["c1", "t1"]
+
+
+def test_points_of_unusable_reports_are_none(spark, scratch):
+    write_messages(f"{scratch}/topic", "a", [(0, 1, "not a report")])
+    for query in SP.stream_points(spark, f"{scratch}/topic", f"{scratch}/store", f"{scratch}/ck"):
+        drain(query)
+    assert SP.read_stream_points(spark, f"{scratch}/store").collect() == []
