@@ -51,6 +51,8 @@ def stream_alerts(
             alerts.select("key", "value", seq_header("seq").alias("headers"))
             .writeStream.format("kafka")
             .option("kafka.acks", "all")
+            .option("kafka.retries", "3")
+            .option("kafka.max.in.flight.requests.per.connection", "1")  # retries keep the order
             .options(**(sink_options or {}))
         )
     else:
