@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 
 MARKER = re.compile(r"^[\s#*\[<(]*([A-Za-z]{1,20})[\s*\])]*[:>][\s*]*")
 MOST_MARKERS = 1000  # the most frequent marker words keep a probability of their own
+RARE = "*"  # stands for all others
+UNKNOWN = "unknown"  # role where no transcript was labelled
 TURN = "<|{role}|>\n{text}\n<|end|>"
 
 
@@ -48,25 +50,31 @@ class Speakers:
     marks: dict[str, np.ndarray]
     shapes: dict[str, np.ndarray]
     other: tuple[np.ndarray, np.ndarray]  # unknown marker, unknown shape
+    names: frozenset[str] = frozenset()  # marker words that name a speaker
 
-    def turns(self, text: str) -> list[tuple[str, str]]:
-        """(role, text) of each turn of a transcript."""
-        lines = text.split("\n")
-        seen = observe(lines)
-        score = np.array([self.marks.get(m, self.other[0]) + self.shapes.get(s, self.other[1]) for m, s in seen])
+    def states(self, score: np.ndarray) -> list[int]:
+        """The likeliest states of lines, by what each state makes of each line."""
         best, came = self.first + score[0], np.zeros(score.shape, np.int32)
-        for i in range(1, len(lines)):
+        for i in range(1, len(score)):
             ways = best[:, None] + self.step
             came[i] = ways.argmax(0)
             best = ways.max(0) + score[i]
         state, path = int(best.argmax()), []
-        for i in range(len(lines) - 1, -1, -1):
+        for i in range(len(score) - 1, -1, -1):
             path.append(state)
             state = int(came[i][state])
+        return path[::-1]
+
+    def turns(self, text: str) -> list[tuple[str, str]]:
+        """(role, text) of each turn of a transcript. A turn keeps all its
+        words but the speaker marker that it opens with."""
+        lines = text.split("\n")
+        seen = [(m if m in self.marks or not m else RARE, s) for m, s in observe(lines)]
+        score = np.array([self.marks.get(m, self.other[0]) + self.shapes.get(s, self.other[1]) for m, s in seen])
         turns: list[tuple[str, list[str]]] = []
-        for line, (mark, _), state in zip(lines, seen, reversed(path), strict=True):
+        for line, (mark, _), state in zip(lines, seen, self.states(score), strict=True):
             if state % 2 == 0 or not turns:
-                turns.append((self.roles[state // 2], [MARKER.sub("", line) if mark in self.marks and mark else line]))
+                turns.append((self.roles[state // 2], [MARKER.sub("", line) if mark in self.names else line]))
             else:
                 turns[-1][1].append(line)
         return [(role, "\n".join(said).strip()) for role, said in turns]
@@ -74,7 +82,13 @@ class Speakers:
 
 def learn_speakers(labelled: DataFrame) -> Speakers:
     """Count the model's probabilities on all labelled transcripts: a column
-    ``lines`` of (role, begins, line) structs, in order."""
+    ``lines`` of (role, begins, marked, line) structs, in order. ``marked``
+    tells a line that opens with a speaker marker from one like "Note: ...".
+
+    Marker words beyond the most frequent share one probability, and count as
+    speakers if most of them were. Without labelled transcripts, each is one
+    turn of an unknown role.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter = Counter()
@@ -84,6 +98,8 @@ def learn_speakers(labelled: DataFrame) -> Speakers:
                 for line, (mark, shape) in zip(lines or [], observe([x["line"] or "" for x in lines or []]), strict=True):
                     state = f"{line['role']}\t{int(not line['begins'])}"
                     counts.update([("step", before, state), ("mark", mark, state), ("shape", shape, state)])
+                    if mark:
+                        counts["name", mark, "speaker" if line["marked"] else "word"] += 1
                     before = state
         kinds, values, states = zip(*counts, strict=True) if counts else [[]] * 3
         columns = [pa.array(x, pa.string()) for x in (kinds, values, states)] + [pa.array(counts.values(), pa.int64())]
@@ -91,11 +107,17 @@ def learn_speakers(labelled: DataFrame) -> Speakers:
 
     counts = labelled.select("lines").mapInArrow(count, "kind string, value string, state string, n long").groupBy("kind", "value", "state").agg(F.sum("n").alias("n"))
     common = counts.where("kind = 'mark'").groupBy("value").agg(F.sum("n").alias("times")).orderBy(F.desc("times"), "value").limit(MOST_MARKERS)
-    kept = counts.join(F.broadcast(common.select("value", F.lit("mark").alias("kind"))), ["value", "kind"], "left_semi")
-    rows = kept.union(counts.where("kind <> 'mark'").select(kept.columns)).collect()  # markers are bounded, shapes and states few
+    rare = F.expr("kind in ('mark', 'name') and value <> '' and times is null")
+    pooled = counts.join(F.broadcast(common), "value", "left").withColumn("value", F.when(rare, RARE).otherwise(F.col("value")))
+    rows = pooled.groupBy("kind", "value", "state").agg(F.sum("n").alias("n")).collect()  # markers are bounded, shapes and states few
+    named = {r.value: 0 for r in rows if r.kind == "name"}
+    for r in rows:
+        if r.kind == "name":
+            named[r.value] += r.n if r.state == "speaker" else -r.n
+    rows = [r for r in rows if r.kind != "name"]
     roles = sorted({r.state.split("\t")[0] for r in rows})
     if not roles:
-        raise ValueError("no labelled transcript to learn speakers from")
+        return Speakers([UNKNOWN], np.array([0, -np.inf]), np.array([[-np.inf, 0]] * 2), {}, {}, (np.zeros(2),) * 2)
     number = {f"{role}\t{k}": 2 * i + k for i, role in enumerate(roles) for k in (0, 1)}
     tables: dict[str, dict[str, np.ndarray]] = {"step": {}, "mark": {}, "shape": {}}
     for r in rows:
@@ -107,7 +129,8 @@ def learn_speakers(labelled: DataFrame) -> Speakers:
             step[number[before]] = to
     first = tables["step"][""] * (np.arange(len(number)) % 2 == 0) + 1e-9
     marks, shapes = ({k: np.log(v / total) for k, v in tables[kind].items()} for kind in ("mark", "shape"))
-    return Speakers(roles, np.log(first / first.sum()), np.log(step / step.sum(1, keepdims=True)), marks, shapes, (np.log(0.1 / total),) * 2)
+    names = frozenset(word for word, more in named.items() if more > 0)
+    return Speakers(roles, np.log(first / first.sum()), np.log(step / step.sum(1, keepdims=True)), marks, shapes, (np.log(0.1 / total),) * 2, names)
 
 
 def parse_transcripts(transcripts: DataFrame, speakers: Speakers, id_col: str = "conv_id", text_col: str = "transcript") -> DataFrame:

@@ -159,13 +159,13 @@ def fit(texts: pa.Array, languages: list[str], pieces: list[bytes], rounds: int
 
 def learn_languages(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, vocabulary: str | None = None) -> Model:
     """Fit on up to ``per_language`` texts of each language, drawn by id from
-    ``labelled`` (doc_id, text, lang)."""
+    ``labelled`` (doc_id, text, lang). Without any, the model knows no language."""
     turn = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     known = labelled.where("lang is not null and doc_id is not null and length(text) > 0")
     drawn = known.select("doc_id", "lang").withColumn("turn", F.row_number().over(turn)).where(F.col("turn") <= per_language)
     sample = known.join(F.broadcast(drawn.select("doc_id")), "doc_id").select("doc_id", "text", "lang").toArrow().sort_by("doc_id")
     if not sample.num_rows:
-        raise ValueError("no labelled text to learn languages from")
+        return Model([], np.zeros(0, np.uint64), np.zeros((1, 0)), 1)
     return fit(pa.compute.utf8_lower(sample["text"]), sample["lang"].to_pylist(), read_pieces(vocabulary))
 
 
@@ -175,8 +175,11 @@ def identify_languages(docs: DataFrame, model: Model, id_col: str = "doc_id", te
 
     A null text, or one without a letter, is ``und`` with score 0. Languages
     are equally likely beforehand; ties go to the first by name. Rows that
-    share an id, or have none, are each judged by their own text.
+    share an id, or have none, are each judged by their own text. If the model
+    knows no language, every text is ``und``.
     """
+    if not model.languages:
+        return texts_of(docs, id_col, text_col).select("doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -25,7 +25,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crowdsense.llm.shared import saved, texts_of
+from crowdsense.llm.shared import texts_of
 
 WORD_BREAK = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -80,19 +80,18 @@ def word_order(texts: DataFrame, vocabulary: Sequence[str]) -> list[str]:
     return sorted(vocabulary, key=lambda w: (counts.get(w, 0), w))
 
 
-def scan_licenses(
+def find_license_blocks(
     docs: DataFrame, phrases: Sequence[Template] = PHRASES, notices: Sequence[Template] = NOTICES,
     id_col: str = "doc_id", text_col: str = "text",
 ) -> DataFrame:
-    """One row per document: doc_id, n_words, n_base (places where a phrase
-    stands), first_word and last_word (smallest and largest start of one,
-    counted from 0, or null), base_labels (of phrases), labels (of notices
-    too), and score, the largest share of a template that a block holds.
+    """Every block of a text that holds enough of a template: doc_id, start
+    (its first word, from 0), block (its words), template (number), label,
+    phrase (whether the template must be held whole), share (of the template's
+    distinct words that it holds) and places (for phrases, where they stand in
+    the block's first half; the next block has the rest).
 
     A-Z count as a-z; words are runs of ASCII letters and digits and any other
-    characters beyond ASCII. Null and empty texts have no words and score 0.
-    Rows sharing an id are reported each, with what any of them holds; a row
-    without an id reports its words only.
+    characters beyond ASCII. Rows without an id or without words have none.
     """
     texts = texts_of(docs, id_col, text_col)
     templates = [(i, t, _split(t.text)) for i, t in enumerate([*phrases, *notices])]
@@ -127,17 +126,34 @@ def scan_licenses(
     places = F.expr(f"""filter(sequence(0, least({longest}, size(block)) - 1),
         i -> slice(block, i + 1, size(words)) = words)""")
     once = Window.partitionBy("doc_id", "start", "template").orderBy("word")
-    hits = (
+    return (
         matches.withColumn("nth", F.row_number().over(once)).where("nth = 1")
         .withColumn("places", F.when(F.col("phrase"), places))
         .where(~F.col("phrase") | (F.size("places") > 0))
+        .select("doc_id", "start", "block", "template", "label", "phrase", (F.col("shared") / F.size("ranked")).alias("share"), "places")
     )
+
+
+def scan_licenses(
+    docs: DataFrame, phrases: Sequence[Template] = PHRASES, notices: Sequence[Template] = NOTICES,
+    id_col: str = "doc_id", text_col: str = "text",
+) -> DataFrame:
+    """One row per document: doc_id, n_words, n_base (places where a phrase
+    stands), first_word and last_word (smallest and largest start of one,
+    counted from 0, or null), base_labels (of phrases), labels (of notices
+    too), and score, the largest share of a template that a block holds.
+
+    Null and empty texts have no words and score 0. Rows sharing an id are
+    reported each, with what any of them holds; a row without an id reports
+    its words only.
+    """
+    texts, hits = texts_of(docs, id_col, text_col), find_license_blocks(docs, phrases, notices, id_col, text_col)
     base = F.when(F.col("phrase"), F.col("label"))
     found = hits.groupBy("doc_id").agg(
         F.sum(F.when(F.col("phrase"), F.size("places"))).alias("n_base"),
         F.min(F.col("start") + F.array_min("places")).alias("first_word"), F.max(F.col("start") + F.array_max("places")).alias("last_word"),
         F.collect_set(base).alias("base_labels"), F.collect_set("label").alias("labels"),
-        F.max(F.col("shared") / F.size("ranked")).alias("score"),
+        F.max("share").alias("score"),
     )
     return texts.select("doc_id", F.coalesce(F.size(_words(F.coalesce("text", F.lit("")))), F.lit(0)).cast("long").alias("n_words")).join(found, "doc_id", "left").select(
         "doc_id", "n_words", F.coalesce("n_base", F.lit(0)).cast("long").alias("n_base"),

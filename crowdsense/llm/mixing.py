@@ -23,7 +23,7 @@ from crowdsense.llm.shared import saved
 
 WEIGHTS = (1.0, 2.0, 3.0)
 MAX_EPOCHS = 3
-SLICES = 4096
+SLICES = 1024  # for each factor of e that keys differ by; none holds over 1 in 2,700 rows of equal weight
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -82,7 +82,7 @@ def mix_sources(
         F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
         F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         (-F.log(drawn) / (letter_share(text) if quality is None else quality)).alias("key"), *carried,
-    ).withColumn("slice", F.floor((1 - F.exp(-F.col("key"))) * SLICES)))
+    ).withColumn("slice", F.floor(F.log(F.greatest("key", F.lit(1e-300))) * SLICES)))
 
     order = Window.partitionBy("source").orderBy("slice")
     slices = rows.groupBy("source", "slice").agg(F.sum("size").alias("words"))
@@ -96,7 +96,7 @@ def mix_sources(
     ends = slices.join(budget, F.expr("source <=> of and before < rest")).groupBy("source").agg(F.max(F.struct("slice", "before")).alias("end"))
     budget = budget.join(ends, F.expr("source <=> of"), "left").select("of", "source_size", "target", "epochs", "rest", F.col("end.slice").alias("last"), "end.before")
     placed = rows.join(F.broadcast(budget), F.expr("source <=> of"))
-    ends_here = F.col("slice") == F.coalesce("last", F.lit(-1))
+    ends_here = F.col("slice").eqNullSafe(F.col("last"))
     whole = placed.where(~ends_here).withColumn("drawn", F.coalesce(F.col("slice") < F.col("last"), F.lit(False)).cast("long"))
     within = Window.partitionBy("source", "slice").orderBy("key", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
     middle = F.col("before") + F.sum("size").over(within) - F.col("size") / 2

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crowdsense.config import run_dir, shared_dir
+from crowdsense.config import run_dir, saved
 
 ASCII_SPACE = r"[\x20\x09-\x0D]"
 
@@ -18,16 +18,6 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def saved(df: DataFrame) -> DataFrame:
-    """``df`` computed once into the cluster's shared checkpoint folder, so
-    that later steps, and retries after a lost executor, start from there."""
-    spark = df.sparkSession
-    folder = shared_dir(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(folder)
-    return df.checkpoint()
-
-
 def stored(df: DataFrame) -> DataFrame:
     """As ``saved``, for many rows of repeating values: a Parquet table in the
     shared folder takes a fraction of a checkpoint's space."""

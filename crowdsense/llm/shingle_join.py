@@ -33,10 +33,10 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crowdsense.llm.components import connected_components
 from crowdsense.llm.shared import map_batches, saved, texts_of
 from crowdsense.llm.sketch import hit_cells, seen, size_for
 from crowdsense.llm.words import Rolling, WordHash, Words, mix, words_of
+from crowdsense.operators.components import connected_components
 
 SHINGLE = 5
 PERCENT = 80

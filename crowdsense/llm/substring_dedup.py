@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from crowdsense.llm.shared import text_bytes, texts_of
 from crowdsense.llm.sketch import hit_cells, seen, size_for
-from crowdsense.llm.words import Rolling, WordHash, Words, words_of
+from crowdsense.llm.words import Rolling, WordHash, Words, mix, words_of
 
 WIDTH = 50
 GRAM = 32
@@ -92,7 +92,11 @@ def _candidates(batch: pa.RecordBatch, bits: np.ndarray, width: int) -> Iterator
     one, two, doc, place, settled, group = (x[order] for x in (one, two, doc, place, settled, np.cumsum(new_window)))
     new_row = np.r_[True, (doc[1:] != doc[:-1]) | (settled[1:] != settled[:-1]) | (~settled[1:] & (group[1:] != group[:-1]))]
     first = np.flatnonzero(new_row)
-    columns = [pa.array(one[first].view(np.int64)), pa.array(two[first].view(np.int64)), pa.array(doc[first]), pa.array(settled[first])]
+    # Settled rows go by document, or a common window would bring them all to one task.
+    one, two, doc, settled = one[first], two[first], doc[first], settled[first]
+    of_doc = mix(doc.astype(np.uint64))
+    one, two = np.where(settled, of_doc, one), np.where(settled, mix(~of_doc), two)
+    columns = [pa.array(one.view(np.int64)), pa.array(two.view(np.int64)), pa.array(doc), pa.array(settled)]
     yield pa.RecordBatch.from_arrays([*columns, _runs(place, first, width)], ["h1", "h2", "doc_id", "settled", "runs"])
 
 

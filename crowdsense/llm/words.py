@@ -9,6 +9,7 @@ whatever the batch holds.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -16,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 1 << 18
+LONG_WORD = 256  # bytes from which patterns of letters could make sums of powers collide
 
 # White space of the ASCII range: space, tab, newline, vertical tab, form feed, return.
 _SPACE = np.zeros(256, bool)
@@ -77,10 +79,15 @@ class WordHash:
         self._byte = mix(np.arange(1, 257, dtype=np.uint64) + np.uint64(1000 * (seed + 1)))
         if lower:
             self._byte[65:91] = self._byte[97:123]
-        self._rolling = Rolling(seed)
+        self._rolling, self._lower, self._salt = Rolling(seed), lower, seed.to_bytes(8, "little")
 
     def __call__(self, words: Words) -> np.ndarray:
-        return self._rolling.runs(self._byte[words.data], words.start, words.end)
+        hashes = self._rolling.runs(self._byte[words.data], words.start, words.end)
+        for i in np.flatnonzero(words.end - words.start >= LONG_WORD):
+            word = words.data[words.start[i]:words.end[i]].tobytes()
+            digest = hashlib.blake2b(word.lower() if self._lower else word, digest_size=8, salt=self._salt).digest()
+            hashes[i] = int.from_bytes(digest, "little")
+        return hashes
 
 
 @dataclass

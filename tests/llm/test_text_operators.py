@@ -14,8 +14,8 @@ import pytest
 
 import corpus_pipeline
 from crowdsense.llm import chat, decontamination, exact_dedup, language_id, license_scan, mixing, packing, shingle_join, substring_dedup, toxicity
-from crowdsense.llm.components import connected_components
-from crowdsense.llm.words import words_of
+from crowdsense.llm.words import WordHash, words_of
+from crowdsense.operators.components import connected_components
 
 ODD = [(900, None), (901, ""), (902, " \t\n\x0b"), (903, "one"), (904, "one"), (905, "x" * 5000)]
 
@@ -165,6 +165,22 @@ def test_license_phrases_and_notices(spark):
     assert got[900] == got[901] == (0, 0, None, None, "", "", 0.0)
 
 
+def test_license_phrases_and_blocks_against_plain_search(spark):
+    """Invented texts of few words, so that phrases turn up often."""
+    rng, words = random.Random(11), "gnu general public license mit apache cc by GNU License other".split()
+    docs = [(i, rng.choice([" ", "-"]).join(rng.choices(words, k=rng.randrange(1, 150)))) for i in range(60)]
+    docs += [(100 + i, "x " * (7 * i) + t.text + " y" * i) for i, t in enumerate(license_scan.NOTICES)]
+    blocks = license_scan.find_license_blocks(frame(spark, docs)).collect()
+    got = {r.doc_id: r for r in license_scan.scan_licenses(frame(spark, docs)).collect()}
+    for i, text in docs:
+        said = re.findall(r"[a-z0-9]+", text.lower())
+        found = [(at, t.label) for t in license_scan.PHRASES for at in range(len(said)) if said[at:at + len(t.text.split())] == t.text.split()]
+        assert got[i].n_base == len(found) and got[i].base_labels == ",".join(sorted({label for _, label in found}))
+        assert sorted((b.start + at, b.label) for b in blocks if b.doc_id == i and b.phrase for at in b.places) == sorted(found)
+    for i, notice in enumerate(license_scan.NOTICES):
+        assert max(b.share for b in blocks if b.doc_id == 100 + i and b.label == notice.label) == 1
+
+
 def test_packed_rows_give_every_text_back(spark, texts):
     rows = packing.pack_documents(frame(spark, texts), row_tokens=64).collect()
     assert packing.unpack(rows) == {i: t for i, t in texts if t}
@@ -239,14 +255,82 @@ def test_speakers_are_recovered(spark):
         for turn in range(4):
             said = prose(rng, 6 + 20 * (turn % 2)).split(" ", 1)
             marker = "" if rng.random() < 0.05 else names[turn % 2] + ": "
-            lines += [("assistant" if turn % 2 else "user", True, marker + said[0]), ("assistant" if turn % 2 else "user", False, said[1])]
-        rows.append((i, lines, "\n".join(line for _, _, line in lines)))
-    data = spark.createDataFrame(rows, "conv_id long, lines array<struct<role:string,begins:boolean,line:string>>, transcript string")
+            role = "assistant" if turn % 2 else "user"
+            lines += [(role, True, bool(marker), marker + said[0]), (role, False, False, ("Note: " if i % 3 else "") + said[1])]
+        rows.append((i, lines, "\n".join(line for *_, line in lines)))
+    data = spark.createDataFrame(rows, "conv_id long, lines array<struct<role:string,begins:boolean,marked:boolean,line:string>>, transcript string")
     speakers = chat.learn_speakers(data.where("conv_id < 150"))
     odd = spark.createDataFrame([(900, None), (901, ""), (902, "hello")], "conv_id long, transcript string")
     got = {r.conv_id: r for r in chat.parse_transcripts(data.select("conv_id", "transcript").union(odd), speakers).collect()}
     right = [[t.role for t in got[i].turns] == ["user", "assistant"] * 2 for i in range(150, 200)]
     assert np.mean(right) > 0.8 and got[900].turns == [] == got[901].turns and len(got[902].turns) == 1
+    # Nothing is lost but the speaker markers, also where a turn opens with another word and a colon.
+    for i, _, transcript in rows:
+        assert " ".join(t.text for t in got[i].turns).split() == re.sub(r"(?m)^(User|Bot|Q|A): ", "", transcript).split()
+    assert speakers.names == {"user", "bot", "q", "a"}
+    opening = "User: hello\nhow are you on this day\nBot: well\n" + "word " * 25 + "\nUser: Note: the\nboiler is cold again this week"
+    assert speakers.turns(opening)[-1] == ("user", "Note: the\nboiler is cold again this week")
+
+
+def test_rare_speaker_names_are_stripped(spark, monkeypatch):
+    """Invented: every chat has speakers of its own."""
+    monkeypatch.setattr(chat, "MOST_MARKERS", 3)
+    rng, rows = random.Random(7), []
+    for i in range(60):
+        names = ["".join(rng.choices("abcdefgh", k=9)) for _ in "ab"]
+        rows.append((i, [(role, True, True, f"{name}: {prose(rng, n)}") for name, role, n in zip(names * 2, ("user", "assistant") * 2, (5, 40) * 2, strict=True)]))
+    speakers = chat.learn_speakers(spark.createDataFrame(rows, "conv_id long, lines array<struct<role:string,begins:boolean,marked:boolean,line:string>>"))
+    assert chat.RARE in speakers.names and len(speakers.marks) <= 4
+    assert speakers.turns("zoe: one two\nyan: " + "word " * 40)[0] == ("user", "one two")
+
+
+def test_most_likely_states_against_all_paths():
+    draw = np.random.default_rng(3)
+    for _ in range(20):
+        first, step, score = draw.normal(size=4), draw.normal(size=(4, 4)), draw.normal(size=(5, 4))
+        model = chat.Speakers(["a", "b"], first, step, {}, {}, (np.zeros(4),) * 2)
+        total = {path: first[path[0]] + sum(step[a, b] for a, b in zip(path, path[1:])) + sum(score[i, s] for i, s in enumerate(path)) for path in product(range(4), repeat=5)}
+        assert tuple(model.states(score)) == max(total, key=total.get)
+
+
+def test_nothing_to_learn_from(spark):
+    texts = spark.createDataFrame([*ODD, (1, "User: hello\nBot: yes")], "doc_id long, text string")
+    none = language_id.learn_languages(texts.selectExpr("doc_id", "text", "cast(null as string) as lang"))
+    assert {tuple(r)[1:] for r in language_id.identify_languages(texts, none).collect()} == {("und", 0.0)}
+    speakers = chat.learn_speakers(spark.createDataFrame([], "lines array<struct<role:string,begins:boolean,marked:boolean,line:string>>"))
+    assert speakers.turns("User: hello\nBot: yes") == [("unknown", "User: hello\nBot: yes")]
+
+
+def test_patterns_of_two_letters_hash_apart():
+    """Made up so that sums of powers are equal under every base."""
+    bits = [bin(i).count("1") % 2 for i in range(2048)]
+    one, other = ("".join("ab"[b ^ flip] for b in bits) for flip in (0, 1))
+    (words,) = words_of(pa.array([f"{one} {other} {one} {one.upper()}"]))
+    for seed in range(3):
+        a, b, again, upper = WordHash(seed)(words)
+        assert a == again and len({a, b, upper}) == 3
+        assert len(set(WordHash(seed, lower=True)(words))) == 2
+
+
+def test_toxicity_gradients_against_differences():
+    draw = np.random.default_rng(5)
+    network = toxicity.Network.fresh()
+    network.weights = {k: (v + draw.normal(0, 0.3, v.shape)).astype(np.float64) for k, v in network.weights.items()}
+    x, y = draw.normal(size=(6, 4, toxicity.INPUTS)), np.array([0, 1, 1, 0])
+
+    def loss():
+        z = network.logits(x)
+        return np.mean(np.logaddexp(0, z) - y * z)
+
+    for name, grad in network.gradients(x, y).items():
+        weight = network.weights[name]
+        for place in [tuple(draw.integers(n) for n in weight.shape) for _ in range(4)]:
+            kept, sides = weight[place], []
+            for change in (1e-3, -1e-3):
+                weight[place] = kept + change
+                sides.append(loss())
+            weight[place] = kept
+            assert grad[place] == pytest.approx((sides[0] - sides[1]) / 2e-3, abs=2e-4), name
 
 
 def test_empty_tables(spark):
