@@ -1,19 +1,26 @@
 """Helpers shared by the streaming jobs: triggers, and versioned tables that
 ``foreachBatch`` writers add to and may safely repeat.
 
-A version is a folder ``v=<batch id>-<attempt>``; it counts once Spark's
-``_SUCCESS`` marker is in it. A batch whose version is already complete is
-not written again, and an interrupted attempt is simply never read, so
-nothing is ever overwritten or deleted."""
+A version is a folder named after its batch id and attempt; it counts once
+Spark's ``_SUCCESS`` marker is in it. A batch whose version is already complete
+is not written again, and an interrupted attempt is simply never read, so
+nothing is ever overwritten or deleted.
+
+Versions lie under ``_versions``, which Spark's readers skip, so that whoever
+reads the table's folder itself never gets superseded rows. The twelve digits
+of a batch id make four levels of folders; the newest version is found from the
+top, listing at most a thousand names a level, however many came before."""
 
 from __future__ import annotations
 
 import uuid
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-VERSION_PREFIX = "v="
+VERSIONS = "_versions"
 
 DISK_STATE = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -65,24 +72,26 @@ def drain(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
+def _number_folder(table: str, batch_id: int) -> str:
+    digits = f"{batch_id:012d}"
+    return "/".join([table.rstrip("/"), VERSIONS, *(digits[i:i + 3] for i in range(0, 12, 3))])
+
+
 def version_path(table: str, batch_id: int) -> str:
     """A fresh attempt folder for version ``batch_id`` of ``table``."""
-    return f"{table.rstrip('/')}/{VERSION_PREFIX}{batch_id:012d}-{uuid.uuid4().hex[:12]}"
+    return f"{_number_folder(table, batch_id)}/attempt-{uuid.uuid4().hex[:12]}"
 
 
 def version_number(path: str) -> int:
-    """The batch id of a version folder (a path or a bare folder name)."""
-    name = path.rstrip("/").rsplit("/", 1)[-1]
-    return int(name[len(VERSION_PREFIX):].split("-", 1)[0])
+    """The batch id of a version's path."""
+    return int("".join(path.rstrip("/").split("/")[-5:-1]))
 
 
 def write_version(df: DataFrame, table: str, batch_id: int, fmt: str = "parquet") -> None:
     """Write version ``batch_id`` of a table, unless a complete one exists:
     a replayed batch then leaves the table as it was."""
-    spark = df.sparkSession
-    if any(version_number(v) == batch_id for v in committed_versions(spark, table)):
-        return
-    df.write.mode("errorifexists").format(fmt).save(version_path(table, batch_id))
+    if find_version(df.sparkSession, table, batch_id) is None:
+        df.write.mode("errorifexists").format(fmt).save(version_path(table, batch_id))
 
 
 def _fs(spark: SparkSession, path: str):
@@ -96,25 +105,41 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def committed_versions(spark: SparkSession, table: str) -> list[str]:
-    """Complete version folders of ``table``, oldest first; one per version
-    number (the first complete attempt)."""
-    hpath, fs = _fs(spark, table)
-    if not fs.exists(hpath):
-        return []
-    found: dict[int, str] = {}
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(VERSION_PREFIX):
-            if fs.exists(status.getPath().suffix("/_SUCCESS")):
-                number = version_number(name)
-                found[number] = min(found.get(number, name), name)
-    return [f"{table.rstrip('/')}/{found[n]}" for n in sorted(found)]
+def _names(spark: SparkSession, folder: str) -> list[str]:
+    """Names in a folder, sorted; none if it doesn't exist."""
+    hpath, fs = _fs(spark, folder)
+    return sorted(status.getPath().getName() for status in fs.listStatus(hpath)) if fs.exists(hpath) else []
+
+
+def find_version(spark: SparkSession, table: str, batch_id: int) -> str | None:
+    """The first complete attempt at version ``batch_id``, if there is one."""
+    folder = _number_folder(table, batch_id)
+    attempts = (f"{folder}/{name}" for name in _names(spark, folder))
+    return next((path for path in attempts if path_exists(spark, f"{path}/_SUCCESS")), None)
+
+
+def newest_versions(spark: SparkSession, table: str) -> Iterator[str]:
+    """Complete versions of ``table``, newest first, looked up one by one."""
+
+    def numbers(folder: str, digits: str = "") -> Iterator[int]:
+        if len(digits) == 12:
+            yield int(digits)
+            return
+        for name in reversed(_names(spark, folder)):
+            yield from numbers(f"{folder}/{name}", digits + name)
+
+    found = (find_version(spark, table, number) for number in numbers(f"{table.rstrip('/')}/{VERSIONS}"))
+    return (path for path in found if path)
 
 
 def latest_version(spark: SparkSession, table: str) -> str | None:
-    versions = committed_versions(spark, table)
-    return versions[-1] if versions else None
+    return next(newest_versions(spark, table), None)
+
+
+def committed_versions(spark: SparkSession, table: str) -> list[str]:
+    """All complete versions of ``table``, oldest first, for tables of which
+    each version is a part."""
+    return list(newest_versions(spark, table))[::-1]
 
 
 def read_latest(spark: SparkSession, table: str, fmt: str = "parquet") -> DataFrame:

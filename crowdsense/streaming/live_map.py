@@ -10,12 +10,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DateType, StructField, StructType
 
 from crowdsense.config import LOOKBACK_SECONDS, REFRESH_EVERY
 from crowdsense.operators.heatmap import heat_map
 from crowdsense.operators.points import POINT_COLUMNS, latest_state, recent_points, status_board
 from crowdsense.schemas import POINT
-from crowdsense.streaming.common import committed_versions, path_exists, version_number, with_trigger, write_version
+from crowdsense.streaming.common import find_version, latest_version, newest_versions, path_exists, version_number, with_trigger, write_version
 
 
 def utc_now() -> dt.datetime:
@@ -35,10 +36,9 @@ def refresh_live_map(
 
 
 def _read_store(spark: SparkSession, store: str) -> DataFrame:
-    """The live points store; empty (with its schema) before the first load."""
-    if path_exists(spark, store):
-        return spark.read.parquet(store)
-    return spark.createDataFrame([], POINT.add("date", "date"))
+    """The live points store; empty before the first load, and while that runs."""
+    schema = StructType([*POINT.fields, StructField("date", DateType())])
+    return spark.read.schema(schema).parquet(store) if path_exists(spark, store) else spark.createDataFrame([], schema)
 
 
 def stream_live_map(
@@ -70,8 +70,8 @@ def stream_live_map(
     loader = points.writeStream.foreachBatch(load).option("checkpointLocation", f"{checkpoint}/load")
     if every is None:
         loader.trigger(availableNow=True).start().awaitTermination()
-        done = committed_versions(spark, f"{out}/cells")
-        version = version_number(done[-1]) + 1 if done else 0
+        done = latest_version(spark, f"{out}/cells")
+        version = version_number(done) + 1 if done else 0
         refresh_live_map(spark, store, out, clock(), version, lookback_seconds)
         return []
 
@@ -85,9 +85,8 @@ def stream_live_map(
 
 def read_live_map(spark: SparkSession, out: str) -> tuple[DataFrame, DataFrame]:
     """The newest complete refresh: (cells, board), both of the same version."""
-    cells = {version_number(v): v for v in committed_versions(spark, f"{out}/cells")}
-    board = {version_number(v): v for v in committed_versions(spark, f"{out}/board")}
-    both = sorted(set(cells) & set(board))
-    if not both:
-        raise FileNotFoundError(f"no complete refresh under {out}")
-    return spark.read.parquet(cells[both[-1]]), spark.read.parquet(board[both[-1]])
+    for cells in newest_versions(spark, f"{out}/cells"):
+        board = find_version(spark, f"{out}/board", version_number(cells))
+        if board:
+            return spark.read.parquet(cells), spark.read.parquet(board)
+    raise FileNotFoundError(f"no complete refresh under {out}")

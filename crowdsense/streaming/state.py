@@ -15,7 +15,7 @@ from crowdsense.operators.points import STATE_COLUMNS, latest_state
 from crowdsense.operators.stats import order_key
 from crowdsense.schemas import REPORT
 from crowdsense.streaming.common import (
-    committed_versions,
+    newest_versions,
     read_latest,
     settle_copies,
     start_stream,
@@ -157,8 +157,7 @@ def stream_drone_statistics(
 
 
 def _previous_version(spark: SparkSession, table: str, batch_id: int) -> str | None:
-    earlier = [v for v in committed_versions(spark, table) if version_number(v) < batch_id]
-    return earlier[-1] if earlier else None
+    return next((v for v in newest_versions(spark, table) if version_number(v) < batch_id), None)
 
 
 def read_stream_stats(spark: SparkSession, stats_table: str) -> DataFrame:

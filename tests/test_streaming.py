@@ -4,6 +4,7 @@ and a restart from the checkpoint neither loses nor repeats anything."""
 import datetime as dt
 import json
 import os
+import time
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -211,6 +212,47 @@ def test_replayed_version_write_is_harmless(spark, scratch):
     assert sorted(read_latest(spark, f"{scratch}/t").collect()) == sorted(df.collect())
 
 
+def test_newest_version_is_found_without_the_others(spark, scratch, monkeypatch):
+    from crowdsense.streaming import common
+
+    table = f"{scratch}/t"
+    for number in [*range(0, 5000, 250), 1_000_000_007]:
+        os.makedirs(common.version_path(table, number))
+    for number in (999, 4100, 4999):
+        write = spark.range(number, number + 1)
+        common.write_version(write, table, number)
+    looked = []
+    monkeypatch.setattr(common, "_names", lambda spark, folder, list_names=common._names: looked.append(folder) or list_names(spark, folder))
+    assert [r.id for r in common.read_latest(spark, table).collect()] == [4999]  # the largest number was never completed
+    assert len(looked) <= 10
+    assert [common.version_number(v) for v in common.committed_versions(spark, table)] == [999, 4100, 4999]
+    assert spark.read.schema("id long").parquet(table).collect() == []  # nobody reads superseded rows by accident
+
+
+def test_live_map_refreshes_on_its_own(spark, scratch):
+    """Two ticks without a new point in between, each at its own instant."""
+    folder, out = f"{scratch}/points", f"{scratch}/map"
+    os.makedirs(folder)
+    rows, asked = _points_files(spark, folder), []
+
+    def clock():
+        asked.append(dt.datetime(2024, 3, 1, 12, 30 + len(asked), 0))
+        return asked[-1]
+
+    queries = SL.stream_live_map(spark, parquet_stream(spark, folder), f"{scratch}/store", out, f"{scratch}/ck", clock=clock, every="1 second")
+    try:
+        queries[0].processAllAvailable()
+        loaded, end = len(asked), time.monotonic() + 60
+        while len(asked) < loaded + 3 and time.monotonic() < end:
+            time.sleep(0.2)
+    finally:
+        for query in queries:
+            query.stop()
+    assert len(asked) >= loaded + 3 and all(query.exception() is None for query in queries)
+    cells, _ = SL.read_live_map(spark, out)
+    assert same_rows(cells, heat_map(recent_points(spark.createDataFrame(rows, POINT), asked[-2])))
+
+
 def test_copies_in_different_batches_are_settled_in_the_stream(spark, scratch, topic):
     # A second export of an alerting report, in a file of its own.
     write_messages(topic, "e", [(0, GOLDEN[1][0], report_json(GOLDEN[1]))])
