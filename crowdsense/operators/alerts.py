@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from crowdsense.config import DENSITY_THRESHOLD
 from crowdsense.functions.geo import sector
 
-SECTORS = ("1", "2", "3", "4")
+REPORTED = ["id", "timestamp", "lat", "lon", "nbPeople", "surface", "speed", "battery", "temperature"]
 
 
 def density(people: str = "nbPeople", surface: str = "surface") -> Column:
@@ -61,16 +61,30 @@ def usable_alerts(decoded_alerts: DataFrame) -> DataFrame:
 
 
 def route_alerts(alerts: DataFrame, routes: DataFrame) -> DataFrame:
-    """Each alert with its sector's channel; alerts whose sector has no
-    channel are dropped.
+    """Each alert once for every channel of its sector; alerts whose sector
+    has no channel are dropped.
 
     Alerts fall in four sectors, so a shuffle join would put each sector in
-    one task. Only those sectors' routes are kept, at most one row for each,
-    and these are broadcast.
+    one task. The channels of a sector are gathered in one row, and Spark
+    broadcasts these four rows.
     """
-    known = F.col("destination").isNotNull() & F.col("sector").isin(*SECTORS)
-    channels = routes.where(known).groupBy("sector").agg(F.min("destination").alias("destination"))
-    return alerts.join(F.broadcast(channels), "sector", "inner")
+    channels = routes.where("destination is not null").groupBy("sector").agg(F.collect_set("destination").alias("destinations"))
+    routed = alerts.join(channels.where(F.col("sector").isin("1", "2", "3", "4")).hint("broadcast"), "sector", "inner")
+    return routed.withColumn("destination", F.explode("destinations")).drop("destinations")
+
+
+def audit_alerts(reports: DataFrame, alerts: DataFrame, threshold: float = DENSITY_THRESHOLD) -> DataFrame:
+    """Alerts that are missing, repeated or unexplained: every set of reported
+    values for which the alert topic holds another number of alerts (found)
+    than dangerous reports call for (expected).
+
+    An alert answers a report if all nine reported values agree, null with
+    null. ``reports`` has each message once; each alert counts.
+    """
+    called = detect_alerts(with_density(reports), threshold).select(*REPORTED, F.lit(1).alias("expected"), F.lit(0).alias("found"))
+    sent = alerts.select(*REPORTED, F.lit(0).alias("expected"), F.lit(1).alias("found"))
+    both = called.union(sent).groupBy(*REPORTED).agg(F.sum("expected").alias("expected"), F.sum("found").alias("found"))
+    return both.where("expected <> found")
 
 
 def fan_out_alerts(alerts: DataFrame, recipients: DataFrame) -> DataFrame:

@@ -44,6 +44,16 @@ def archive_reports(archive: DataFrame, settle: bool = True) -> DataFrame:
     return one_per_message(rows) if settle else rows
 
 
+def repair_archive(archive: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(reports, unreadable lines) of an archive to which repeated runs may
+    have appended the same messages: each report once, as archived, with
+    ``day``, the UTC date of its event time or null. Repairing it again
+    changes nothing."""
+    rows = archive.select(*ARCHIVE_LINE_COLUMNS)
+    known = one_per_message(rows.where("seq is not null"))
+    return known.withColumn("day", F.to_date(event_time("timestamp"))), rows.where("seq is null")
+
+
 def publish_reports(archive: DataFrame) -> DataFrame:
     """Archived reports as report messages: a random UUID key and the report
     as JSON with the clock in wire format. Reports without an id or a

@@ -49,6 +49,13 @@ def in_box() -> Column:
     return F.col("lat").between(LAT_MIN, LAT_MAX) & F.col("lon").between(LON_MIN, LON_MAX)
 
 
+def area_cell(cell: float = HEAT_CELL) -> list[Column]:
+    """cx and cy of the map cell of a position in the monitored box; one on
+    the box's edge belongs to the cell next to it."""
+    return [F.greatest(F.lit(lo), F.least(F.lit(hi), cell_index(c, cell))).cast("bigint").alias(name)
+            for c, name, (lo, hi) in (("lon", "cx", AREA_CX), ("lat", "cy", AREA_CY))]
+
+
 def drone_flights(reports: DataFrame, pause: int = FLIGHT_PAUSE) -> DataFrame:
     """Reports (seq, id, event_time, lat, lon, battery) of each drone split
     where more than ``pause`` seconds pass without one: when each flight began
@@ -114,9 +121,7 @@ def coverage_gaps(reports: DataFrame, cell: float = HEAT_CELL) -> DataFrame:
     cell next to it. Without any reports the stretches are null."""
     place = ["cx", "cy"]
     reports = reports.dropna(subset=["event_time", "lat", "lon"]).withColumn("t", F.unix_seconds("event_time"))
-    nearest = [F.greatest(F.lit(lo), F.least(F.lit(hi), cell_index(c, cell))).cast("bigint").alias(name)
-               for c, name, (lo, hi) in (("lon", "cx", AREA_CX), ("lat", "cy", AREA_CY))]
-    visits = reports.where(in_box()).select(*nearest, "t").groupBy(*place, "t").agg(F.count("*").alias("n"))
+    visits = reports.where(in_box()).select(*area_cell(cell), "t").groupBy(*place, "t").agg(F.count("*").alias("n"))
     between = neighbours(visits, place, F.expr("t div 3600"), ["t"]).where("before is not null")
     # Longest first, then earliest, is the order of (length, -start).
     longest = between.groupBy(*place).agg(F.max(F.expr("struct(after.t - before.t as length, -before.t as start)")).alias("inner"))

@@ -13,7 +13,7 @@ from crowdsense.plans.sql_common import archive_reports_sql, decoded_reports_sql
 from crowdsense.sources.tables import read_archive, read_messages, table_path
 
 
-def _archived(spark: SparkSession, tables_dir: str, *columns: str, where: str = "true") -> DataFrame:
+def archived(spark: SparkSession, tables_dir: str, *columns: str, where: str = "true") -> DataFrame:
     """Archived reports, each once. Only these columns are shuffled."""
     use_utc(spark)
     rows = archive_reports(read_archive(spark, table_path(tables_dir, "report_archive")), settle=False)
@@ -23,7 +23,7 @@ def _archived(spark: SparkSession, tables_dir: str, *columns: str, where: str =
 def crowd_incidents(spark: SparkSession, tables_dir: str, threshold: float = DENSITY_THRESHOLD) -> DataFrame:
     """Dangerous reports from one place joined into incidents, so that each
     crowd is reviewed once instead of alert by alert."""
-    alerts = _archived(spark, tables_dir, "id", "event_time", "lat", "lon", "density", where=f"density > {threshold}")
+    alerts = archived(spark, tables_dir, "id", "event_time", "lat", "lon", "density", where=f"density > {threshold}")
     return fleet.crowd_incidents(alerts)
 
 
@@ -44,7 +44,7 @@ FROM numbered GROUP BY cx, cy, incident
 def drone_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flight log of the fleet from the archive, for planning and upkeep."""
     columns = "id", "event_time", "lat", "lon", "battery"
-    return fleet.drone_flights(_archived(spark, tables_dir, *columns, where="id is not null and event_time is not null"))
+    return fleet.drone_flights(archived(spark, tables_dir, *columns, where="id is not null and event_time is not null"))
 
 
 DRONE_FLIGHTS_SQL = f"""
@@ -85,7 +85,7 @@ FROM (
 
 def archive_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report messages that never reached the archive, as offset ranges."""
-    return fleet.archive_gaps(_archived(spark, tables_dir, "event_time"))
+    return fleet.archive_gaps(archived(spark, tables_dir, "event_time"))
 
 
 ARCHIVE_GAPS_SQL = f"""
@@ -101,7 +101,7 @@ WHERE seq - before > 1
 def coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Blind spots of the monitored area: the longest time nobody watched
     each map cell."""
-    return fleet.coverage_gaps(_archived(spark, tables_dir, "event_time", "lat", "lon"))
+    return fleet.coverage_gaps(archived(spark, tables_dir, "event_time", "lat", "lon"))
 
 
 COVERAGE_GAPS_SQL = f"""

@@ -22,6 +22,11 @@ def append_archive(lines: DataFrame, archive_dir: str) -> str:
     return target
 
 
+def write_archive_days(reports: DataFrame, target: str) -> None:
+    """Write repaired archive reports to a new folder, split by ``day``."""
+    reports.hint("rebalance", "day").write.partitionBy("day").parquet(target)
+
+
 def write_points(points: DataFrame, store: str, mode: str = "append") -> None:
     """Write points partitioned by the UTC date of their time, so readers of a
     time range skip other dates without opening them. Rows are first gathered
