@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crowdsense.config import HEAT_CELL, LAT_MAX, LAT_MIN, LON_MAX, LON_MIN, SEQ_STRIDE
+from crowdsense.config import HEAT_CELL, LAT_MAX, LAT_MIN, LON_MAX, LON_MIN, SEQ_STRIDE, saved
 from crowdsense.functions.geo import cell_index
 from crowdsense.operators.messages import decode_envelope, one_per_message
 from crowdsense.operators.sequences import neighbours, with_piece, with_session
@@ -86,8 +86,9 @@ def report_lateness(messages: DataFrame) -> DataFrame:
     lies behind the newest report of its drone that had arrived by then.
     Messages arrive by send time, then seq; copies of one count once."""
     decoded = decode_envelope(messages.withColumnRenamed("timestamp", "arrived"), REPORT, keep=("arrived",))
-    arrivals = one_per_message(decoded.where("id is not null and event_time is not null").select("seq", "id", "arrived", "event_time"))
-    arrivals = arrivals.withColumn("hour", F.date_trunc("hour", "arrived"))
+    # Saved before anything is filtered, so that each message is decoded just once.
+    arrivals = saved(one_per_message(decoded.select("seq", "id", "arrived", "event_time")))
+    arrivals = arrivals.where("id is not null and event_time is not null").withColumn("hour", F.date_trunc("hour", "arrived"))
     newest = F.max("event_time").over(Window.partitionBy("id", "hour").orderBy("arrived", "seq"))
     # Earlier hours count with their newest report alone.
     earlier = F.max("newest").over(Window.partitionBy("id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1))

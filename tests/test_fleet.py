@@ -76,6 +76,11 @@ def test_lateness_is_carried_over_hours_and_ignores_row_order(spark):
         assert [r.late_seconds for r in sorted(got.collect())] == [0, 60, 0, 7170]
 
 
+def test_lateness_decodes_each_message_once(spark):
+    rows = messages(spark, [report_json((0, 3, "01/02/24 10:00:00", 48.8, 2.3, 1, 1, 1, 1, 1))])
+    assert fleet.report_lateness(rows)._jdf.queryExecution().executedPlan().toString().count("from_json") <= 1
+
+
 def test_gaps_within_and_between_slices_of_offsets(spark):
     offsets = [5, 6, 9, 999_999, 1_000_000, 3_500_000]
     rows = [(2 * 10**12 + o, at(o % 100)) for o in offsets] + [(2 * 10**12 + 9, at(9)), (3 * 10**12, None), (None, at(0))]
