@@ -19,7 +19,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     Each round, every id takes the name of the neighbour (or itself) that
     comes first in an order drawn anew for the round, and links are rewritten
     to the new names. The names left shrink by a constant factor on average,
-    so long chains take few rounds. Links stay distributed throughout.
+    so long chains take few rounds. Links stay distributed throughout: names
+    are merged in, never broadcast, since a broadcast has to fit the driver.
     """
     edges = saved(links.where("a is not null and b is not null").select("a", "b").distinct())
     names = edges.select(F.col("a").alias("id")).union(edges.select("b")).distinct().select("id", F.col("id").alias("name"))
@@ -33,9 +34,9 @@ def connected_components(links: DataFrame) -> DataFrame:
             both.groupBy(F.col("a").alias("name")).agg(F.min(_drawn("b", turn)).alias("best"))
             .select("name", F.least("best", _drawn("name", turn))["id"].alias("to"))
         )
-        names = saved(names.join(step, "name", "left").select("id", F.coalesce("to", "name").alias("name")))
-        renamed = edges.join(step.toDF("a", "a2"), "a").join(step.toDF("b", "b2"), "b")
+        names = saved(names.join(step.hint("merge"), "name", "left").select("id", F.coalesce("to", "name").alias("name")))
+        renamed = edges.join(step.toDF("a", "a2").hint("merge"), "a").join(step.toDF("b", "b2").hint("merge"), "b")
         edges = saved(renamed.select(F.least("a2", "b2").alias("a"), F.greatest("a2", "b2").alias("b")).distinct())
         turn += 1
     smallest = names.groupBy("name").agg(F.min("id").alias("component"))
-    return names.join(smallest, "name").select("id", "component")
+    return names.join(smallest.hint("merge"), "name").select("id", "component")

@@ -21,6 +21,22 @@ SQUARE = 0.0005  # degrees; the monitored box has about 31,000 of them
 STARTS = 16  # of the search for posts; the best result counts
 
 
+def _joined_within(links: pd.DataFrame) -> pd.DataFrame:
+    """Every incident ``n`` in one hour's ``links`` with one name, ``part``,
+    for all that reach each other."""
+    ids, ends = np.unique(links[["a", "b"]].to_numpy().T, return_inverse=True)
+    above = list(range(len(ids)))
+
+    def top(i: int) -> int:
+        while above[i] != i:
+            above[i] = i = above[above[i]]
+        return i
+
+    for a, b in ends.reshape(2, -1).T.tolist():
+        above[top(a)] = top(b)
+    return pd.DataFrame({"n": ids, "part": ids[[top(i) for i in range(len(ids))]]})
+
+
 def crowd_spread(incidents: DataFrame, quiet: int = INCIDENT_QUIET) -> DataFrame:
     """Incidents (cx, cy, started, ended, alerts, peak_density) joined into
     crowds: two touch if their cells share a side or a corner and the later
@@ -28,22 +44,32 @@ def crowd_spread(incidents: DataFrame, quiet: int = INCIDENT_QUIET) -> DataFrame
     touching incidents is one crowd, named after its earliest incident.
 
     Incidents meet by cell and hour. Those of one cell lie apart in time, so
-    no more pairs touch than there are incidents in the cells around.
+    no more pairs touch than there are incidents in the cells around. For the
+    same reason few start in one hour: these are joined first, in one task an
+    hour, and only what is left of them is followed from hour to hour. No join
+    of incidents is a broadcast, which would have to fit the driver.
     """
-    incidents = saved(incidents.withColumn("incident", F.struct("started", "cx", "cy")))
-    since, until = F.unix_seconds("started"), F.unix_seconds("ended") + quiet
-    hours = F.explode(F.expr(f"sequence(unix_seconds(started) div 3600, (unix_seconds(ended) + {quiet}) div 3600)"))
-    first = incidents.select("cx", "cy", F.col("incident").alias("a"), since.alias("since"), until.alias("until"), hours.alias("hour"))
+    hour = F.expr("unix_seconds(started) div 3600").alias("hour")
+    incidents = saved(incidents.select("*", F.monotonically_increasing_id().alias("n"), hour))
+    since, until = F.unix_seconds("started").alias("since"), (F.unix_seconds("ended") + quiet).alias("until")
+    hours = F.explode(F.expr(f"sequence(hour, (unix_seconds(ended) + {quiet}) div 3600)")).alias("hour")
+    first = incidents.select("cx", "cy", F.col("n").alias("a"), F.col("hour").alias("began"), since, until, hours)
     around = F.expr("inline(transform(sequence(0, 8), i -> struct(cx + i div 3 - 1 as cx, cy + i % 3 - 1 as cy)))")
-    then = incidents.select(F.col("incident").alias("b"), since.alias("start"), F.expr("unix_seconds(started) div 3600 as hour"), around)
-    links = first.join(then, ["cx", "cy", "hour"]).where("since <= start and start <= until and a <> b").select("a", "b")
-    crowds = connected_components(links).withColumnRenamed("id", "incident")
+    then = incidents.select(F.col("n").alias("b"), F.unix_seconds("started").alias("start"), "hour", around)
+    links = first.join(then.hint("merge"), ["cx", "cy", "hour"]).where("since <= start and start <= until and a <> b")
+    links = saved(links.select("a", "b", "began", "hour"))
+
+    within = links.where("began = hour").groupBy("hour").applyInPandas(_joined_within, "n long, part long")
+    incidents = saved(incidents.join(within.hint("merge"), "n", "left").withColumn("part", F.coalesce("part", "n")))
+    a, b = (incidents.select(F.col("n").alias(end), F.col("part").alias(f"{end}_part")).hint("merge") for end in "ab")
+    across = links.where("began <> hour").join(a, "a").join(b, "b").select(F.col("a_part").alias("a"), F.col("b_part").alias("b"))
+    crowds = connected_components(across).withColumnRenamed("id", "part")
     return (
-        incidents.join(crowds, "incident", "left").groupBy(F.coalesce("component", "incident").alias("crowd")).agg(
-            F.min("started").alias("started"), F.max("ended").alias("ended"), F.count("*").alias("incidents"),
+        incidents.join(crowds.hint("merge"), "part", "left").groupBy(F.coalesce("component", "part").alias("crowd")).agg(
+            F.min(F.struct("started", "cx", "cy")).alias("first"), F.max("ended").alias("ended"), F.count("*").alias("incidents"),
             F.count_distinct("cx", "cy").alias("cells"), F.sum("alerts").alias("alerts"), F.max("peak_density").alias("peak_density"),
         )
-        .select(F.col("crowd.cx").alias("first_cx"), F.col("crowd.cy").alias("first_cy"), "started", "ended", "incidents", "cells", "alerts", "peak_density")
+        .select(F.col("first.cx").alias("first_cx"), F.col("first.cy").alias("first_cy"), "first.started", "ended", "incidents", "cells", "alerts", "peak_density")
     )
 
 

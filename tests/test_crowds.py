@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from crowdsense.operators import crowds
 from crowdsense.operators.alerts import audit_alerts, route_alerts
 from crowdsense.operators.archive import archive_reports, repair_archive
+from crowdsense.operators.components import connected_components
 from crowdsense.operators.stats import drone_stats
 from crowdsense.plans import crowds as jobs
 from crowdsense.plans.fleet import archived
@@ -57,6 +58,16 @@ def test_crowds_follow_chains_of_touching_incidents(spark):
     assert (50, 50, at(0), at(610), 2, 2, 2, 8.0) in want and len(want) > 5
 
 
+def test_crowds_and_components_are_joined_without_broadcasts(spark):
+    rows = [(i, i, at(300 * i), at(300 * i + 10), 1, 8.0) for i in range(40)]
+    incidents = spark.createDataFrame(rows, "cx long, cy long, started timestamp, ended timestamp, alerts long, peak_density double")
+    spread = crowds.crowd_spread(incidents)
+    assert [tuple(r)[:6] for r in spread.collect()] == [(0, 0, at(0), at(11710), 40, 40)]
+    links = spark.createDataFrame([(i, i + 1) for i in range(40)], "a long, b long")
+    for found in (spread, connected_components(links)):
+        assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_two_drones_over_one_cell_are_each_others_peers(spark):
     rows = [(1, 48.85, 2.3, 2.0), (1, 48.85, 2.3, 4.0), (2, 48.85, 2.3, 1.0), (3, 48.83, 2.35, 9.0), (None, 48.85, 2.3, 9.0), (2, 0.0, 0.0, 9.0)]
     got = {r.id: tuple(r)[1:] for r in crowds.drone_count_bias(spark.createDataFrame(rows, "id int, lat double, lon double, density double")).collect()}
