@@ -25,7 +25,7 @@ go on as one, and so do only sets of which enough shingles occur elsewhere.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +33,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crowdsense.llm.recurrence import with_shared_members
 from crowdsense.llm.shared import map_batches, saved, texts_of
 from crowdsense.llm.sketch import hit_cells, seen, size_for
 from crowdsense.llm.words import Rolling, WordHash, Words, mix, words_of
@@ -174,6 +175,16 @@ def _components(sets: DataFrame, percent: int) -> DataFrame:
     return named.join(merged, F.col("component") == F.col("part"), "left").select("id", F.coalesce("whole", "component").alias("component"))
 
 
+def _some_ids(ids: DataFrame) -> Broadcast:
+    """A sketch of a column ``doc_id``, two to eight bytes an id, for all
+    tasks. It has every id, and seldom one that isn't there."""
+
+    def listed(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        yield batch["doc_id"].drop_null().to_numpy(zero_copy_only=False).view(np.uint64)
+
+    return ids.sparkSession.sparkContext.broadcast(hit_cells(ids, listed, size_for(8 * ids.count(), most=27), depth=2, times=1))
+
+
 def link_similar_documents(
     docs: DataFrame, percent: int = PERCENT, shingle: int = SHINGLE, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -195,27 +206,35 @@ def link_similar_documents(
             columns = [batch["doc_id"].slice(words.first_row, words.rows), pa.array(np.diff(first)), *(pa.array(x.view(np.int64)) for x in sums)]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "d1", "d2"])
 
-    def hashes_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        for words in words_of(batch["text"]):
-            yield shingle_sets(words, shingle)[0]
-
     sizes = saved(map_batches(texts, measure, "doc_id long, n_shingles long, d1 long, d2 long"))
     same = ["n_shingles", "d1", "d2"]
     classes = sizes.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first_id"))
     total = sizes.agg(F.sum("n_shingles")).first()[0] or 0
-    bits = spark.sparkContext.broadcast(hit_cells(texts, hashes_of, size_for(total, most=27), depth=1))
+
+    def sets_in(chosen: Broadcast) -> Callable[[pa.RecordBatch], Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]]:
+        """Ids, shingles and where each set's begin, of the chosen documents."""
+
+        def sets_of(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+            batch = batch.filter(batch["doc_id"].is_valid())
+            ids = batch["doc_id"].to_numpy(zero_copy_only=False)
+            keep = seen(chosen.value, ids.view(np.uint64))
+            ids = ids[keep]
+            for words in words_of(batch["text"].filter(pa.array(keep))):
+                yield ids[words.first_row: words.first_row + words.rows], *shingle_sets(words, shingle)
+
+        return sets_of
+
+    one_each = _some_ids(classes.select(F.col("first_id").alias("doc_id")))
+    likely = saved(with_shared_members(texts, sets_in(one_each), total, percent))
+    one_each.destroy()
+    chosen = _some_ids(likely)
 
     def shared_sets(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for words in words_of(batch["text"]):
-            hashes, first = shingle_sets(words, shingle)
-            n = np.diff(first)
-            keep = (n > 0) & (100 * _sums(seen(bits.value, hashes).astype(np.int64), first) >= percent * n)
-            ids = batch["doc_id"].slice(words.first_row, words.rows).filter(pa.array(keep))
-            yield pa.RecordBatch.from_arrays([ids, _long_lists(hashes[np.repeat(keep, n)], n[keep])], ["doc_id", "shingles"])
-
-    some = map_batches(texts, shared_sets, "doc_id long, shingles array<long>")
-    some = saved(some.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi"))
-    bits.destroy()
+        for ids, hashes, first in sets_in(chosen)(batch):
+            yield pa.RecordBatch.from_arrays([pa.array(ids), _long_lists(hashes, np.diff(first))], ["doc_id", "shingles"]).filter(pa.array(np.diff(first) > 0))
+
+    some = saved(map_batches(texts, shared_sets, "doc_id long, shingles array<long>"))
+    chosen.destroy()
 
     # Counted again among the sets that are left, shingles of one set stand out.
     def listed(batch: pa.RecordBatch) -> Iterator[np.ndarray]:

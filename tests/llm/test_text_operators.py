@@ -13,7 +13,7 @@ import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from crowdsense.llm import chat, decontamination, exact_dedup, language_id, license_scan, mixing, packing, shingle_join, substring_dedup, toxicity
+from crowdsense.llm import chat, decontamination, exact_dedup, language_id, license_scan, mixing, packing, recurrence, shingle_join, substring_dedup, toxicity
 from crowdsense.llm.words import WordHash, words_of
 from crowdsense.operators.components import connected_components
 
@@ -65,6 +65,20 @@ def test_shingle_join_finds_every_component(spark, texts):
     assert got == {i: (len(s), component[i]) for i, s in sets.items()}
 
 
+def test_more_parts_let_no_more_sets_through(spark, monkeypatch):
+    """Made-up sets: 0 to 39 share 85 of 100 members in pairs, the others none."""
+    monkeypatch.setattr(recurrence, "PART", 500)
+    rows = [(i, [(i // 2 if k < 85 and i < 40 else i + 100) * 1000 + k for k in range(100)]) for i in range(400)]
+
+    def sets_of(batch):
+        members = batch["members"].flatten().to_numpy().view(np.uint64)
+        yield batch["doc_id"].to_numpy(), members, np.arange(0, len(members) + 1, 100)
+
+    df = spark.createDataFrame(rows, "doc_id long, members array<long>").repartition(3)
+    got = [r.doc_id for r in recurrence.with_shared_members(df, sets_of, 40_000, 80).collect()]
+    assert sorted(got) == list(range(40))
+
+
 def test_repeated_windows_are_removed_exactly(spark, texts):
     words = {i: re.findall(r"[^\x20\x09-\x0D]+", t or "") for i, t in texts}
     first = {}
