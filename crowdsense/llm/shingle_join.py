@@ -30,7 +30,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crowdsense.llm.recurrence import with_shared_members
@@ -41,6 +41,8 @@ from crowdsense.operators.components import connected_components
 
 SHINGLE = 5
 PERCENT = 80
+_INDEXED = 1000  # sets whose index entries a task makes at a time
+_COUNTED = 1 << 25  # shingles, about, that are counted to tell those of one set
 
 _WORD, _SHINGLES = WordHash(11, lower=True), Rolling(12)
 
@@ -117,40 +119,34 @@ def _checked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(one, "a").join(two, "b").where(_alike(overlap, F.size("of_a"), F.size("of_b"), percent)).select("a", "b")
 
 
-def _index(sets: DataFrame, percent: int) -> tuple[DataFrame, Broadcast]:
-    """Index entries (key, doc_id, n, own) of every set whose key may occur
-    again; own is how many of its n shingles occur nowhere else. Also the
-    sketch that they are computed with, to be destroyed after their last use."""
+def _met(sets: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs (a, b) of sets that share an index key: b is the one of
+    all under the key with the fewest shingles of its own, a each other one.
+
+    Every entry is sent once, to meet the others under its key. A filter of a
+    fixed size would spare most of them only while the input is small."""
 
     def keys_of(shingles: pa.Scalar) -> np.ndarray:
         hashes = shingles.values.to_numpy(zero_copy_only=False).view(np.uint64)
         return np.concatenate([index_keys(hashes, limit, percent) for limit in band_limits(percent, len(hashes))[-2:]])
 
-    def all_keys(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        yield from map(keys_of, batch["shingles"])
-
-    total = sets.agg(F.sum(F.size("shingles"))).first()[0] or 0
-    bits = sets.sparkSession.sparkContext.broadcast(hit_cells(sets, all_keys, size_for(total, most=27), depth=1))
-
     def entries(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        keys = [k[seen(bits.value, k)] for k in map(keys_of, batch["shingles"])]
-        if keys:
-            n, times = batch["shingles"].value_lengths().to_numpy(zero_copy_only=False), list(map(len, keys))
-            own = n - batch["support"].to_numpy(zero_copy_only=False)
-            columns = [np.repeat(x, times) for x in (batch["doc_id"].to_numpy(zero_copy_only=False), n.astype(np.int32), own.astype(np.int32))]
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), *map(pa.array, columns)], ["key", "doc_id", "n", "own"])
+        own = batch["shingles"].value_lengths().to_numpy(zero_copy_only=False) - batch["support"].to_numpy(zero_copy_only=False)
+        for start in range(0, batch.num_rows, _INDEXED):
+            part = slice(start, start + _INDEXED)
+            keys = list(map(keys_of, batch["shingles"][part]))
+            columns = [np.repeat(x[part], list(map(len, keys))) for x in (batch["doc_id"].to_numpy(zero_copy_only=False), own.astype(np.int32))]
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), *map(pa.array, columns)], ["key", "doc_id", "own"])
 
-    return map_batches(sets, entries, "key long, doc_id long, n int, own int"), bits
+    centre = F.min(F.struct("own", "doc_id")).over(Window.partitionBy("key"))["doc_id"]
+    indexed = map_batches(sets, entries, "key long, doc_id long, own int")
+    return indexed.select(F.col("doc_id").alias("a"), centre.alias("b")).where("a <> b").distinct()
 
 
 def _components(sets: DataFrame, percent: int) -> DataFrame:
     """The component (id, component) of every one of ``sets`` (doc_id, support,
     shingles) that links; support is how many of its shingles occur elsewhere."""
-    entries, sketch = _index(sets, percent)
-    centres = entries.groupBy("key").agg(F.count("*").alias("members"), F.min(F.struct("own", "doc_id", "n")).alias("centre"))
-    met = entries.join(centres.where("members > 1"), "key").where("doc_id <> centre.doc_id")
-    met = saved(met.select(F.col("doc_id").alias("a"), F.col("centre.doc_id").alias("b")).distinct())
-    sketch.destroy()
+    met = saved(_met(sets, percent))
     found = saved(_checked(met, sets, percent))
 
     # Whatever shares a key with a centre but isn't in its component is still
@@ -237,15 +233,25 @@ def link_similar_documents(
     chosen.destroy()
 
     # Counted again among the sets that are left, shingles of one set stand out.
+    # Of very many, only a share is looked at: the others count as shared.
+    left = some.agg(F.sum(F.size("shingles"))).first()[0] or 0
+    every = np.uint64(left // _COUNTED + 1)
+
+    def looked_at(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        hashes = batch["shingles"].flatten().to_numpy(zero_copy_only=False).view(np.uint64)
+        return hashes, mix(hashes) % every == 0
+
     def listed(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        yield batch["shingles"].flatten().to_numpy(zero_copy_only=False).view(np.uint64)
+        hashes, some_of_them = looked_at(batch)
+        yield hashes[some_of_them]
 
-    left = some.agg(F.sum(F.size("shingles"))).first()[0] or 0
-    again = spark.sparkContext.broadcast(hit_cells(some, listed, size_for(2 * left, most=27), depth=1))
+    again = spark.sparkContext.broadcast(hit_cells(some, listed, size_for(2 * left // int(every), most=27), depth=1))
 
     def supported(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         n = batch["shingles"].value_lengths().to_numpy(zero_copy_only=False)
-        found = seen(again.value, next(listed(batch))).astype(np.int64)
+        hashes, some_of_them = looked_at(batch)
+        found = np.ones(len(hashes), np.int64)
+        found[some_of_them] = seen(again.value, hashes[some_of_them])
         support = _sums(found, np.r_[0, np.cumsum(n)])
         out = pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(support), batch["shingles"]], ["doc_id", "support", "shingles"])
         yield out.filter(pa.array(100 * support >= percent * n))

@@ -51,6 +51,14 @@ def test_components_of_chains_and_repeated_links(spark):
     assert got == {**{i: 1 for i in range(1, 21)}, 30: 30, 40: 30}
 
 
+def test_shingle_join_counts_a_share_of_very_many_shingles(spark, monkeypatch):
+    """Made-up texts: four groups of 200 words, each copy with a word changed."""
+    monkeypatch.setattr(shingle_join, "_COUNTED", 100)
+    rows = [(i, " ".join(f"g{i % 4}w{k}" if k != i * 4 else f"own{i}" for k in range(200))) for i in range(40)]
+    got = {r.doc_id: r.component_id for r in shingle_join.link_similar_documents(frame(spark, rows)).collect()}
+    assert got == {i: i % 4 for i in range(40)}
+
+
 def test_shingle_join_finds_every_component(spark, texts):
     sets = {}
     for i, text in texts:
