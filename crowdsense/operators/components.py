@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from crowdsense.config import saved
 
+LINKS_PER_FILE = 1 << 16
+
 
 def _drawn(name: str, turn: int) -> Column:
     return F.struct(F.xxhash64(name, F.lit(turn)).alias("order"), F.col(name).alias("id"))
@@ -21,22 +23,40 @@ def connected_components(links: DataFrame) -> DataFrame:
     to the new names. The names left shrink by a constant factor on average,
     so long chains take few rounds. Links stay distributed throughout: names
     are merged in, never broadcast, since a broadcast has to fit the driver.
+
+    A round is kept in as many files as its links need, not one per shuffle
+    partition: late rounds have few links, and every file costs a request to
+    the shared storage, or on a local disk a process that sets its mode.
     """
     edges = saved(links.where("a is not null and b is not null").select("a", "b").distinct())
-    names = edges.select(F.col("a").alias("id")).union(edges.select("b")).distinct().select("id", F.col("id").alias("name"))
-    turn = 0
+    names = edges.select(F.col("a").alias("id")).union(edges.select("b")).distinct()
+    steps: list[DataFrame] = []
+    most = 1
     while True:
         edges = edges.where("a <> b")
-        if edges.isEmpty():
+        left = edges.count()
+        if not left:
             break
+        files = left // LINKS_PER_FILE + 1
+        most = max(most, files)
         both = edges.union(edges.select("b", "a"))
-        step = saved(
-            both.groupBy(F.col("a").alias("name")).agg(F.min(_drawn("b", turn)).alias("best"))
-            .select("name", F.least("best", _drawn("name", turn))["id"].alias("to"))
+        step = (
+            both.groupBy(F.col("a").alias("name")).agg(F.min(_drawn("b", len(steps))).alias("best"))
+            .select("name", F.least("best", _drawn("name", len(steps)))["id"].alias("to"))
         )
-        names = saved(names.join(step.hint("merge"), "name", "left").select("id", F.coalesce("to", "name").alias("name")))
+        step = saved(step.coalesce(files))
+        steps.append(step)
         renamed = edges.join(step.toDF("a", "a2").hint("merge"), "a").join(step.toDF("b", "b2").hint("merge"), "b")
-        edges = saved(renamed.select(F.least("a2", "b2").alias("a"), F.greatest("a2", "b2").alias("b")).distinct())
-        turn += 1
+        edges = saved(renamed.select(F.least("a2", "b2").alias("a"), F.greatest("a2", "b2").alias("b")).distinct().coalesce(files))
+
+    if not steps:
+        return names.select("id", F.col("id").alias("component"))
+    # Few names are left after the last round, so names are followed from there.
+    final = steps.pop()
+    for step in reversed(steps):
+        later = final.toDF("to", "last").hint("merge")
+        final = step.join(later, "to", "left").select("name", F.coalesce("last", "to").alias("to"))
+    names = names.join(final.toDF("id", "name").hint("merge"), "id", "left").select("id", F.coalesce("name", "id").alias("name"))
+    names = saved(names.coalesce(most))
     smallest = names.groupBy("name").agg(F.min("id").alias("component"))
     return names.join(smallest.hint("merge"), "name").select("id", "component")

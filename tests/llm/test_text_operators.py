@@ -13,8 +13,10 @@ import pyarrow as pa
 import pytest
 
 import corpus_pipeline
+from crowdsense.config import saved
 from crowdsense.llm import chat, decontamination, exact_dedup, language_id, license_scan, mixing, packing, recurrence, shingle_join, substring_dedup, toxicity
 from crowdsense.llm.words import WordHash, words_of
+from crowdsense.operators import components
 from crowdsense.operators.components import connected_components
 
 ODD = [(900, None), (901, ""), (902, " \t\n\x0b"), (903, "one"), (904, "one"), (905, "x" * 5000)]
@@ -51,6 +53,26 @@ def test_components_of_chains_and_repeated_links(spark):
     assert got == {**{i: 1 for i in range(1, 21)}, 30: 30, 40: 30}
 
 
+def test_rounds_of_components_take_few_files(spark, monkeypatch):
+    files = []
+
+    def counted(df):
+        kept = saved(df)
+        files.append(kept.rdd.getNumPartitions())
+        return kept
+
+    monkeypatch.setattr(components, "saved", counted)
+    links = spark.createDataFrame([(i, i + 1) for i in range(30)], "a long, b long")
+    adaptive = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(adaptive)
+    spark.conf.set(adaptive, "false")
+    try:
+        assert set(dict(connected_components(links).collect()).values()) == {0}
+    finally:
+        spark.conf.set(adaptive, before)
+    assert len(files) > 2 and set(files[1:]) == {1}
+
+
 def test_shingle_join_counts_a_share_of_very_many_shingles(spark, monkeypatch):
     """Made-up texts: four groups of 200 words, each copy with a word changed."""
     monkeypatch.setattr(shingle_join, "_COUNTED", 100)
