@@ -129,7 +129,7 @@ def frequent_terms(terms: DataFrame, least: int, first_prefix: int = FIRST_PREFI
         held = stored(held.where((F.col("docs") >= least) | (F.col("lowest") == ENOUGH)).select(*key))
         complete = held.where("whole").select("lang", F.col("prefix").cast("string").alias("term"))
         kept = complete if kept is None else kept.union(complete)
-        left = stored(level.where("not whole").join(held.where("not whole"), ["lang", "prefix"], "left_semi").select("lang", "term", "doc"))
+        left = stored(level.where("not whole").join(held.where("not whole").hint("shuffle_hash"), ["lang", "prefix"], "left_semi").select("lang", "term", "doc"))
         size *= 2
         if left.isEmpty():
             return kept
@@ -193,7 +193,8 @@ def audit_sources(docs: DataFrame, least: int = LEAST_DOCUMENTS, top: int = TOP_
     docs = docs.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("text", "lang", "source")))
     found = stored(count_terms(docs, least))
     frequent = stored(frequent_terms(found.where("doc is not null"), least))
-    counts = found.where("source is not null").join(frequent, ["lang", "term"], "left_semi")
+    # Frequent terms are few beside the counts, which so needn't be sorted.
+    counts = found.where("source is not null").join(frequent.hint("shuffle_hash"), ["lang", "term"], "left_semi")
     counts = stored(counts.groupBy("lang", "source", "term").agg(F.sum("n").alias("n")))
 
     used = frequent.groupBy("lang").agg(F.count("*").alias("v"))
