@@ -37,7 +37,7 @@ from crowdsense.llm.recurrence import with_shared_members
 from crowdsense.llm.shared import map_batches, saved, texts_of
 from crowdsense.llm.sketch import hit_cells, seen, size_for
 from crowdsense.llm.words import Rolling, WordHash, Words, mix, words_of
-from crowdsense.operators.components import connected_components
+from crowdsense.operators.components import components_of_saved
 
 SHINGLE = 5
 PERCENT = 80
@@ -151,7 +151,7 @@ def _components(sets: DataFrame, percent: int) -> DataFrame:
 
     # Whatever shares a key with a centre but isn't in its component is still
     # to be compared with that component, and with the others in that position.
-    named = saved(connected_components(found))
+    named = components_of_saved(found)
     a, b = named.toDF("a", "a_in"), named.toDF("b", "b_in")
     apart = met.join(a, "a", "left").join(b, "b", "left").select("a", "b", F.coalesce("a_in", "a").alias("component"), F.coalesce("b_in", "b").alias("main"))
     apart = saved(apart.where("component <> main"))
@@ -165,7 +165,8 @@ def _components(sets: DataFrame, percent: int) -> DataFrame:
         F.expr("x.main = y.main and x.component <> y.component and (y.component = y.main or x.doc_id < y.doc_id)")
         & _alike(F.least("x.support", "y.support", n_x, n_y), n_x, n_y, percent) & _alike(overlap, n_x, n_y, percent)
     )
-    merged = saved(connected_components(x.join(y, across).select(F.col("x.component").alias("a"), F.col("y.component").alias("b"))))
+    links = saved(x.join(y, across).select(F.col("x.component").alias("a"), F.col("y.component").alias("b")).distinct())
+    merged = components_of_saved(links)
     named = named.union(merged.select("id", F.col("id").alias("component"))).distinct()
     merged = merged.select(F.col("id").alias("part"), F.col("component").alias("whole"))
     return named.join(merged, F.col("component") == F.col("part"), "left").select("id", F.coalesce("whole", "component").alias("component"))

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crowdsense.config import saved
 
 LINKS_PER_FILE = 1 << 16
+LINKS_AT_ONCE = 1 << 20
 
 
 def _drawn(name: str, turn: int) -> Column:
@@ -60,3 +65,34 @@ def connected_components(links: DataFrame) -> DataFrame:
     names = saved(names.coalesce(most))
     smallest = names.groupBy("name").agg(F.min("id").alias("component"))
     return names.join(smallest.hint("merge"), "name").select("id", "component")
+
+
+def _merged(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every id in the links from ``a`` to ``b``, and the smallest it reaches."""
+    ids, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    a, b = ends.reshape(2, -1)
+    name = np.arange(len(ids))
+    while (name[a] != name[b]).any():
+        x, y = name[a], name[b]
+        np.minimum.at(name, np.maximum(x, y), np.minimum(x, y))
+        while (name[name] != name).any():
+            name = name[name]
+    return ids, ids[name]
+
+
+def components_of_saved(links: DataFrame, at_once: int = LINKS_AT_ONCE) -> DataFrame:
+    """As ``connected_components``, saved too, for links between longs that are
+    saved already and hold no nulls.
+
+    Up to ``at_once`` links are merged by one task in a moment, where rounds
+    would start several jobs each. More links take the rounds.
+    """
+    if links.count() > at_once:
+        return saved(connected_components(links))
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ends = [(batch["a"].to_numpy(), batch["b"].to_numpy()) for batch in batches]
+        if ends:
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, _merged(*np.concatenate(ends, 1)))), ["id", "component"])
+
+    return saved(links.select("a", "b").coalesce(1).mapInArrow(merge, "id long, component long"))

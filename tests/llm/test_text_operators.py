@@ -73,6 +73,18 @@ def test_rounds_of_components_take_few_files(spark, monkeypatch):
     assert len(files) > 2 and set(files[1:]) == {1}
 
 
+def test_few_links_of_near_copies_are_merged_in_one_go(spark, monkeypatch, texts):
+    links = saved(spark.createDataFrame([(i, i + 1) for i in range(-3, 30)] + [(50, 40), (60, 50), (7, 3)], "a long, b long"))
+    want = {**{i: -3 for i in range(-3, 31)}, 40: 40, 50: 40, 60: 40}
+    for at_once in (0, 100):
+        assert dict(components.components_of_saved(links, at_once).collect()) == want
+    assert components.components_of_saved(links.where("a > b and a < b")).isEmpty()
+    kept = []
+    monkeypatch.setattr(components, "saved", lambda df: kept.append(df) or saved(df))
+    shingle_join.link_similar_documents(frame(spark, texts))
+    assert len(kept) == 2
+
+
 def test_shingle_join_counts_a_share_of_very_many_shingles(spark, monkeypatch):
     """Made-up texts: four groups of 200 words, each copy with a word changed."""
     monkeypatch.setattr(shingle_join, "_COUNTED", 100)
