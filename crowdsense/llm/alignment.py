@@ -46,7 +46,7 @@ BUCKETS_AT_ONCE = 128
 FAN_IN = 16  # count vectors that are added up at a time
 _HELD = 1 << 20  # pairs that a task counts before it hands them on
 _TOGETHER = 1 << 18  # characters of text whose new words are aligned together
-_REMEMBERED = 1 << 20  # characters of words that a task remembers
+_REMEMBERED = 1 << 22  # characters of words that a task remembers, in some 150 MB
 # A single space between characters that are no white space themselves.
 _BETWEEN_WORDS = re.compile(r"(?<=[!-~À-ɏ]) (?=[!-~À-ɏ])")
 _PLAIN = re.compile(r"[!-~À-ɏ](.*[!-~À-ɏ])?", re.DOTALL)  # may stand between two such

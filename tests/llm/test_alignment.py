@@ -85,3 +85,19 @@ def test_every_pair_has_its_own_number():
     assert sorted(number[inside]) == list(range(inside.sum())) and set(number[~inside]) == {-1}
     assert (pairs.keys[number[inside]] == keys[inside]).all()
     assert set(pairs.numbers(keys + np.uint64(100))) == {-1}
+
+
+def test_words_of_a_usual_task_are_aligned_once():
+    """Made-up words, about two million characters of them."""
+    aligned = []
+
+    class Tokens:
+        def align(self, words, write):
+            aligned.extend(words)
+            return words
+
+    remembered = alignment.Remembered(Tokens(), lambda words: words, write=False)
+    texts = [[f"word{part}{i:06}" for i in range(60_000)] for part in range(3)]
+    for text in texts * 2:
+        assert remembered([text])[text[0]] == text[0]
+    assert len(aligned) == 180_000
