@@ -43,6 +43,8 @@ SHINGLE = 5
 PERCENT = 80
 _INDEXED = 1000  # sets whose index entries a task makes at a time
 _COUNTED = 1 << 25  # shingles, about, that are counted to tell those of one set
+_CELLS = 256  # of a set's sketch
+_SKETCHED = 400  # shingles up to which sketches alone tell most sets apart
 
 _WORD, _SHINGLES = WordHash(11, lower=True), Rolling(12)
 
@@ -111,12 +113,21 @@ def _alike(overlap: Column, a: Column, b: Column, percent: int) -> Column:
     return (100 + percent) * overlap >= percent * (a + b)
 
 
+def _odd_cells(hashes: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """A sketch of each set of ``n`` shingles, as four longs: which of its
+    cells an odd number of shingles falls into. Two sketches differ in no more
+    cells than the sets do in shingles."""
+    cells = np.repeat(np.arange(len(n)) * _CELLS, n) + (mix(hashes) >> np.uint64(56)).astype(np.int64)
+    odd = np.bincount(cells, minlength=len(n) * _CELLS) % 2 == 1
+    return np.packbits(odd).view(np.uint64)
+
+
 def _checked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are alike."""
+    """The rows of ``pairs`` (a, b, ...) whose sets are alike."""
     one = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a"))
     two = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b"))
     overlap = F.size(F.array_intersect("of_a", "of_b"))
-    return pairs.join(one, "a").join(two, "b").where(_alike(overlap, F.size("of_a"), F.size("of_b"), percent)).select("a", "b")
+    return pairs.join(one, "a").join(two, "b").where(_alike(overlap, F.size("of_a"), F.size("of_b"), percent)).select(pairs.columns)
 
 
 def _met(sets: DataFrame, percent: int) -> DataFrame:
@@ -145,7 +156,8 @@ def _met(sets: DataFrame, percent: int) -> DataFrame:
 
 def _components(sets: DataFrame, percent: int) -> DataFrame:
     """The component (id, component) of every one of ``sets`` (doc_id, support,
-    shingles) that links; support is how many of its shingles occur elsewhere."""
+    odd_cells, shingles) that links; support is how many of its shingles occur
+    elsewhere."""
     met = saved(_met(sets, percent))
     found = saved(_checked(met, sets, percent))
 
@@ -158,14 +170,20 @@ def _components(sets: DataFrame, percent: int) -> DataFrame:
     outside = apart.select("main", F.col("a").alias("doc_id"), "component").distinct()
     inside = named.select(F.col("component").alias("main"), F.col("id").alias("doc_id"), "component")
     inside = inside.join(apart.select("main"), "main", "left_semi").union(apart.select("main", F.col("b").alias("doc_id"), F.col("main").alias("component")))
-    known = sets.select("doc_id", "shingles", F.size("shingles").alias("n"), "support")
+    # Many may be left in one position, so they meet by their sketches, and only
+    # large sets, whose sketches tell little, take their shingles along.
+    known = sets.select("doc_id", F.when(F.size("shingles") > _SKETCHED, F.col("shingles")).alias("many"), F.size("shingles").alias("n"), "support", "odd_cells")
     x, y = outside.join(known, "doc_id").alias("x"), outside.union(inside).distinct().join(known, "doc_id").alias("y")
-    overlap, n_x, n_y = F.size(F.array_intersect("x.shingles", "y.shingles")), F.col("x.n"), F.col("y.n")
+    n_x, n_y = F.col("x.n"), F.col("y.n")
+    differ = sum(F.bit_count(F.col("x.odd_cells")[i].bitwiseXOR(F.col("y.odd_cells")[i])) for i in range(_CELLS // 64))
+    overlap = F.when(F.expr("x.many is not null and y.many is not null"), F.size(F.array_intersect("x.many", "y.many"))).otherwise(F.least(n_x, n_y))
     across = (
         F.expr("x.main = y.main and x.component <> y.component and (y.component = y.main or x.doc_id < y.doc_id)")
-        & _alike(F.least("x.support", "y.support", n_x, n_y), n_x, n_y, percent) & _alike(overlap, n_x, n_y, percent)
+        & _alike(F.least("x.support", "y.support", n_x, n_y), n_x, n_y, percent)
+        & _alike((n_x + n_y - differ) / 2, n_x, n_y, percent) & _alike(overlap, n_x, n_y, percent)
     )
-    links = saved(x.join(y, across).select(F.col("x.component").alias("a"), F.col("y.component").alias("b")).distinct())
+    near = x.join(y, across).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"), F.col("x.component").alias("a_in"), F.col("y.component").alias("b_in"))
+    links = saved(_checked(near.distinct(), sets, percent).select(F.col("a_in").alias("a"), F.col("b_in").alias("b")).distinct())
     merged = components_of_saved(links)
     named = named.union(merged.select("id", F.col("id").alias("component"))).distinct()
     merged = merged.select(F.col("id").alias("part"), F.col("component").alias("whole"))
@@ -254,10 +272,11 @@ def link_similar_documents(
         found = np.ones(len(hashes), np.int64)
         found[some_of_them] = seen(again.value, hashes[some_of_them])
         support = _sums(found, np.r_[0, np.cumsum(n)])
-        out = pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(support), batch["shingles"]], ["doc_id", "support", "shingles"])
+        odd = _long_lists(_odd_cells(hashes, n), np.full(len(n), _CELLS // 64))
+        out = pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(support), odd, batch["shingles"]], ["doc_id", "support", "odd_cells", "shingles"])
         yield out.filter(pa.array(100 * support >= percent * n))
 
-    sets = saved(map_batches(some, supported, "doc_id long, support long, shingles array<long>"))
+    sets = saved(map_batches(some, supported, "doc_id long, support long, odd_cells array<long>, shingles array<long>"))
     again.destroy()
     components = _components(sets, percent).withColumnRenamed("id", "first_id")
     return (

@@ -11,6 +11,7 @@ from itertools import combinations, product
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from crowdsense.config import saved
@@ -85,6 +86,32 @@ def test_few_links_of_near_copies_are_merged_in_one_go(spark, monkeypatch, texts
     assert len(kept) == 2
 
 
+def test_sketches_differ_in_no_more_cells_than_sets_do_in_shingles():
+    rng = np.random.default_rng(5)
+    shared = rng.integers(0, 2**63, 300, np.uint64)
+    for own in (0, 1, 20, 200):
+        sets = [np.r_[shared, rng.integers(0, 2**63, own, np.uint64)] for _ in range(2)]
+        a, b = shingle_join._odd_cells(np.concatenate(sets), np.array([len(s) for s in sets])).reshape(2, -1)
+        differ = int(np.bitwise_count(a ^ b).sum())
+        assert differ <= 2 * own and differ >= min(own, 80)
+
+
+@pytest.mark.parametrize("sketched", [400, 10])
+def test_copies_left_beside_a_large_component_are_linked(spark, monkeypatch, sketched):
+    """Made-up texts: many share half of their words, and pairs nearly all.
+    Each meets the first one only, so the others' links are found beside it."""
+    def met(sets, percent):
+        first = sets.agg(F.min("doc_id").alias("b"))
+        return sets.select(F.col("doc_id").alias("a")).crossJoin(first).where("a <> b")
+
+    monkeypatch.setattr(shingle_join, "_met", met)
+    monkeypatch.setattr(shingle_join, "_SKETCHED", sketched)
+    rows = [(i, " ".join([f"all{k}" for k in range(60)] + [f"g{i // 2}w{k}" for k in range(40 + i % 2)])) for i in range(60)]
+    rows += [(100 + i, " ".join([f"all{k}" for k in range(60)] + [f"own{i}"])) for i in range(20)]
+    got = {r.doc_id: r.component_id for r in shingle_join.link_similar_documents(frame(spark, rows)).collect()}
+    assert got == {i: i // 2 * 2 if i < 100 else 100 for i, _ in rows}
+
+
 def test_shingle_join_counts_a_share_of_very_many_shingles(spark, monkeypatch):
     """Made-up texts: four groups of 200 words, each copy with a word changed."""
     monkeypatch.setattr(shingle_join, "_COUNTED", 100)
