@@ -6,9 +6,9 @@ bytes are taken, and prefixes found in too few documents are dropped with every
 term under them; then the first 16 bytes of what is left, 32, and so on,
 until only complete terms remain. The long tail of rare terms so leaves early.
 
-Every task hands on the documents of its rare terms, and of others only that
-they have enough. That keeps the table small and spreads frequent terms and
-prefixes over tasks.
+Every task hands on its rare terms by document, and others by source with the
+note that they have enough documents. That keeps the table small and spreads
+frequent terms and prefixes over tasks.
 
 A source's smoothed share of a term, in billionths, is compared with that of
 another source or of the whole language by a chi-square distance in whole
@@ -32,6 +32,7 @@ LEAST_DOCUMENTS = 3
 TOP_TERMS = 200
 FIRST_PREFIX = 8  # bytes
 ENOUGH = -1  # in place of documents: a task found the least number of them
+COUNTED = -2  # more counts of such a term
 _SLICE = 1 << 21  # bytes of text that a task counts at a time
 _HELD = 1 << 20  # rows that it holds before it hands them on
 _PAIRS = 1 << 20  # pairs of a term's sources that it compares at a time
@@ -54,64 +55,77 @@ def _terms(words: Words) -> pa.Array:
     return pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(letters)])
 
 
-def _few(keys: np.ndarray, docs: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places to keep of distinct rows (key, document), and their documents:
-    all of a key with fewer than ``least``, one place with ENOUGH of others."""
-    order = np.lexsort((docs, keys))  # ENOUGH comes first
-    first = np.flatnonzero(np.r_[True, keys[order][1:] != keys[order][:-1]][: len(keys)])
-    size = np.diff(np.r_[first, len(keys)])
-    enough = (size >= least) | (docs[order[first]] == ENOUGH)
-    keep = ~np.repeat(enough, size)
-    keep[first] = True
-    docs = docs[order]
-    docs[first[enough]] = ENOUGH
-    return order[keep], docs[keep]
+def _first(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins."""
+    return np.flatnonzero(np.r_[True, values[1:] != values[:-1]][: len(values)])
 
 
-def _merged(counts: list[pa.Table], holders: list[pa.Table], least: int) -> tuple[pa.Table, pa.Table]:
-    """Counts by group and term, and some documents of every term, anew."""
-    held = pa.concat_tables(holders)
-    langs, terms = _codes(held["lang"])[0], _codes(held["term"])[0]
-    places, docs = _few(langs * len(held) + terms, held["doc"].to_numpy(), least)
-    held = held.take(pa.array(places)).set_column(2, "doc", pa.array(docs))
-    summed = pa.concat_tables(counts).group_by(["lang", "source", "term"], use_threads=False).aggregate([("n", "sum")])
-    return summed.rename_columns(["lang", "source", "term", "n"]), held
+def _few(term: np.ndarray, source: np.ndarray, doc: np.ndarray, n: np.ndarray, least: int) -> tuple[np.ndarray, ...]:
+    """Rows (term, source, document, count) anew, as few as will do: one for
+    each document of a term in fewer than ``least``, else one for each source."""
+    order = np.lexsort((doc, term))
+    term, source, doc, n = term[order], source[order], doc[order], n[order]
+    first = _first(term)
+    size = np.diff(np.r_[first, len(term)])
+    many = np.repeat((size >= least) | (doc[first] < 0), size)
+    few = tuple(x[~many] for x in (term, source, doc, n))
+    term, source, n = term[many], source[many], n[many]
+    group = term * (source.max(initial=0) + 1) + source
+    order = np.argsort(group)
+    first = _first(group[order])
+    term, source, n = term[order[first]], source[order[first]], np.add.reduceat(n[order], first) if len(n) else n
+    doc = np.full(len(term), COUNTED)
+    doc[_first(term)] = ENOUGH
+    return tuple(np.r_[x, y] for x, y in zip(few, (term, source, doc, n), strict=True))
+
+
+def _table(values: tuple[pa.Array, ...], codes: tuple[np.ndarray, ...], doc: np.ndarray, n: np.ndarray) -> pa.Table:
+    """Language, source and term stay numbers until they are handed on."""
+    coded = (pa.DictionaryArray.from_arrays(pa.array(c), v.cast(pa.large_string())) for c, v in zip(codes, values, strict=True))
+    return pa.table([*coded, n, doc], _FOUND.names)
+
+
+def _merged(parts: list[pa.Table], least: int) -> pa.Table:
+    held = pa.concat_tables(parts).unify_dictionaries().combine_chunks()
+    lang, source, term = (held[c].chunk(0) for c in ("lang", "source", "term"))
+    key = lang.indices.to_numpy() * len(term.dictionary) + term.indices.to_numpy()
+    key, of, doc, n = _few(key, source.indices.to_numpy(), held["doc"].to_numpy(), held["n"].to_numpy(), least)
+    codes = key // len(term.dictionary), of, key % len(term.dictionary)
+    return _table((lang.dictionary, source.dictionary, term.dictionary), codes, doc, n)
 
 
 def count_terms(docs: DataFrame, least: int) -> DataFrame:
     """Terms of ``docs`` (text, lang, source) as their tasks find them: how
-    often each group has them (lang, source, term, n), and for every language
-    and term the documents that hold it (lang, term, doc), or only ENOUGH."""
+    often (n) a document has a term, or, of a term in enough documents, how
+    often a source has it. One row of such a term has ENOUGH as its document,
+    the others COUNTED."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, holders, rows, seen = [], [], 0, TaskContext.get().partitionId() << 40
+        parts, rows, seen = [], 0, TaskContext.get().partitionId() << 40
         for batch in batches:
             (lang, langs), (source, sources) = _codes(batch["lang"]), _codes(batch["source"])
             for words in words_of(batch["text"], "letters", _SLICE):
                 if not len(words.start):
                     continue
                 (term, terms), row = _codes(_terms(words)), words.row + words.first_row
-                group, n = np.unique((lang[row] * len(sources) + source[row]) * len(terms) + term, return_counts=True)
-                of, term_of = group // len(terms), pa.array(group % len(terms))
-                counts.append(pa.table({"lang": langs.take(pa.array(of // len(sources))), "source": sources.take(pa.array(of % len(sources))), "term": terms.take(term_of), "n": n}))
-                once = np.unique((lang[row] * len(terms) + term) * len(batch) + row)
-                places, holder = _few(once // len(batch), once % len(batch) + seen, least)
-                key = once[places] // len(batch)
-                holders.append(pa.table({"lang": langs.take(pa.array(key // len(terms))), "term": terms.take(pa.array(key % len(terms))), "doc": holder}))
-                rows += len(n) + len(key)
+                places = np.sort((lang[row] * len(terms) + term) * len(batch) + row)
+                first = _first(places)
+                key, row = np.divmod(places[first], len(batch))
+                key, of, doc, n = _few(key, source[row], row + seen, np.diff(np.r_[first, len(places)]), least)
+                parts.append(_table((langs, sources, terms), (key // len(terms), of, key % len(terms)), doc, n))
+                rows += len(n)
                 if rows > _HELD:
-                    few, some = _merged(counts, holders, least)
-                    counts, holders, rows = [few], [some], len(few) + len(some)
+                    parts = [_merged(parts, least)]
+                    rows = len(parts[0])
                     if rows > _HELD // 2:
-                        yield from out(few, some)
-                        counts, holders, rows = [], [], 0
+                        yield from out(parts[0])
+                        parts, rows = [], 0
             seen += len(batch)
-        if counts:
-            yield from out(*_merged(counts, holders, least))
+        if parts:
+            yield from out(_merged(parts, least))
 
-    def out(counts: pa.Table, holders: pa.Table) -> Iterator[pa.RecordBatch]:
-        both = pa.concat_tables([counts, holders], promote_options="default")
-        return iter(both.select(_FOUND.names).cast(_FOUND).to_batches(1 << 16))
+    def out(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        return (batch.cast(_FOUND) for batch in rows.to_batches(1 << 16))
 
     return docs.select("text", "lang", "source").mapInArrow(run, "lang string, source string, term string, n long, doc long")
 
@@ -192,9 +206,9 @@ def audit_sources(docs: DataFrame, least: int = LEAST_DOCUMENTS, top: int = TOP_
     """
     docs = docs.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("text", "lang", "source")))
     found = stored(count_terms(docs, least))
-    frequent = stored(frequent_terms(found.where("doc is not null"), least))
+    frequent = stored(frequent_terms(found.where(F.col("doc") != COUNTED), least))
     # Frequent terms are few beside the counts, which so needn't be sorted.
-    counts = found.where("source is not null").join(frequent.hint("shuffle_hash"), ["lang", "term"], "left_semi")
+    counts = found.join(frequent.hint("shuffle_hash"), ["lang", "term"], "left_semi")
     counts = stored(counts.groupBy("lang", "source", "term").agg(F.sum("n").alias("n")))
 
     used = frequent.groupBy("lang").agg(F.count("*").alias("v"))

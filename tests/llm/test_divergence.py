@@ -70,5 +70,14 @@ def test_tasks_hand_on_what_they_cannot_hold(spark, monkeypatch):
     assert total == sum(len(re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", text or "")) for text, _, _ in rows)
 
 
+def test_terms_are_handed_on_once(spark):
+    """By document, or by source once a task found enough documents."""
+    rows = [("lamp lamp once", "en", "a"), ("lamp twice", "en", "b"), ("Lamp twice", "en", "b")]
+    docs = spark.createDataFrame(rows, "text string, lang string, source string").coalesce(1)
+    got = [(r.source, r.term, r.n, min(r.doc, 0)) for r in divergence.count_terms(docs, 3).collect()]
+    assert sorted(got[:3]) == [("a", "once", 1, 0), ("b", "twice", 1, 0), ("b", "twice", 1, 0)]
+    assert got[3:] == [("a", "lamp", 2, divergence.ENOUGH), ("b", "lamp", 2, divergence.COUNTED)]
+
+
 def test_no_documents(spark):
     assert divergence.audit_sources(frame(spark, [])).collect() == []
