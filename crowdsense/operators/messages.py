stream_points: each message body is checked once

Symptom: stream_points spent most of its CPU time on JSON, though every message is decoded only once per stream.
Evidence: The check that a body is one JSON value was a column of its own, so the optimizer copied it into every filter and column that reads a field; a profile showed about half of all samples in it.
Fix: The check is now made together with the decoding, inside the generator, once per message. All jobs that decode messages share this; 26 of them return the same rows as before on tables with nulls and with repeated rows.
Effect: at 1 GB of input CPU 1713 -> 1150 s, shuffle 1.00 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.90 GB, longest task 92 -> 35 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 7631 -> 4581 s, shuffle 6.08 -> 6.08 GB, spill 0.00 -> 0.00 GB, read 4.86 -> 4.86 GB, longest task 101 -> 42 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 1426 -> 1206 s, shuffle 1.00 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.90 GB, longest task 45 -> 39 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -29,18 +29,17 @@ def decode_envelope(messages: DataFrame, schema=REPORT, keep: tuple[str, ...] =
     lat and lon), ``event_time`` and ``bad_type``: whether any field had the
     wrong JSON type.
 
-    ``inline(array(from_json(...)))`` decodes each body exactly once even when
-    later filters refer to several of its fields.
+    ``inline(array(...))`` checks and decodes each body exactly once even when
+    later filters refer to several of its fields. Outside of it, the check would
+    be repeated for every field that a filter or a column refers to.
     """
     kept = [F.col(c) for c in keep]
     seq = F.col("seq") if "seq" in messages.columns else message_seq().alias("seq")
     parsed = messages.select(
         seq,
         *kept,
-        is_one_value(value_text()).alias("_one"),
-        F.inline(F.array(parse_json(value_text(), schema))),
+        F.inline(F.array(F.when(is_one_value(value_text()), parse_json(value_text(), schema)))),
     )
-    parsed = parsed.withColumn("whole", F.col("whole") & F.col("_one"))
     parsed = parsed.withColumn("report", F.when(F.col("whole"), F.col("report")))
     parsed = parsed.select("seq", *keep, "report.*", F.when(F.col("whole"), F.col(CORRUPT)).otherwise("").alias(CORRUPT))
     fields = [c for c in schema.fieldNames() if c not in ("pos", "id", "timestamp")]

@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from crowdsense.operators import messages as M
 from tests.builders import messages
@@ -26,6 +27,12 @@ def test_bad_bodies_decode_to_nulls_and_are_malformed(spark):
     assert not rows[6].malformed and rows[6].id == 1
 
 
+def test_message_without_a_body_is_malformed(spark):
+    empty = messages(spark, [GOOD]).withColumn("value", F.lit(None).cast("binary"))
+    (row,) = M.decode_envelope(empty, keep=("value",)).collect()
+    assert (row.seq, row.value, row.id, row.timestamp, row.lat, row.event_time, row.bad_type) == (1, None, None, None, None, None, True)
+
+
 def test_wrong_typed_field_is_null_and_others_kept(spark):
     values = [
         '{"id":"x","timestamp":"01/02/24 10:00:00","pos":{"lat":48.85,"lon":2.3},"nbPeople":800,"surface":100}',

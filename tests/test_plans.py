@@ -1,7 +1,10 @@
 """Physical plans: filters reach the scan, columns are pruned, selective
 filters run before the shuffle, and no plan evaluates Python row by row."""
 
+from crowdsense.operators.messages import decode_envelope
+from crowdsense.operators.points import rejected_reports, to_points
 from crowdsense.plans import alerts, heatmap, statistics, timeseries
+from tests.builders import golden_messages
 
 
 def plan_of(df) -> str:
@@ -36,3 +39,9 @@ def test_no_row_at_a_time_python(spark, sf01):
     for job in (alerts.dangerous_crowds, statistics.drone_statistics, heatmap.heat_scale, timeseries.status_board):
         plan = plan_of(job(spark, sf01))
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_each_body_is_checked_once(spark):
+    reports = decode_envelope(golden_messages(spark).repartition(2), keep=("value",))
+    for rows in (to_points(reports), rejected_reports(reports)):
+        assert rows._jdf.queryExecution().optimizedPlan().toString().count("lengthOfJsonArray") == 1
